@@ -3,9 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_CODE_POINT_BITS = 21
-_CODE_POINTS = 2**_CODE_POINT_BITS
-
 
 def nfkd(text: Column) -> Column:
     """Unicode compatibility decomposition, by the ICU library that ships with Spark."""
@@ -45,18 +42,6 @@ def has_grams(name: Column | str) -> Column:
     return clean(name).rlike("[^ ]{3}")
 
 
-def gram_code(gram: Column | str) -> Column:
-    """The three code points of a gram packed into one number."""
-    first, second, third = (F.ascii(F.substring(gram, at, 1)).cast("bigint") for at in (1, 2, 3))
-    return (first * _CODE_POINTS + second) * _CODE_POINTS + third
-
-
-def gram_text(code: Column) -> Column:
-    """The inverse of :func:`gram_code` for the grams of cleaned names, which are ASCII."""
-    points = (F.shiftright(code, at * _CODE_POINT_BITS) % _CODE_POINTS for at in (2, 1, 0))
-    return F.concat(*[F.char(point) for point in points])
-
-
 def any_script_grams(name: Column | str) -> Column:
     """The distinct grams over the name's letters, marks and numbers, in whatever script."""
     return F.array_distinct(grams(F.regexp_replace(F.lower(name), r"[^\p{L}\p{M}\p{N}]+", "")))

@@ -152,6 +152,7 @@ def approx_frequent_names(raw: DataFrame, min_share: float = 0.001) -> DataFrame
             F.expr(f"approx_top_k_accumulate(literal, {counters})").alias("sketch"),
             F.count("*").alias("total"),
         )
+        .groupBy(F.lit("all"))  # Without a key, an empty task would merge no sketches and fail.
         .agg(merged.alias("sketch"), F.sum("total").alias("total"))
         .select("total", F.inline(F.expr(f"approx_top_k_estimate(sketch, {counters})")))
         .where(F.col("count") >= 0.75 * min_share * F.col("total"))

@@ -1,0 +1,93 @@
+"""Hand tasks their rows as Arrow batches of whole groups, and read list columns in them."""
+
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+
+@dataclass(frozen=True)
+class Runs:
+    """How a flat array falls into consecutive lists; ``owners`` names each element's list."""
+
+    lengths: np.ndarray
+    starts: np.ndarray
+    owners: np.ndarray
+
+    @classmethod
+    def of(cls, lengths: np.ndarray | pa.Array) -> "Runs":
+        """The runs with these lengths."""
+        lengths = np.asarray(lengths, np.int64)
+        return cls(lengths, np.cumsum(lengths) - lengths, np.arange(len(lengths)).repeat(lengths))
+
+    def counting_from(self, firsts: np.ndarray) -> np.ndarray:
+        """Consecutive numbers in each run, starting at its entry in ``firsts``."""
+        return np.arange(len(self.owners)) + (firsts - self.starts).repeat(self.lengths)
+
+
+def to_lists(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+    """Cut ``values`` into consecutive lists."""
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
+
+
+def _group_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
+    """For each row, whether its keys differ from those of the row before."""
+    starts = np.zeros(len(batch), dtype=bool)
+    for key in keys:
+        starts[1:] |= pc.not_equal(batch[key][1:], batch[key][:-1]).to_numpy(zero_copy_only=False)
+    return starts
+
+
+def _whole_groups(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
+    """Recut a stream that is sorted by ``keys`` so that no group spans two batches."""
+    pending: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        previous = pending[-1][-1:] if pending else batch[:1]
+        framed = pa.concat_batches([previous.select(keys), batch.select(keys)])
+        cuts = np.flatnonzero(_group_starts(framed, keys)[1:])
+        if len(cuts):
+            yield pa.concat_batches([*pending, batch[: cuts[-1]]])
+            pending = [batch[cuts[-1] :]]
+        else:
+            pending.append(batch)
+    if pending:
+        yield pa.concat_batches(pending)
+
+
+def map_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    work: Callable[[pa.RecordBatch, np.ndarray], Iterable[pa.RecordBatch]],
+    schema: StructType | str,
+) -> DataFrame:
+    """Like ``applyInArrow``, but ``work`` gets many groups at once, with each row's group number.
+
+    That spares the cost of a call per group when most groups are tiny. The caller must see to it
+    that groups are bounded and that no key is null.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _whole_groups(batches, keys):
+            yield from work(batch, np.cumsum(_group_starts(batch, keys), dtype=np.int32))
+
+    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
+
+
+def rebatch(batches: Iterable[pa.RecordBatch], num_rows: int) -> Iterator[pa.RecordBatch]:
+    """Join batches until they hold ``num_rows`` rows. No batch that comes out is empty."""
+    pending, size = [], 0
+    for batch in filter(len, batches):
+        pending.append(batch)
+        size += len(batch)
+        if size >= num_rows:
+            yield pa.concat_batches(pending)
+            pending, size = [], 0
+    if pending:
+        yield pa.concat_batches(pending)

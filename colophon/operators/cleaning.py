@@ -52,15 +52,11 @@ def name_counts(raw: DataFrame) -> DataFrame:
 
 
 def distinct_publishers(raw: DataFrame) -> DataFrame:
-    """One row per name and identifiers, with its smallest ``entry_id`` and its ``num_records``."""
+    """One row per name and identifiers, with the smallest ``entry_id`` of its records."""
     example = F.min("entry_id").alias("entry_id")
-    strings = drop_missing_publishers(raw).groupBy("publisher")
-    return (
-        parse_publishers(strings.agg(example, F.count("*").alias("num_records")))
-        .groupBy(*PUBLISHER_KEY)
-        .agg(example, F.sum("num_records").alias("num_records"))
-        .select("entry_id", *PUBLISHER_KEY, "num_records")
-    )
+    strings = drop_missing_publishers(raw).groupBy("publisher").agg(example)
+    publishers = parse_publishers(strings).groupBy(*PUBLISHER_KEY).agg(example)
+    return publishers.select("entry_id", *PUBLISHER_KEY)
 
 
 def drop_cjk_names(names: DataFrame) -> DataFrame:

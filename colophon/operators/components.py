@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colophon.lineage import materialize
+from colophon.operators.batches import rebatch
 from colophon.operators.skew import attach
 
 TASK_EDGES = 1_000_000
@@ -33,23 +34,10 @@ def smallest_connected(src: np.ndarray, dst: np.ndarray, num_nodes: int) -> np.n
     return roots
 
 
-def _shares(batches: Iterable[pa.RecordBatch], num_rows: int) -> Iterator[pa.RecordBatch]:
-    """Join batches until they hold ``num_rows`` rows."""
-    pending, size = [], 0
-    for batch in batches:
-        pending.append(batch)
-        size += len(batch)
-        if size >= num_rows:
-            yield pa.concat_batches(pending)
-            pending, size = [], 0
-    if size:
-        yield pa.concat_batches(pending)
-
-
 def _merge_locally(
     batches: Iterable[pa.RecordBatch], seed: int, task_edges: int
 ) -> Iterator[pa.RecordBatch]:
-    for share in _shares(batches, task_edges):
+    for share in rebatch(batches, task_edges):
         ends = pa.concat_arrays([share["src"], share["dst"]]).dictionary_encode()
         hashes = pd.util.hash_array(ends.dictionary.to_numpy(zero_copy_only=False), categorize=False)
         # Roots are chosen at random; in name order a sorted chain would lose one node a pass.

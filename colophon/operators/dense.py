@@ -3,6 +3,8 @@
 import numpy as np
 import pyarrow as pa
 
+from colophon.operators.batches import to_lists
+
 _VALUES_PER_STEP = 2**16
 
 
@@ -17,11 +19,6 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values.reshape(len(vectors), -1)
 
 
-def to_lists(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray:
-    """Cut ``values`` into consecutive lists."""
-    return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
-
-
 def to_vectors(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as an ``array<float>`` column."""
     return to_lists(matrix.astype(np.float32).ravel(), np.full(*matrix.shape))

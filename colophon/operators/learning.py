@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colophon.functions.differences import without_parentheses, without_stop_words
+from colophon.functions.scores import TUNED_THRESHOLD
 from colophon.functions.text import words
 from colophon.lineage import materialize
 from colophon.operators.evaluation import tuning_reviews, with_verdict
@@ -54,7 +55,7 @@ def with_features(pairs: DataFrame) -> DataFrame:
         return F.least(count, F.lit(2)).cast("double")
 
     numbers = {
-        "_score": (F.col("similarity") - 0.9) * 10,
+        "_score": (F.col("similarity") - TUNED_THRESHOLD) * 10,
         "_inner": capped(inner(one, "_odd_one") + inner(other, "_odd_other")),
         "_both": capped(F.least(F.size("_odd_one"), F.size("_odd_other"))),
         "_long": capped(F.size(F.filter(odd, lambda word: word.rlike("[a-z]{5}")))),
@@ -72,13 +73,21 @@ def with_features(pairs: DataFrame) -> DataFrame:
 
 
 def train_classifier(reviews: DataFrame) -> LogisticRegressionModel:
-    """Fit a logistic regression on the validation verdicts."""
-    examples = with_features(usable_pairs(tuning_reviews(reviews)))
-    examples = materialize(examples.select("features", F.col("is_duplicated").alias("label")))
-    if examples.isEmpty():
-        raise ValueError("There are no validation verdicts to learn from")
+    """Fit a logistic regression on the validation verdicts.
+
+    One neutral example of either verdict is added, as in Laplace smoothing, so that there is a
+    model even if the verdicts are few, all alike or missing.
+    """
+    verdicts = usable_pairs(tuning_reviews(reviews)).select(
+        *PAIR_KEY, "similarity", F.col("is_duplicated").alias("label")
+    )
+    neutral = reviews.sparkSession.range(2, numPartitions=1).select(
+        F.lit(""), F.lit(""), F.lit(TUNED_THRESHOLD), "id"
+    )
+    examples = with_features(verdicts.union(neutral).hint("rebalance"))
+    examples = materialize(examples.select("features", "label"))
     learner = LogisticRegression(
-        family="binomial", regParam=PENALTY, standardization=False, maxIter=50, tol=1e-4
+        family="binomial", regParam=PENALTY, standardization=False, maxIter=25, tol=1e-4
     )
     return learner.fit(examples)
 

@@ -4,7 +4,10 @@
 compared and weights are fitted. Unless a function says otherwise, its result is exact.
 """
 
-from pyspark.sql import DataFrame
+import math
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colophon.functions import text
@@ -18,12 +21,26 @@ from colophon.functions.scores import (
 from colophon.functions.scripts import is_cjk
 from colophon.lineage import materialize
 from colophon.operators import signatures
-from colophon.operators.cosine import score_candidates
+from colophon.operators.cosine import all_candidates, best_candidates
 from colophon.operators.skew import attach
-from colophon.operators.tfidf import enrol, vectorize
+from colophon.operators.tfidf import CHUNK_NAMES, enrol, vectorize
 from colophon.schemas import NOISE, PAIR_COLUMNS, PAIR_KEY
 
 
+@dataclass(frozen=True)
+class Sizing:
+    """How a search is cut into tasks. It changes the cost, never the result."""
+
+    chunk_names: int = CHUNK_NAMES
+    small_block: int = 1024
+    common_gram: int = 8192
+    tile_rows: int = 4096
+
+    def prefixes(self) -> Column:
+        """The lossless signatures."""
+        return signatures.by_prefix(self.small_block, self.common_gram)
+
+
 def drop_noise(names: DataFrame, block: str = "label") -> DataFrame:
     """The names that belong to a cluster."""
     return names.where(F.col(block) != NOISE)
@@ -37,8 +54,14 @@ def attach_sides(pairs: DataFrame, names: DataFrame, column: str) -> DataFrame:
     return pairs
 
 
-def _with_floor(vectors: DataFrame, threshold: float) -> DataFrame:
-    return vectors.withColumn("floor", F.lit(cosine_floor(threshold)))
+def _sign(vectors: DataFrame, threshold: float, signing: Column) -> DataFrame:
+    """Materialize vectors with the ``signatures`` for a search down to ``threshold``."""
+    floored = vectors.drop("counts", "doc_freqs").withColumn("floor", F.lit(cosine_floor(threshold)))
+    return materialize(floored.withColumn("signatures", signing))
+
+
+def _per_signature(vectors: DataFrame) -> DataFrame:
+    return vectors.withColumn("signature", F.explode("signatures"))
 
 
 def _spellings(enrolled: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -75,25 +98,21 @@ def _picks(enrolled: DataFrame, vectors: DataFrame, scored: DataFrame) -> DataFr
     )
 
 
-def _picks_above(enrolled: DataFrame, threshold: float) -> DataFrame:
-    vectors = vectorize(enrolled)
-    signed = signatures.by_prefix(_with_floor(vectors, threshold))
-    picks = _picks(enrolled, vectors, score_candidates(signed, best_only=True))
+def _picks_above(enrolled: DataFrame, threshold: float, sizing: Sizing) -> DataFrame:
+    vectors = _sign(vectorize(enrolled, sizing.chunk_names), threshold, sizing.prefixes())
+    picks = _picks(enrolled, vectors, best_candidates(_per_signature(vectors), sizing.tile_rows))
     return picks.where(F.col("similarity") >= threshold)
 
 
-def _vector_links(signed: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Each pair of vectors that reaches its floor once, and each vector paired with itself."""
-    between = (
-        score_candidates(signed, best_only=False)
+def _all_pairs(enrolled: DataFrame, vectors: DataFrame, sizing: Sizing) -> DataFrame:
+    """Each pair of names whose vectors are the same or reach their floor, smaller name first."""
+    links = (
+        all_candidates(_per_signature(vectors), sizing.tile_rows)
         .groupBy("block", "name", "partner")
         .agg(F.max("score").alias("score"))
+        .union(vectors.select("block", "name", "name", F.lit(PERFECT_SCORE)))
     )
-    return between.union(vectors.select("block", "name", "name", F.lit(PERFECT_SCORE)))
-
-
-def _spell_out(links: DataFrame, spellings: DataFrame) -> DataFrame:
-    """Turn links between vectors into the pairs of names, smaller first, that they stand for."""
+    spellings = _spellings(enrolled, vectors)
     for end, spelling in (("name", "one"), ("partner", "other")):
         names = spellings.select("block", "name", "literal").toDF("block", end, spelling)
         links = attach(links, names, ["block", end])
@@ -107,40 +126,41 @@ def _spell_out(links: DataFrame, spellings: DataFrame) -> DataFrame:
 
 
 def duplicate_pairs(
-    names: DataFrame, block: str = "label", threshold: float = CANDIDATE_THRESHOLD
+    names: DataFrame,
+    block: str = "label",
+    threshold: float = CANDIDATE_THRESHOLD,
+    sizing: Sizing = Sizing(),
 ) -> DataFrame:
     """Likely duplicates: each name's best match, if it reaches ``threshold`` and is the greater.
 
     A pair is lost when only its greater name picks the other; :func:`similar_pairs` has them all.
     """
-    picks = _picks_above(enrol(names, block), threshold)
+    picks = _picks_above(enrol(names, block), threshold, sizing)
     kept = attach_sides(picks.where(F.col("name_from") < F.col("name_to")), names, "entry_id")
     return kept.select(F.col("block").alias(block), *PAIR_COLUMNS)
 
 
-def best_matches(
-    names: DataFrame, block: str = "label", small_block: int = signatures.SMALL_BLOCK
-) -> DataFrame:
+def best_matches(names: DataFrame, block: str = "label", sizing: Sizing = Sizing()) -> DataFrame:
     """Every name with its best match however poor; null and 0 if it shares no gram with any.
 
     A first search settles the small blocks and all good matches. The remaining names search again,
     each only for something at least as good as the best that it has seen.
     """
     enrolled = enrol(names, block)
-    vectors = vectorize(enrolled)
-    promising = signatures.by_prefix(_with_floor(vectors, CANDIDATE_THRESHOLD), small_block)
-    seen = materialize(_best(score_candidates(_with_floor(promising, 0), best_only=True)))
-
-    reached = F.greatest((F.col("score") - 1) / PERFECT_SCORE, F.lit(0.0))
-    large = vectors.where(F.col("block_vectors") > small_block)
-    probes = (
-        large.join(seen, ["block", "name"], "left")
-        .withColumns({"floor": reached, "is_member": F.lit(False)})
-        .where(F.col("floor") < CANDIDATE_THRESHOLD)
+    vectors = _sign(vectorize(enrolled, sizing.chunk_names), CANDIDATE_THRESHOLD, sizing.prefixes())
+    vectors = vectors.withColumn("floor", F.lit(0.0))
+    seen = materialize(_best(best_candidates(_per_signature(vectors), sizing.tile_rows)))
+
+    single_grams = signatures.by_prefix(small_block=0, common_gram=math.inf)
+    again = materialize(
+        vectors.where(F.col("block_names") > sizing.small_block)
+        .join(seen, ["block", "name"], "left")
+        .withColumn("signatures", single_grams)
+        .withColumn("floor", F.greatest((F.col("score") - 1) / PERFECT_SCORE, "floor"))
+        .withColumn("prefix", single_grams)
     )
-    members = _with_floor(large, 0).withColumn("is_probe", F.lit(False))
-    again = members.unionByName(probes.select(members.columns))
-    found = score_candidates(signatures.by_prefix(again, 0, common_gram=None), best_only=True)
+    searches = (again.floor < CANDIDATE_THRESHOLD) & F.array_contains("prefix", F.col("signature"))
+    found = best_candidates(_per_signature(again).withColumn("is_probe", searches), sizing.tile_rows)
 
     picks = _picks(enrolled, vectors, seen.unionByName(found))
     everyone = enrolled.select("block", F.col("literal").alias("name_from"))
@@ -149,15 +169,15 @@ def best_matches(
 
 
 def similar_pairs(
-    names: DataFrame, block: str = "label", threshold: float = CANDIDATE_THRESHOLD
+    names: DataFrame,
+    block: str = "label",
+    threshold: float = CANDIDATE_THRESHOLD,
+    sizing: Sizing = Sizing(),
 ) -> DataFrame:
     """All pairs that reach ``threshold``; ``is_best`` marks those of :func:`duplicate_pairs`."""
     enrolled = enrol(names, block)
-    vectors = vectorize(enrolled)
-    links = _vector_links(signatures.by_prefix(_with_floor(vectors, threshold)), vectors)
-    pairs = materialize(
-        _spell_out(links, _spellings(enrolled, vectors)).where(F.col("similarity") >= threshold)
-    )
+    vectors = _sign(vectorize(enrolled, sizing.chunk_names), threshold, sizing.prefixes())
+    pairs = materialize(_all_pairs(enrolled, vectors, sizing).where(F.col("similarity") >= threshold))
     both_ways = F.stack(F.lit(2), "name_from", "name_to", "name_to", "name_from")
     best = _best(pairs.select("block", both_ways.alias("name", "partner"), "score"))
     picks = best.select("block", F.col("name").alias("name_from"), "partner")
@@ -171,7 +191,11 @@ def similar_pairs(
 
 
 def unblocked_pairs(
-    names: DataFrame, threshold: float = TUNED_THRESHOLD, approximate: bool = False, seed: int = 42
+    names: DataFrame,
+    threshold: float = TUNED_THRESHOLD,
+    approximate: bool = False,
+    seed: int = 42,
+    sizing: Sizing = Sizing(),
 ) -> DataFrame:
     """The pairs that reach ``threshold`` when all names form one block.
 
@@ -179,10 +203,9 @@ def unblocked_pairs(
     are missed. Those returned are scored exactly, and twins are always among them.
     """
     enrolled = enrol(names, F.lit(0))
-    vectors = vectorize(enrolled)
-    floored = _with_floor(vectors, threshold)
-    signed = signatures.by_minhash(floored, seed) if approximate else signatures.by_prefix(floored)
-    pairs = _spell_out(_vector_links(signed, vectors), _spellings(enrolled, vectors))
+    signing = signatures.by_minhash(seed) if approximate else sizing.prefixes()
+    vectors = _sign(vectorize(enrolled, sizing.chunk_names), threshold, signing)
+    pairs = _all_pairs(enrolled, vectors, sizing)
     return pairs.where(F.col("similarity") >= threshold).select(*PAIR_KEY, "similarity")
 
 
@@ -195,7 +218,10 @@ def flag_same_cluster(pairs: DataFrame, labelled: DataFrame) -> DataFrame:
 
 
 def match_new_names(
-    names: DataFrame, known: DataFrame, threshold: float = CANDIDATE_THRESHOLD
+    names: DataFrame,
+    known: DataFrame,
+    threshold: float = CANDIDATE_THRESHOLD,
+    sizing: Sizing = Sizing(),
 ) -> DataFrame:
     """Each name that is not ``known`` with its best ``known_name``, or null under ``threshold``.
 
@@ -203,11 +229,13 @@ def match_new_names(
     """
     new = materialize(names.select("literal").join(known, "literal", "left_anti"))
     enrolled = enrol(new, F.lit(0), is_member=False).union(enrol(known, F.lit(0), is_probe=False))
-    picks = _picks_above(enrolled, threshold).drop("block")
+    picks = _picks_above(enrolled, threshold, sizing).drop("block")
     return new.join(picks.toDF("literal", "known_name", "similarity"), "literal", "left")
 
 
-def any_script_pairs(names: DataFrame, threshold: float = CANDIDATE_THRESHOLD) -> DataFrame:
+def any_script_pairs(
+    names: DataFrame, threshold: float = CANDIDATE_THRESHOLD, sizing: Sizing = Sizing()
+) -> DataFrame:
     """The pairs whose sets of Unicode trigrams reach a Jaccard similarity of ``threshold``.
 
     Sets with a Jaccard similarity of t have a cosine of at least 2t / (1 + t), so the cosine
@@ -215,13 +243,12 @@ def any_script_pairs(names: DataFrame, threshold: float = CANDIDATE_THRESHOLD) -
     """
     wording = F.array_join(F.sort_array(text.any_script_grams("literal")), " ")
     enrolled = enrol(names, F.lit(0)).withColumn("wording", wording)
-    vectors = vectorize(enrolled, weighted=False)
-    floored = _with_floor(vectors, 2 * threshold / (1 + threshold))
-    links = _vector_links(signatures.by_prefix(floored), vectors)
+    sets = vectorize(enrolled, sizing.chunk_names, weighted=False)
+    vectors = _sign(sets, 2 * threshold / (1 + threshold), sizing.prefixes())
     one, other = (text.any_script_grams(name) for name in PAIR_KEY)
     jaccard = F.try_divide(F.size(F.array_intersect(one, other)), F.size(F.array_union(one, other)))
     return (
-        _spell_out(links, _spellings(enrolled, vectors))
+        _all_pairs(enrolled, vectors, sizing)
         .select(*PAIR_KEY, jaccard.alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )

@@ -7,15 +7,18 @@ chunk of members in a tile of its own. So no meeting is lost and no task gets a
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from colophon.lineage import measure
+from colophon.operators.batches import map_groups, rebatch
+
+_RESULT_ROWS = 4096
 
 
 @dataclass(frozen=True)
@@ -40,35 +43,8 @@ class Tile:
         return allowed
 
 
-def _group_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
-    """For each row, whether its keys differ from those of the row before."""
-    starts = np.zeros(len(batch), dtype=bool)
-    for key in keys:
-        starts[1:] |= pc.not_equal(batch[key][1:], batch[key][:-1]).to_numpy(zero_copy_only=False)
-    return starts
-
-
-def _whole_groups(
-    batches: Iterable[pa.RecordBatch], keys: Sequence[str]
-) -> Iterator[pa.RecordBatch]:
-    """Recut a stream that is sorted by ``keys`` so that no group spans two batches."""
-    pending: list[pa.RecordBatch] = []
-    for batch in filter(len, batches):
-        previous = pending[-1][-1:] if pending else batch[:1]
-        framed = pa.concat_batches([previous.select(keys), batch.select(keys)])
-        cuts = np.flatnonzero(_group_starts(framed, keys)[1:])
-        if len(cuts):
-            yield pa.concat_batches([*pending, batch[: cuts[-1]]])
-            pending = [batch[cuts[-1] :]]
-        else:
-            pending.append(batch)
-    if pending:
-        yield pa.concat_batches(pending)
-
-
-def _tiles(batch: pa.RecordBatch, keys: Sequence[str], shared_rows: int) -> Iterator[Tile]:
+def _tiles(batch: pa.RecordBatch, groups: np.ndarray, shared_rows: int) -> Iterator[Tile]:
     """The tiles of a batch of whole groups, without the groups in which nobody meets."""
-    groups = np.cumsum(_group_starts(batch, keys), dtype=np.int32)
     is_probe, is_member = (np.asarray(batch[role]) for role in ("is_probe", "is_member"))
     sizes = np.bincount(groups)
     sizes *= (sizes > 1) & (np.bincount(groups, is_probe) * np.bincount(groups, is_member) > 0)
@@ -137,12 +113,10 @@ def compare_in_tiles(
     ``key`` that is unique in a bucket. It is read twice, so it should be cheap to compute. A tile
     has up to about ``tile_rows`` rows a side; buckets that fit into ``shared_rows`` share one.
     """
-    groups = [*bucket, "_tile"]
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _whole_groups(batches, groups):
-            for tile in _tiles(batch, groups, shared_rows):
-                yield from filter(len, compare(tile))
+    def run(batch: pa.RecordBatch, groups: np.ndarray) -> Iterator[pa.RecordBatch]:
+        results = map(compare, _tiles(batch, groups, shared_rows))
+        return rebatch(chain.from_iterable(results), _RESULT_ROWS)
 
     placed = _split_crowded(rows, bucket, key, tile_rows)
-    return placed.repartition(*groups).sortWithinPartitions(*groups, key).mapInArrow(run, schema)
+    return map_groups(placed, [*bucket, "_tile"], [key], run, schema)

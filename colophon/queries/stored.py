@@ -116,6 +116,16 @@ FROM stored_publishers s GROUP BY literal HAVING count(*) > 1
 """
 
 
+def reviewable_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full list of name groups to check by hand: those whose name is neither empty nor CJK."""
+    return profiling.reviewable_name_groups(name_duplicate_groups(spark, data_dir))
+
+
+REVIEWABLE_NAME_GROUPS_SQL = f"""
+SELECT * FROM ({NAME_DUPLICATE_GROUPS_SQL}) WHERE literal <> '' AND NOT {sql.IS_CJK}
+"""
+
+
 def name_group_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A hundred groups of identical names, drawn for checking by hand."""
     work = workspace(spark, "name-groups")

@@ -15,6 +15,7 @@ PAIR_HEADERS = ("From", "Similarity", "To", "entry_id_from", "entry_id_to")
 _FORMAT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

@@ -67,6 +67,12 @@ class StreamJob(ABC):
             wait()
         return self.result()
 
+    def watch(self) -> DataFrame:
+        """Run until the job is stopped from outside or fails, and return the result."""
+        with self.running():
+            self.spark.streams.awaitAnyTermination()
+        return self.result()
+
     def path(self, *names: str) -> str:
         """A path in the output folder."""
         return folders.join(self.output_dir, *names)
