@@ -27,6 +27,7 @@ COMMANDS: dict[str, Callable] = {
     "run": duplicates.archives_to_duplicates,
     "ingest": ingestion.ingest_archives,
     "check-archives": ingestion.report_archives,
+    "load-archives": ingestion.load_archives,
     "load-csv": ingestion.load_csv_folder,
     "compact": ingestion.compact_parquet,
     "prepare": publishers.prepare_publishers,

@@ -23,10 +23,18 @@ def abbreviates(one: Column, other: Column) -> Column:
     return one.startswith(other) | other.startswith(one)
 
 
-def difference_kind(one: Column | str, other: Column | str) -> Column:
-    """The mildest of 'punctuation', 'word_order', 'stop_words' and 'abbreviation', or 'other'."""
-    left, right = words(one), words(other)
-    short_left, short_right = words(without_parentheses(one)), words(without_parentheses(other))
+def word_lists(name: Column | str) -> Column:
+    """A struct of ``all`` the name's words and of those ``outside`` parentheses."""
+    return F.struct(words(name).alias("all"), words(without_parentheses(name)).alias("outside"))
+
+
+def difference_kind(one: Column, other: Column) -> Column:
+    """How two :func:`word_lists` differ.
+
+    The mildest of 'punctuation', 'word_order', 'stop_words' and 'abbreviation', or 'other'.
+    """
+    left, right = one["all"], other["all"]
+    short_left, short_right = one["outside"], other["outside"]
     abbreviated = (
         (F.size(short_left) == F.size(short_right))
         & (F.size(short_left) > 0)

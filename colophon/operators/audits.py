@@ -111,7 +111,11 @@ def approx_distinct_profile(records: DataFrame) -> DataFrame:
 
     One scan fills a HyperLogLog sketch per type; the total is the union of these sketches.
     """
-    counted = {"approx_resources": "entry_id", "approx_names": "literal", "approx_omids": "pub_omid"}
+    counted = {
+        "approx_resources": "entry_id",
+        "approx_names": "literal",
+        "approx_omids": "pub_omid",
+    }
     # Sketches ignore empty strings, so they are fed hashes.
     sketches = [
         F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), SKETCH_BITS).alias(name)

@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from colophon.batches import rebatch
 from colophon.lineage import materialize
-from colophon.operators.batches import rebatch
 from colophon.operators.skew import attach
 
 TASK_EDGES = 1_000_000
@@ -39,7 +39,7 @@ def _merge_locally(
 ) -> Iterator[pa.RecordBatch]:
     for share in rebatch(batches, task_edges):
         ends = pa.concat_arrays([share["src"], share["dst"]]).dictionary_encode()
-        hashes = pd.util.hash_array(ends.dictionary.to_numpy(zero_copy_only=False), categorize=False)
+        hashes = pd.util.hash_array(np.asarray(ends.dictionary), categorize=False)
         # Roots are chosen at random; in name order a sorted chain would lose one node a pass.
         order = np.argsort(pd.util.hash_array(hashes + np.uint64(seed)))
         nodes = ends.dictionary.take(order)
@@ -60,7 +60,8 @@ def _contract(edges: DataFrame, num_tasks: int | None, seed: int, task_edges: in
     shares = both_ways.repartitionByRange(*filter(None, [num_tasks, "src", "dst"]))
     merge = partial(_merge_locally, seed=seed, task_edges=task_edges)
     return materialize(
-        shares.mapInArrow(merge, f"node {kind}, root {kind}, at_home boolean")
+        shares.sortWithinPartitions("src", "dst")  # A retried task must cut the same shares.
+        .mapInArrow(merge, f"node {kind}, root {kind}, at_home boolean")
         .groupBy("node")
         .agg(
             F.min(F.when(F.col("at_home"), F.col("root"))).alias("component"),

@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 
-from colophon.operators.batches import to_lists
+from colophon.batches import to_lists
 
 _VALUES_PER_STEP = 2**16
 
@@ -44,7 +44,8 @@ def squared_lengths(matrix: np.ndarray) -> np.ndarray:
 
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """From each row of ``left`` to each of ``right``. Fast, but imprecise close to zero."""
-    squares = left @ (-2 * right.T)
+    squares = left @ right.T
+    squares *= -2
     squares += squared_lengths(left)[:, None]
     squares += squared_lengths(right)
     return np.maximum(squares, 0, out=squares)
@@ -56,6 +57,7 @@ def exact_distances(matrix: np.ndarray, left: np.ndarray, right: np.ndarray) ->
     step = max(_VALUES_PER_STEP // matrix.shape[1], 1)
     for start in range(0, len(left), step):
         part = slice(start, start + step)
-        gaps = np.subtract(matrix[left[part]], matrix[right[part]], dtype=np.float64)
+        gaps = matrix.take(left[part], axis=0).astype(np.float64)
+        gaps -= matrix.take(right[part], axis=0)
         squares[part] = np.square(gaps, out=gaps).sum(axis=1)
     return np.sqrt(squares)

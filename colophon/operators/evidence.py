@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from colophon.functions.differences import difference_kind
+from colophon.functions.differences import difference_kind, word_lists
 from colophon.lineage import materialize
 from colophon.operators.matching import attach_sides
 from colophon.operators.profiling import name_identifiers
@@ -58,4 +58,6 @@ def identifier_evidence(pairs: DataFrame, publishers: DataFrame) -> DataFrame:
 
 def difference_kinds(pairs: DataFrame) -> DataFrame:
     """Each distinct pair with the ``kind`` of difference between its names."""
-    return pairs.select(*PAIR_KEY).distinct().withColumn("kind", difference_kind(*PAIR_KEY))
+    sides = {"one": word_lists("name_from"), "other": word_lists("name_to")}
+    worded = pairs.select(*PAIR_KEY).distinct().withColumns(sides)
+    return worded.select(*PAIR_KEY, difference_kind(worded.one, worded.other).alias("kind"))

@@ -30,7 +30,8 @@ def _unexplained(own: Column, other: Column) -> Column:
     def akin(word: Column, candidate: Column) -> Column:
         shorter = F.least(F.length(word), F.length(candidate))
         nested = word.contains(candidate) | candidate.contains(word)
-        return ((shorter >= 3) & nested) | ((shorter >= 4) & (F.levenshtein(word, candidate, 2) >= 0))
+        mistyped = F.levenshtein(word, candidate, threshold=2) >= 0
+        return ((shorter >= 3) & nested) | ((shorter >= 4) & mistyped)
 
     return F.filter(
         F.array_except(own, other), lambda word: ~F.exists(other, lambda each: akin(word, each))

@@ -56,8 +56,8 @@ def attach_sides(pairs: DataFrame, names: DataFrame, column: str) -> DataFrame:
 
 def _sign(vectors: DataFrame, threshold: float, signing: Column) -> DataFrame:
     """Materialize vectors with the ``signatures`` for a search down to ``threshold``."""
-    floored = vectors.drop("counts", "doc_freqs").withColumn("floor", F.lit(cosine_floor(threshold)))
-    return materialize(floored.withColumn("signatures", signing))
+    floored = vectors.withColumn("floor", F.lit(cosine_floor(threshold)))
+    return materialize(floored.drop("counts", "doc_freqs").withColumn("signatures", signing))
 
 
 def _per_signature(vectors: DataFrame) -> DataFrame:
@@ -160,7 +160,8 @@ def best_matches(names: DataFrame, block: str = "label", sizing: Sizing = Sizing
         .withColumn("prefix", single_grams)
     )
     searches = (again.floor < CANDIDATE_THRESHOLD) & F.array_contains("prefix", F.col("signature"))
-    found = best_candidates(_per_signature(again).withColumn("is_probe", searches), sizing.tile_rows)
+    postings = _per_signature(again).withColumn("is_probe", searches)
+    found = best_candidates(postings, sizing.tile_rows)
 
     picks = _picks(enrolled, vectors, seen.unionByName(found))
     everyone = enrolled.select("block", F.col("literal").alias("name_from"))
@@ -177,7 +178,8 @@ def similar_pairs(
     """All pairs that reach ``threshold``; ``is_best`` marks those of :func:`duplicate_pairs`."""
     enrolled = enrol(names, block)
     vectors = _sign(vectorize(enrolled, sizing.chunk_names), threshold, sizing.prefixes())
-    pairs = materialize(_all_pairs(enrolled, vectors, sizing).where(F.col("similarity") >= threshold))
+    pairs = _all_pairs(enrolled, vectors, sizing)
+    pairs = materialize(pairs.where(F.col("similarity") >= threshold))
     both_ways = F.stack(F.lit(2), "name_from", "name_to", "name_to", "name_from")
     best = _best(pairs.select("block", both_ways.alias("name", "partner"), "score"))
     picks = best.select("block", F.col("name").alias("name_from"), "partner")
@@ -202,7 +204,7 @@ def unblocked_pairs(
     With ``approximate`` the work grows about linearly, and a few per cent of the pairs near 0.9
     are missed. Those returned are scored exactly, and twins are always among them.
     """
-    enrolled = enrol(names, F.lit(0))
+    enrolled = enrol(names)
     signing = signatures.by_minhash(seed) if approximate else sizing.prefixes()
     vectors = _sign(vectorize(enrolled, sizing.chunk_names), threshold, signing)
     pairs = _all_pairs(enrolled, vectors, sizing)
@@ -228,7 +230,7 @@ def match_new_names(
     Weights are fitted on the known names alone, which are not compared with each other.
     """
     new = materialize(names.select("literal").join(known, "literal", "left_anti"))
-    enrolled = enrol(new, F.lit(0), is_member=False).union(enrol(known, F.lit(0), is_probe=False))
+    enrolled = enrol(new, is_member=False).union(enrol(known, is_probe=False))
     picks = _picks_above(enrolled, threshold, sizing).drop("block")
     return new.join(picks.toDF("literal", "known_name", "similarity"), "literal", "left")
 
@@ -242,7 +244,7 @@ def any_script_pairs(
     search finds them all.
     """
     wording = F.array_join(F.sort_array(text.any_script_grams("literal")), " ")
-    enrolled = enrol(names, F.lit(0)).withColumn("wording", wording)
+    enrolled = enrol(names).withColumn("wording", wording)
     sets = vectorize(enrolled, sizing.chunk_names, weighted=False)
     vectors = _sign(sets, 2 * threshold / (1 + threshold), sizing.prefixes())
     one, other = (text.any_script_grams(name) for name in PAIR_KEY)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from colophon.functions.identifiers import SEPARATOR, crossref_ids
 from colophon.functions.scripts import is_cjk
 from colophon.functions.text import folded
+from colophon.lineage import materialize
 from colophon.operators.skew import attach, side_by_side
 
 GROUP_KEYS = {"omid": "pub_omid", "crossref": "pub_cr", "name": "literal"}
@@ -135,8 +136,9 @@ def reviewable_name_groups(groups: DataFrame) -> DataFrame:
 
 def folded_name_groups(publishers: DataFrame) -> DataFrame:
     """Groups of names that differ only in case, accents, punctuation or spacing."""
-    rows = publishers.withColumn("folded_name", F.nullif(folded("literal"), F.lit("")))
-    spellings = _gather(rows.select("folded_name", "literal").distinct(), "folded_name", rows.literal)
+    rows = publishers.select(folded("literal").alias("folded_name"), "literal", "pub_omid")
+    rows = materialize(rows).where(F.col("folded_name") != "")
+    spellings = _gather(rows.drop("pub_omid").distinct(), "folded_name", F.col("literal"))
     counts = rows.groupBy("folded_name").agg(
         F.count("*").alias("num_entries"), F.count_distinct("pub_omid").alias("distinct_omids")
     )

@@ -34,7 +34,7 @@ class Directory:
         return cls(entries.withColumn("own_name", F.col("literal")), materialize(first_names))
 
     def resolve(self, parsed: DataFrame) -> DataFrame:
-        """Add ``matched_by``, the first rule that finds a stored row, and that row's ``known_name``.
+        """Add ``matched_by``, the first rule that finds a stored row, and its ``known_name``.
 
         Among several rows, one with the record's own name wins, else the smallest name.
         """

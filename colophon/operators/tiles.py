@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from colophon.lineage import measure
-from colophon.operators.batches import map_groups, rebatch
+from colophon.batches import map_groups, rebatch
+from colophon.lineage import materialize, measure
 
 _RESULT_ROWS = 4096
 
@@ -64,7 +64,7 @@ def _tiles(batch: pa.RecordBatch, groups: np.ndarray, shared_rows: int) -> Itera
 
 def _split_crowded(rows: DataFrame, bucket: Sequence[str], key: str, tile_rows: int) -> DataFrame:
     """Add ``_tile``, repeating the rows of crowded buckets for each tile that they belong to."""
-    crowded, num_crowded = measure(
+    crowded = materialize(
         rows.groupBy(*bucket)
         .agg(
             F.ceil(F.count_if("is_probe") / tile_rows).alias("_down"),
@@ -72,8 +72,9 @@ def _split_crowded(rows: DataFrame, bucket: Sequence[str], key: str, tile_rows:
         )
         .where((F.col("_down") > 1) | (F.col("_across") > 1))
     )
-    if not num_crowded:
+    if crowded.isEmpty():
         return rows.withColumn("_tile", F.lit(0))
+    crowded, _ = measure(crowded)
 
     down, across, tile = F.col("_down"), F.col("_across"), F.col("_tile")
     line, column = F.pmod(F.xxhash64(key), down), F.pmod(F.xxhash64(key), across)

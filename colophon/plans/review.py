@@ -104,7 +104,8 @@ def train_pair_classifier(spark: SparkSession, reviews: Source, output_dir: str)
 
     The CSV table ``quality`` sets its area under the ROC curve beside that of similarity alone.
     """
-    judged, model_path = as_table(spark, reviews, schemas.JUDGED_PAIRS), join(output_dir, "model")
+    judged = as_table(spark, reviews, schemas.JUDGED_PAIRS)
+    model_path = folders.require_replaceable(spark, join(output_dir, "model"), "data|metadata")
     learning.train_classifier(judged).write().overwrite().save(model_path)
     test = evaluation.in_split(judged, evaluation.TEST)
     scored = materialize(learning.classify_pairs(LogisticRegressionModel.load(model_path), test))

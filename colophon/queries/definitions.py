@@ -36,7 +36,8 @@ def _decompositions() -> str:
 
 _DECOMPOSITIONS = f"""
 decompositions(symbol, parts) AS (
-    SELECT item[1], item[2:] FROM (SELECT unnest(string_split('{_decompositions()}', chr(9))) AS item)
+    SELECT item[1], item[2:]
+    FROM (SELECT unnest(string_split('{_decompositions()}', chr(9))) AS item)
     UNION ALL
     SELECT chr(44032 + n), chr(4352 + n // 588) || chr(4449 + n % 588 // 28)
                            || CASE WHEN n % 28 > 0 THEN chr(4519 + n % 28) ELSE '' END

@@ -52,7 +52,8 @@ def audit_raw_publishers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 AUDIT_RAW_PUBLISHERS_SQL = f"""
 WITH ids AS (
-    SELECT publisher, regexp_extract(string_split(publisher, '; ')[1], '{sql.ID_BLOCK}') AS id_block,
+    SELECT publisher,
+           regexp_extract(string_split(publisher, '; ')[1], '{sql.ID_BLOCK}') AS id_block,
            {sql.crossref_list("id_block", ";,")} AS strict_cr,
            {sql.crossref_list("id_block")} AS pub_cr
     FROM dump_records

@@ -26,9 +26,8 @@ EXPORT_ACCEPTED_PAIRS_SQL = "SELECT * FROM scored_pairs WHERE similarity >= 0.9"
 
 def pair_identifier_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each candidate pair, whether the catalogue's identifiers back the match."""
-    return evidence.identifier_evidence(
-        read_table(spark, data_dir, "scored_pairs"), read_table(spark, data_dir, "stored_publishers")
-    )
+    stored = read_table(spark, data_dir, "stored_publishers")
+    return evidence.identifier_evidence(read_table(spark, data_dir, "scored_pairs"), stored)
 
 
 PAIR_IDENTIFIER_EVIDENCE_SQL = f"""

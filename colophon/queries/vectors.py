@@ -10,6 +10,7 @@ from colophon.sources.folders import workspace
 from colophon.sources.tables import read_table
 
 CLOSE_DISTANCE = 0.125
+CUT_WEIGHT = 0.3
 
 
 def _vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +42,11 @@ def approx_nearest_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.nearest_names(_vectors(spark, data_dir))
 
 
+def neighbour_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many true neighbours the approximate search finds, measured on a sample of the names."""
+    return neighbours.neighbour_recall(_vectors(spark, data_dir))
+
+
 def close_vector_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs of names whose vectors nearly coincide, whatever their spelling."""
     return neighbours.close_pairs(_vectors(spark, data_dir), CLOSE_DISTANCE)
@@ -59,6 +65,11 @@ def density_spanning_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return space.spanning_tree(clustering.Clustering(reduction=None))
 
 
+def density_tree_cut(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of five or more names that the density hierarchy holds at one fixed level."""
+    return clustering.cut_tree(density_spanning_tree(spark, data_dir), CUT_WEIGHT)
+
+
 def density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most stable dense groups among the name vectors; the rest is noise."""
     return clusters.cluster_vectors(spark, _vectors(spark, data_dir), workspace(spark, "density"))

@@ -1,208 +1,119 @@
-"""CSV files from outside senders: each has its own header and is accepted or rejected whole.
+"""Scan CSV files from outside senders: each is accepted or rejected whole.
 
-Spark's CSV source binds the files of a folder by position and repairs bad bytes and open quotes
-silently, so tasks read these files with the standard library instead. A *scan* is the resulting
-table: one row per record of an accepted file, and one verdict row per file.
+A *scan* is a table with one row per record of an accepted file, and one verdict row per file.
 """
 
-import csv
-import gzip
-import io
-import re
-import zlib
-from collections.abc import Iterable, Iterator, Mapping
-from dataclasses import dataclass
-from operator import itemgetter
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import BinaryIO
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from colophon.batches import rebatch
+from colophon.sources.csv_parsing import Layout, Rejected, read_records
 from colophon.sources.files import Listing, open_file
 
 OK = "ok"
-BROKEN_GZIP = (gzip.BadGzipFile, zlib.error, EOFError)
-CHUNK_RECORDS = 10_000
 BUFFER_BYTES = 256 * 2**20
-
-_LONE_RETURN = re.compile("\r(?!\n)")
-# Stands in for a carriage return that ends no line. Decoded UTF-8 never holds a lone surrogate.
-_RETURN_MASK = "\ud800"
-_SCAN_FIELDS = {
-    "path": ("string", pa.string()),
-    "member_no": ("int", pa.int32()),
-    "member_name": ("string", pa.string()),
-    "status": ("string", pa.string()),
-    "reason": ("string", pa.string()),
-    "num_records": ("bigint", pa.int64()),
-    "record_no": ("int", pa.int32()),
-}
-
-
-@dataclass(frozen=True)
-class Layout:
-    """The headers to read from a kind of file, and those that it must have."""
-
-    headers: tuple[str, ...]
-    required: tuple[str, ...]
-    allow_surplus_fields: bool = False
-
-    @property
-    def scan_schema(self) -> str:
-        """The declared schema of a scan of such files."""
-        fields = [f"{name} {types[0]}" for name, types in _SCAN_FIELDS.items()]
-        return ", ".join(fields + [f"`{header}` string" for header in self.headers])
-
-    def rows(self, count: int, constants: Mapping, columns: Mapping) -> pa.RecordBatch:
-        """``count`` rows of a scan; fields that are neither constants nor columns are null."""
-        types = {name: types[1] for name, types in _SCAN_FIELDS.items()}
-        types |= dict.fromkeys(self.headers, pa.string())
-        return pa.record_batch(
-            {
-                name: pa.array(columns[name], kind)
-                if name in columns
-                else pa.repeat(pa.scalar(constants.get(name), kind), count)
-                for name, kind in types.items()
-            }
-        )
-
-    def verdict(
-        self, origin: Mapping, status: str, reason: str | None = None, num_records: int = 0
-    ) -> pa.RecordBatch:
-        """The verdict row of a file."""
-        found = {"status": status, "reason": reason, "num_records": num_records}
-        return self.rows(1, {**origin, **found}, {})
-
-
 RAW_LAYOUT = Layout(("id", "publisher"), required=("id", "publisher"))
 RECORD_LAYOUT = Layout(
     ("id", "title", "author", "venue", "pub_date", "type", "publisher"), RAW_LAYOUT.required
 )
 
+_BATCH_ROWS = 2048
+_SCAN_FIELDS = {
+    "path": pa.string(),
+    "member_no": pa.int32(),
+    "member_name": pa.string(),
+    "status": pa.string(),
+    "reason": pa.string(),
+    "num_records": pa.int64(),
+    "record_no": pa.int32(),
+}
 
-class Rejected(Exception):
-    """Raised with the status and the reason of a file that cannot be loaded."""
 
+def _fields(layout: Layout) -> dict[str, pa.DataType]:
+    return _SCAN_FIELDS | dict.fromkeys(layout.headers, pa.string())
 
-def unpacked(stream: BinaryIO) -> BinaryIO:
-    """The stream from its start, unzipped if it begins with gzip's magic bytes."""
-    stream.seek(0)
-    magic = stream.read(2)
-    stream.seek(0)
-    return gzip.GzipFile(fileobj=stream, mode="rb") if magic == b"\x1f\x8b" else stream
 
+def _scan_rows(layout: Layout, count: int, values: Mapping) -> pa.RecordBatch:
+    """Rows of a scan from arrays and constants; the fields that are not given are null."""
 
-def _split_fields(stream: BinaryIO) -> Iterator[list[str | None]]:
-    """The fields of each non-blank record; an unquoted empty field is None."""
-    at_end = masked = False
+    def column(value: object, kind: pa.DataType) -> pa.Array:
+        if value is None:
+            return pa.nulls(count, kind)
+        return value if isinstance(value, pa.Array) else pa.repeat(pa.scalar(value, kind), count)
 
-    def lines() -> Iterator[str]:
-        nonlocal at_end, masked
-        encoding = "utf-8-sig"
-        for raw in unpacked(stream):
-            line, encoding = raw.decode(encoding), "utf-8"
-            if "\r" in line and _LONE_RETURN.search(line):
-                line, masked = _LONE_RETURN.sub(_RETURN_MASK, line), True
-            yield line
-        at_end = True
+    fields = _fields(layout)
+    return pa.record_batch({name: column(values.get(name), fields[name]) for name in fields})
 
-    csv.field_size_limit(2**31 - 1)
-    try:
-        for fields in csv.reader(lines(), quoting=csv.QUOTE_NOTNULL):
-            if at_end:
-                raise Rejected("malformed", "a quoted field is never closed")
-            if masked:
-                fields, masked = [f and f.replace(_RETURN_MASK, "\r") for f in fields], False
-            if fields:
-                yield fields
-    except UnicodeDecodeError as error:
-        raise Rejected("malformed", "the text is not UTF-8") from error
-    except BROKEN_GZIP as error:
-        raise Rejected("malformed", "the gzip stream is broken") from error
-
-
-def _bind_records(stream: BinaryIO, layout: Layout) -> Iterator[list[list[str | None]]]:
-    """Chunks of records as one list per column of the layout. May reject the file at any point."""
-    records = _split_fields(stream)
-    header = next(records, [])
-    width = len(header)
-    places = [header.index(name) if name in header else None for name in layout.headers]
-
-    def columns(chunk: list[list]) -> list[list]:
-        return [
-            [None] * len(chunk) if at is None else list(map(itemgetter(at), chunk)) for at in places
-        ]
-
-    chunk = []
-    for number, fields in enumerate(records, 1):
-        if len(fields) < width:
-            fields += [None] * (width - len(fields))
-        elif len(fields) > width and not layout.allow_surplus_fields:
-            raise Rejected("malformed", f"record {number} has more fields than the header")
-        if len(chunk) == CHUNK_RECORDS:
-            yield columns(chunk)
-            chunk = []
-        chunk.append(fields)
-    if not chunk:
-        raise Rejected("empty", "the file holds no record")
-    if missing := [name for name in layout.required if name not in header]:
-        raise Rejected("missing_column", f"the header lacks {', '.join(missing)}")
-    yield columns(chunk)
+
+def verdict(
+    layout: Layout, origin: Mapping, status: str, reason: str | None = None, num_records: int = 0
+) -> pa.RecordBatch:
+    """The verdict row of a file; ``origin`` has its path and, in an archive, number and name."""
+    values = dict(origin, status=status, reason=reason, num_records=num_records)
+    return _scan_rows(layout, 1, values)
 
 
 def scan_stream(
     stream: BinaryIO, layout: Layout, origin: Mapping, buffer_bytes: int = BUFFER_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """The scan rows of one seekable file; ``origin`` says where it came from.
+    """The scan rows of one seekable file.
 
     No record may leave before the whole file is known to be sound. Records wait in memory up to
     ``buffer_bytes``; a larger file is judged first and then read again.
     """
-    source = {"path": origin["path"], "member_no": origin.get("member_no")}
 
-    def batches() -> Iterator[pa.RecordBatch]:
+    def numbered() -> Iterator[pa.RecordBatch]:
         done = 0
-        for values in _bind_records(stream, layout):
-            count = len(values[0])
-            columns = dict(zip(layout.headers, values), record_no=range(done + 1, done + count + 1))
-            yield layout.rows(count, source, columns)
-            done += count
+        for records in read_records(stream, layout):
+            numbers = pa.array(np.arange(done + 1, done + len(records) + 1, dtype=np.int32))
+            values = dict(zip(records.column_names, records.columns), record_no=numbers)
+            yield _scan_rows(layout, len(records), {**origin, "member_name": None, **values})
+            done += len(records)
 
     waiting, size, num_records = [], 0, 0
     try:
-        for batch in batches():
+        for batch in numbered():
             size, num_records = size + batch.nbytes, num_records + len(batch)
             if size <= buffer_bytes:
                 waiting.append(batch)
     except Rejected as rejection:
-        yield layout.verdict(origin, *rejection.args)
+        yield verdict(layout, origin, *rejection.args)
         return
-    yield from waiting if size <= buffer_bytes else batches()
-    yield layout.verdict(origin, OK, num_records=num_records)
+    yield from waiting if size <= buffer_bytes else numbered()
+    yield verdict(layout, origin, OK, num_records=num_records)
 
 
-def scan_folder(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """Scan every CSV file, plain or gzipped, at or below ``path``."""
+def scan_each(
+    work: DataFrame, layout: Layout, scan: Callable[[dict], Iterable[pa.RecordBatch]]
+) -> DataFrame:
+    """The scan that comes of calling ``scan`` on each row of ``work``."""
 
-    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for uri in batch["path"].to_pylist():
-                with open_file(uri) as stream:
-                    yield from scan_stream(stream, layout, {"path": uri})
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        return rebatch((part for row in rows for part in scan(row)), _BATCH_ROWS)
 
-    return Listing.of(spark, path).spread().mapInArrow(scan, layout.scan_schema)
+    return work.mapInArrow(run, from_arrow_schema(pa.schema(_fields(layout))))
 
 
-def scan_contents(files: DataFrame, layout: Layout) -> DataFrame:
-    """Scan files that are already rows of ``(path, content)``, as ``binaryFile`` gives them."""
+def scan_files(files: DataFrame, layout: Layout) -> DataFrame:
+    """Scan the CSV files, plain or gzipped, whose ``path`` the rows give."""
 
-    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for uri, content in zip(batch["path"].to_pylist(), batch["content"]):
-                yield from scan_stream(io.BytesIO(content.as_py()), layout, {"path": uri})
+    def scan(file: dict) -> Iterator[pa.RecordBatch]:
+        with open_file(file["path"]) as stream:
+            yield from scan_stream(stream, layout, file)
 
-    return files.select("path", "content").mapInArrow(scan, layout.scan_schema)
+    return scan_each(files.select("path"), layout, scan)
+
+
+def scan_folder(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+    """Scan every file at or below ``path``."""
+    return scan_files(Listing.of(spark, path).spread(), layout)
 
 
 def records_of(scan: DataFrame) -> DataFrame:
@@ -218,5 +129,5 @@ def verdicts_of(scan: DataFrame) -> DataFrame:
 
 
 def rejections_of(scan: DataFrame) -> DataFrame:
-    """The verdicts of the files that were not loaded."""
-    return verdicts_of(scan).where(F.col("status") != OK)
+    """The verdicts of the files that were not loaded, in as few partitions as they need."""
+    return verdicts_of(scan).where(F.col("status") != OK).hint("rebalance")

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from colophon import schemas
+from colophon.sources import folders
 
 # Headers of a pair file, in the order of schemas.PAIR_COLUMNS.
 PAIR_HEADERS = ("From", "Similarity", "To", "entry_id_from", "entry_id_to")
@@ -26,7 +27,8 @@ _UNUSED_NULL = f"{chr(0xFDD0)}null{chr(0xFDD1)}"
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the CSV table at ``path``. Part files sort in the order of the partitions."""
-    rows.write.partitionBy(*partition_by).options(**_FORMAT).csv(str(path), mode="overwrite")
+    target = folders.require_replaceable(rows.sparkSession, path)
+    rows.write.partitionBy(*partition_by).options(**_FORMAT).csv(target, mode="overwrite")
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:

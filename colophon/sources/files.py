@@ -70,11 +70,13 @@ class Listing:
 
     def spread(self) -> DataFrame:
         """One row per file, dealt out evenly to tasks."""
-        files = self.spark.createDataFrame(self.files).select("path", "length")
+        files = self.spark.createDataFrame(self.files).select("path")
         return files.repartition(max(min(self.num_tasks, len(self.files)), 1))
 
 
-def land_files(deliveries: DataFrame, folder: str, kind: str, subfolder: Column | None = None) -> str:
+def land_files(
+    deliveries: DataFrame, folder: str, kind: str, subfolder: Column | None = None
+) -> str:
     """Store rows of ``(id, content)`` as the files ``<folder>/<id>.<kind>``; return the folder.
 
     Senders reuse file names, so the id names the file. Each appears whole or not at all.

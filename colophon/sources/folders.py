@@ -1,12 +1,15 @@
 """Folders and small marker files on whatever file system Spark is set up for."""
 
 import posixpath
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 from colophon.lineage import shared_folder
 
+TABLE_FILES = r"part-\d+-.+|\w+=.+|[._].+"
+
 
 def join(folder: str, *names: str) -> str:
     """The path of ``names`` below ``folder``."""
@@ -49,6 +52,16 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def require_replaceable(spark: SparkSession, path: str, own_names: str = TABLE_FILES) -> str:
+    """Return ``path`` if it is free or holds nothing but an earlier output; else raise.
+
+    Spark's overwrite mode would clear away whatever is there, a job's own input included.
+    """
+    if foreign := [name for name in children(spark, path) if not re.fullmatch(own_names, name)]:
+        raise FileExistsError(f"Refusing to replace {path}: no job wrote {foreign[0]!r} there")
+    return str(path)
+
+
 def make(spark: SparkSession, folder: str) -> str:
     """Create ``folder`` unless it exists, and return it."""
     system, location = _resolve(spark, folder)

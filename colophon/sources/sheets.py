@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from colophon.sources.csv_files import Layout, records_of, rejections_of
+from colophon.sources.csv_files import records_of, rejections_of
+from colophon.sources.csv_parsing import Layout
 from colophon.sources.csv_tables import PAIR_HEADERS
 
 SHEET_LAYOUT = Layout(

@@ -1,10 +1,14 @@
 """Parquet tables, and the inputs of jobs."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colophon import schemas
 from colophon.functions.identifiers import entry_id
+from colophon.lineage import shared_folder
 from colophon.sources import folders
 from colophon.sources.csv_tables import read_csv, read_pairs
 
@@ -19,8 +23,23 @@ def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with ``rows``, zstd-compressed, and return a scan of it."""
-    rows.write.parquet(str(path), mode="overwrite", compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(str(path))
+    target = folders.require_replaceable(rows.sparkSession, path)
+    rows.write.parquet(target, mode="overwrite", compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(target)
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Hold ``rows`` as a table in the shared folder for the length of a block.
+
+    For bulky rows this beats a checkpoint: it is compressed, and readers skip what they don't need.
+    """
+    spark = rows.sparkSession
+    folder = folders.FreshFolder(spark, shared_folder(spark), "staged")
+    try:
+        yield write_parquet(rows, folder.path)
+    finally:
+        folder.remove()
 
 
 def table_path(data_dir: str, name: str) -> str:

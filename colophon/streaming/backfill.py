@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType
+from pyspark.sql.types import StructType, TimestampNTZType
 
 from colophon.sources import folders
 from colophon.sources.files import land_files
@@ -45,7 +45,8 @@ def backfill_rows(
     """Run ``job`` over ``rows`` in the order of a non-null column, and return its result."""
 
     def lay_out(folder: str) -> None:
-        batched = rows.withColumn("batch", _batch_of(rows, order, num_batches))
+        needed = StructType.fromDDL(job.input_schema).names
+        batched = rows.select(*needed, _batch_of(rows, order, num_batches).alias("batch"))
         batched.write.partitionBy("batch").parquet(folder, mode="overwrite")
 
     return _feed(job, lay_out)

@@ -2,7 +2,6 @@
 
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from colophon import schemas
@@ -25,22 +24,23 @@ class IngestFiles(StreamJob):
         return reader.load(self.inbox, recursiveFileLookup=True)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"raw": stream.writeStream.foreachBatch(self._load)}
+        # Only the paths are streamed. Tasks open the files, so none has to fit into a row.
+        return {"raw": stream.select("path").writeStream.foreachBatch(self._load)}
 
     def result(self) -> DataFrame:
         return self.read_batches("raw", f"path string, record_no int, {schemas.RAW}")
 
     def _load(self, files: DataFrame, batch_id: int) -> None:
-        scan = materialize(csv_files.scan_contents(files, csv_files.RAW_LAYOUT))
+        scan = materialize(csv_files.scan_files(files, csv_files.RAW_LAYOUT))
         raw = extract_entry_ids(csv_files.records_of(scan), "path", "record_no")
-        self.append_batch(raw, "raw", batch_id)
-        self.append_batch(csv_files.rejections_of(scan).hint("rebalance"), "quarantine", batch_id)
+        self.append_batch(raw.hint("rebalance"), "raw", batch_id)
+        self.append_batch(csv_files.rejections_of(scan), "quarantine", batch_id)
         self._quarantine_empty_files()
 
     def _quarantine_empty_files(self) -> None:
         """Spark's file source gives no row for a file of length zero, so they are listed apart."""
         empty = Listing.of(self.spark, self.inbox).files.filter(pc.field("length") == 0)
         if len(empty):
-            files = self.spark.createDataFrame(empty).coalesce(1).withColumn("content", F.lit(b""))
-            rejections = csv_files.rejections_of(csv_files.scan_contents(files, csv_files.RAW_LAYOUT))
-            self.append_batch(rejections, "quarantine", _EMPTY_FILES_BATCH)
+            files = self.spark.createDataFrame(empty).coalesce(1)
+            verdicts = csv_files.verdicts_of(csv_files.scan_files(files, csv_files.RAW_LAYOUT))
+            self.append_batch(verdicts, "quarantine", _EMPTY_FILES_BATCH)

@@ -21,7 +21,7 @@ from colophon.streaming.job import StreamJob
 class DistinctPublishers(StreamJob):
     """Append each publisher to ``publishers`` once, in the batch in which it first appears."""
 
-    input_schema = schemas.DUMP_RECORDS
+    input_schema = "publisher string, delivered_at timestamp_ntz"
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         # Unlike dropDuplicates, an aggregate finds the earliest row of a batch and combines a
@@ -99,14 +99,15 @@ class DailyCoverage(StreamJob):
 class NameConflicts(StreamJob):
     """Keep an alert in ``alerts`` for each name that has been seen under several OMIDs."""
 
-    input_schema = schemas.DUMP_RECORDS
+    input_schema = "publisher string, delivered_at timestamp_ntz"
 
     def __init__(self, spark: SparkSession, inbox: str, output_dir: str) -> None:
         super().__init__(spark, inbox, output_dir)
         self._sightings = SnapshotTable(
             spark,
             self.path("sightings"),
-            "literal string, pub_omid string, first_day date, num_records bigint, last_batch bigint",
+            "literal string, pub_omid string, first_day date, num_records bigint, "
+            "last_batch bigint",
         )
         self._alerts = SnapshotTable(
             spark,
@@ -164,7 +165,7 @@ def _conflicts(sightings: DataFrame, batch_id: int) -> DataFrame:
 class ResolvePublishers(StreamJob):
     """Resolve records to ``stored`` publishers in ``resolved``; copy the rest to ``to_review``."""
 
-    input_schema = schemas.DUMP_RECORDS
+    input_schema = "id string, publisher string"
 
     def __init__(self, spark: SparkSession, inbox: str, output_dir: str, stored: Source) -> None:
         super().__init__(spark, inbox, output_dir)
@@ -175,7 +176,8 @@ class ResolvePublishers(StreamJob):
 
         def resolve(batch: DataFrame, batch_id: int) -> None:
             results = self.append_batch(directory.resolve(materialize(batch)), "resolved", batch_id)
-            self.append_batch(results.where(results.matched_by == UNRESOLVED), "to_review", batch_id)
+            unresolved = results.where(F.col("matched_by") == UNRESOLVED)
+            self.append_batch(unresolved, "to_review", batch_id)
 
         parsed = parse_publishers(extract_entry_ids(drop_missing_publishers(stream)))
         return {"resolved": parsed.drop("publisher").writeStream.foreachBatch(resolve)}
@@ -209,5 +211,6 @@ class LatestRecords(StreamJob):
         self.append_batch(batch.where(F.isnull(entry_id("id"))), "quarantine", batch_id)
         versions = extract_entry_ids(batch, "updated_at", "delivered_at").dropna(subset="entry_id")
         self._latest.advance(
-            batch_id, lambda known: keep_latest(known.unionByName(versions), ["entry_id"], self._NEWEST)
+            batch_id,
+            lambda known: keep_latest(known.unionByName(versions), ["entry_id"], self._NEWEST),
         )

@@ -29,7 +29,9 @@ class ReviewPrecision(StreamJob):
             "similarity double, is_duplicated int",
         )
         self._report = SnapshotTable(
-            spark, self.path("report"), "similarity_range string, num_pairs bigint, precision double"
+            spark,
+            self.path("report"),
+            "similarity_range string, num_pairs bigint, precision double",
         )
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:

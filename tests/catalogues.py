@@ -51,7 +51,14 @@ _BLOCKS = [
     " [omid:ra/4",
     " [omid:ra/5] [omid:ra/6]",
 ]
-_IDS = [None, "", "omid:", "doi:10.1/a", "DOI:10.1/A omid:br/{}", "omid:br/{} omid:br/0 :x y: a:b:c"]
+_IDS = [
+    None,
+    "",
+    "omid:",
+    "doi:10.1/a",
+    "DOI:10.1/A omid:br/{}",
+    "omid:br/{} omid:br/0 :x y: a:b:c",
+]
 _START = datetime(2024, 1, 1)
 _SHEET = ",From,Similarity,To,is_duplicated\n0,a,0.9,b, 1\n1,a,NaN,b,1\n"
 

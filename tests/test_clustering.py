@@ -26,7 +26,9 @@ def blobs():
     return np.vstack([dice.normal(dice.uniform(-9, 9, 5), spread, (n, 5)) for n, spread in shapes])
 
 
-@pytest.mark.parametrize(("seed", "num_weights", "min_size"), [(0, 10**6, 5), (1, 15, 5), (2, 200, 2)])
+@pytest.mark.parametrize(
+    ("seed", "num_weights", "min_size"), [(0, 10**6, 5), (1, 15, 5), (2, 200, 2)]
+)
 def test_hierarchy_of_a_random_tree(spark, many_tasks, seed, num_weights, min_size):
     dice = random.Random(seed)
     weights = [dice.random() ** 0.3 for _ in range(num_weights)]
@@ -66,10 +68,21 @@ def test_one_tree_joins_even_groups_that_lie_far_apart(spark, points):
     assert sum(edge.weight for edge in edges) <= 1.01 * least
 
 
+def test_a_cut_of_the_tree_gives_the_groups_within_reach(spark, sample_dir):
+    names, matrix = stored_vectors(sample_dir)
+    within_reach = brute_force.reaches(brute_force.distances(matrix)) <= vectors.CUT_WEIGHT
+    groups = brute_force.components((names[a], names[b]) for a, b in np.argwhere(within_reach))
+
+    assert bag(vectors.density_tree_cut(spark, sample_dir)) == Counter(
+        (name, min(group), len(group)) for group in groups if len(group) >= 5 for name in group
+    )
+
+
 def test_cosine_metric_and_a_larger_minimum_size(spark):
     points = blobs() * np.random.default_rng(3).uniform(1, 9, (len(blobs()), 1))
     table = brute_force.distances(points / np.linalg.norm(points, axis=1, keepdims=True)) ** 2 / 2
-    expected = brute_force.hdbscan(brute_force.spanning_tree(brute_force.reaches(table, 18)), 18, "eom")
+    tree = brute_force.spanning_tree(brute_force.reaches(table, 18))
+    expected = brute_force.hdbscan(tree, 18, "eom")
 
     settings = Clustering(None, "cosine", min_cluster_size=18)
     labels = by_name(clustering.cluster_vectors(vector_frame(spark, points), settings), "label")
@@ -90,11 +103,13 @@ def test_unknown_settings_are_refused():
 
 
 def test_tuning_reports_on_labels_that_match_exact_hdbscan(spark, sample_dir, tmp_path):
-    tree = brute_force.spanning_tree(brute_force.reaches(brute_force.distances(stored_vectors(sample_dir)[1])))
+    table = brute_force.distances(stored_vectors(sample_dir)[1])
+    tree = brute_force.spanning_tree(brute_force.reaches(table))
     inputs = (table_path(sample_dir, name) for name in ("name_vectors", "judged_pairs"))
 
-    report = {row[:2]: row for row in clusters.tune_clustering(spark, *inputs, str(tmp_path)).collect()}
+    rows = clusters.tune_clustering(spark, *inputs, str(tmp_path)).collect()
 
+    report = {row[:2]: row for row in rows}
     assert len(report) == 4
     for (reduced, selection), row in report.items():
         written = tmp_path / f"labels_{'reduced' if reduced else 'full'}_{selection}"

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from colophon.plans import ingestion, review
 from colophon.queries import deliveries, streams, verdicts
-from colophon.sources import csv_files
+from colophon.sources import csv_files, csv_parsing
 from colophon.sources.archives import scan_archives
 from colophon.sources.files import Listing
 from tests import brute_force
@@ -21,7 +21,7 @@ GOOD = b"id,publisher\nomid:br/1,Acme\n"
 MEMBERS = [
     ("good.csv", GOOD, "ok"),
     ("good.csv", gzip.compress(GOOD), "ok"),
-    ("deep/" * 40 + "é.csv", b'\xef\xbb\xbfpublisher,x,id\r\n\r\n"A\r\n""B""",,omid:br/2\r\n', "ok"),
+    ("deep/" * 40 + "é", b'\xef\xbb\xbfpublisher,x,id\r\n\r\n"A\r\n""B""",,omid:br/2\r\n', "ok"),
     ("nulls.csv", b'id,publisher\nomid:br/3,\nomid:br/4,""\nomid:br/5\n,a\rb', "ok"),
     ("nothing.csv", b"", "empty"),
     ("header.csv", b"title\n\n", "empty"),
@@ -45,14 +45,20 @@ ARCHIVE = tar_bytes([("deep", None), *[member[:2] for member in MEMBERS]])
 
 
 def scan(content, **options):
-    batches = csv_files.scan_stream(io.BytesIO(content), csv_files.RAW_LAYOUT, {"path": "x"}, **options)
+    stream = io.BytesIO(content)
+    batches = csv_files.scan_stream(stream, csv_files.RAW_LAYOUT, {"path": "x"}, **options)
     *records, verdict = (row for batch in batches for row in batch.to_pylist())
     assert [row["record_no"] for row in records] == list(range(1, verdict["num_records"] + 1))
     return verdict["status"], [(row["id"], row["publisher"]) for row in records]
 
 
-@settings(max_examples=500, deadline=None, database=None)
-@given(st.sampled_from(["", "id,publisher\n", 'x,"publisher",id\r\n']), st.text('aé ,"\r\n\0'))
+HEADERS = st.sampled_from(["", "id,publisher\n", '\n"publisher",id\r\n', ",id,id,publisher\n"])
+FIELDS = st.sampled_from(["", "a", '""', '"a""b"', '"a,\r\nb"', '"a"b', 'a"b', "NA", "\\", '"'])
+RECORDS = st.lists(st.builds("{},{}".format, FIELDS, FIELDS), max_size=4).map("\n".join)
+
+
+@settings(max_examples=1000, deadline=None, database=None)
+@given(HEADERS, RECORDS | st.text('aé ,"\r\n\0'))
 def test_any_text_is_read_like_the_plain_parser_reads_it(header, body):
     content = (header + body).encode()
     status, records = brute_force.judge_csv(content)
@@ -60,11 +66,13 @@ def test_any_text_is_read_like_the_plain_parser_reads_it(header, body):
     assert scan(content) == (status, [(row.get("id"), row.get("publisher")) for row in records])
 
 
-def test_a_file_beyond_the_buffer_is_still_all_or_nothing():
+def test_a_file_beyond_the_buffers_is_still_all_or_nothing(monkeypatch):
     content = GOOD + b"1,2\n" * 25_000 + b"3," + b"x" * 1_000_000
+    status, records = scan(content)
+    monkeypatch.setattr(csv_parsing, "ARROW_BYTES", 2**16)
 
-    assert scan(gzip.compress(content), buffer_bytes=100) == scan(content)
-    assert len(scan(content)[1]) == 25_002
+    assert len(records) == 25_002
+    assert scan(gzip.compress(content), buffer_bytes=100) == (status, records)
     assert scan(content + b",4", buffer_bytes=100) == ("malformed", [])
 
 
@@ -78,8 +86,8 @@ def test_ingest_keeps_sound_members_and_records_the_rest(spark, tmp_path, batch_
     raw = ingestion.ingest_archives(spark, str(folder), str(tmp_path / "out"), batch_size)
 
     assert bag(raw) == Counter(RAW * 2)
-    skipped = spark.read.parquet(str(tmp_path / "out/skipped"))
-    assert bag(skipped.where("reason IS NOT NULL").select("member_no", "member_name", "status")) == {
+    skipped = spark.read.parquet(str(tmp_path / "out/skipped")).where("reason IS NOT NULL")
+    assert bag(skipped.select("member_no", "member_name", "status")) == {
         (number, name, status): 2
         for number, (name, _, status) in enumerate(MEMBERS, 1)
         if status != "ok"
@@ -111,7 +119,7 @@ def test_one_archive_is_read_by_several_tasks(spark, tmp_path):
 
 
 def test_sample_archives(spark, sample_dir):
-    report, raw = Counter(), Counter()
+    report, raw, full = Counter(), Counter(), Counter()
     for row in stored_rows(sample_dir, "dump_archives"):
         try:
             with tarfile.open(fileobj=io.BytesIO(row["payload"])) as archive:
@@ -123,9 +131,14 @@ def test_sample_archives(spark, sample_dir):
             status, records = brute_force.judge_csv(content)
             report[row["archive_id"], number, name, status, len(records)] += 1
             raw.update((brute_force.entry_id(r.get("id")), r.get("publisher")) for r in records)
+            full.update(
+                (row["archive_id"], number, at, *map(record.get, csv_files.RECORD_LAYOUT.headers))
+                for at, record in enumerate(records, 1)
+            )
 
     assert bag(deliveries.archive_member_report(spark, sample_dir)) == report
     assert bag(deliveries.ingest_dump(spark, sample_dir)) == raw
+    assert bag(deliveries.read_csv_archive(spark, sample_dir)) == full
 
 
 def test_sample_files_in_a_batch_and_as_a_stream(spark, sample_dir):
@@ -179,7 +192,8 @@ def test_sample_sheets_are_read_and_scored(spark, large_sample_dir):
         valid = []
         for number, fields in enumerate(records, 1):
             row = {name: value for name, value in zip(header, fields) if value}
-            score, verdict = (row.get(name, "").strip(" ") for name in ("Similarity", "is_duplicated"))
+            score = row.get("Similarity", "").strip(" ")
+            verdict = row.get("is_duplicated", "").strip(" ")
             is_score = score.replace(".", "", 1).isdigit() and float(score) <= 1
             if {"From", "To"} <= row.keys() and is_score and verdict in ("0", "1"):
                 ids = row.get("entry_id_from"), row.get("entry_id_to")

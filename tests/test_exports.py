@@ -11,7 +11,7 @@ from colophon.sources.tables import table_path
 from tests.helpers import bag, frame
 
 SYMBOLS = ["", "a", " ", "\t", ",", '"', "\\", "\n", "\r", "#", "\0", chr(0xFEFF), chr(0xFFFD)]
-TEXTS = sorted({"".join(parts) for parts in product(SYMBOLS, repeat=3)} | {"null", "\\N", "x" * 10**5})
+TEXTS = sorted({*map("".join, product(SYMBOLS, repeat=3)), "null", "\\N", "x" * 10**5})
 
 
 def read_plainly(folder):
@@ -25,20 +25,23 @@ def read_plainly(folder):
 
 
 def test_pairs_survive_a_round_trip(spark, tmp_path):
-    rows = [(text, 0.901, text[::-1], None, text) for text in TEXTS] + [("a", 1.0, "b", "", None)] * 2
+    rows = [(text, 0.901, text[::-1], None, text) for text in TEXTS]
+    rows += [("a", 1.0, "b", "", None)] * 2
 
     write_pairs(frame(spark, rows, schemas.PAIRS), str(tmp_path / "pairs"))
 
     assert bag(read_pairs(spark, str(tmp_path / "pairs"))) == Counter(rows)
     files = read_plainly(tmp_path / "pairs")
     assert {tuple(records[0]) for records in files} == {PAIR_HEADERS}
-    assert Counter(row[0] for records in files for row in records[1:]) == Counter(r[0] for r in rows)
+    written = [record[0] for records in files for record in records[1:]]
+    assert Counter(written) == Counter(row[0] for row in rows)
 
 
 def test_clusters_get_one_sorted_file_each_and_stale_ones_go(spark, tmp_path):
     def export(labels):
         rows = [(None, text, "", text, labels[n % len(labels)]) for n, text in enumerate(TEXTS)]
-        return clusters.export_clusters(spark, frame(spark, rows, schemas.LABELLED_NAMES), str(tmp_path))
+        names = frame(spark, rows, schemas.LABELLED_NAMES)
+        return clusters.export_clusters(spark, names, str(tmp_path))
 
     export([1, 2, 3])
     exported = export([7, -1])
@@ -46,7 +49,9 @@ def test_clusters_get_one_sorted_file_each_and_stale_ones_go(spark, tmp_path):
     assert [folder.name for folder in tmp_path.glob("clusters/label=*")] == ["label=7"]
     (records,) = read_plainly(tmp_path / "clusters/label=7")
     assert [record[0] for record in records] == ["literal", *TEXTS[::2]]
-    assert set(bag(exported)) == {(7, n, text, None, "", text) for n, text in enumerate(TEXTS[::2], 1)}
+    assert set(bag(exported)) == {
+        (7, number, text, None, "", text) for number, text in enumerate(TEXTS[::2], 1)
+    }
 
 
 def test_an_oversized_cluster_is_split_in_order(spark, tmp_path):
@@ -57,11 +62,13 @@ def test_an_oversized_cluster_is_split_in_order(spark, tmp_path):
 
     assert len(read_plainly(tmp_path / "clusters/label=0")) > 3
     assert len(read_plainly(tmp_path / "clusters/label=1")) == 1
-    assert set(bag(exported.select("literal", "row_no"))) == {(f"{n:04d}", n % 900 + 1) for n in range(1000)}
+    places = bag(exported.select("literal", "row_no"))
+    assert places == Counter((f"{n:04d}", n % 900 + 1) for n in range(1000))
 
 
 def test_name_groups_are_exported_largest_first(spark, sample_dir, tmp_path, many_tasks):
     publishers.profile_publishers(spark, table_path(sample_dir, "stored_publishers"), str(tmp_path))
 
-    sizes = [int(row[4]) for records in read_plainly(tmp_path / "name_groups") for row in records[1:]]
+    files = read_plainly(tmp_path / "name_groups")
+    sizes = [int(row[4]) for records in files for row in records[1:]]
     assert len(sizes) > 100 and sizes == sorted(sizes, reverse=True)

@@ -29,7 +29,8 @@ def check_pairs(spark, pairs, results_dir):
                 expected[one, score, other, entries[one], entries[other]] += 1
     assert pairs == expected
 
-    words = {name: tuple(brute_force.cleaned_words(name)) for name in entries if brute_force.grams(name)}
+    matchable = filter(brute_force.grams, entries)
+    words = {name: tuple(brute_force.cleaned_words(name)) for name in matchable}
     twins = [wording for wording, count in Counter(words.values()).items() if count > 1]
     assert len({words[p[0]] for p in pairs if words[p[0]] == words[p[2]]}) >= len(twins) / 2 > 0
 
@@ -85,10 +86,23 @@ def test_ingest_notices_a_new_archive(spark, tmp_path):
     for count in (1, 2):
         (tmp_path / f"in/{count}.tar").write_bytes(tar_bytes([("a.csv", b"id,publisher\n1,A\n")]))
         for _ in range(2):
-            assert ingestion.ingest_archives(spark, str(tmp_path / "in"), str(tmp_path)).count() == count
+            raw = ingestion.ingest_archives(spark, str(tmp_path / "in"), str(tmp_path))
+            assert raw.count() == count
 
 
-def test_compaction_removes_its_own_files_only_after_success(spark, sample_dir, tmp_path, monkeypatch):
+def test_a_job_does_not_replace_files_that_no_job_wrote(spark, tmp_path):
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw/dump.tar").write_bytes(tar_bytes([]))
+
+    with pytest.raises(FileExistsError, match="dump.tar"):
+        ingestion.ingest_archives(spark, str(tmp_path / "raw"), str(tmp_path))
+
+    assert (tmp_path / "raw/dump.tar").exists()
+
+
+def test_compaction_removes_its_own_files_only_after_success(
+    spark, sample_dir, tmp_path, monkeypatch
+):
     (tmp_path / "work").mkdir()
     (tmp_path / "work/foreign.parquet").touch()
 
@@ -108,10 +122,11 @@ def test_compaction_removes_its_own_files_only_after_success(spark, sample_dir,
 
 
 def test_prepare_reports_and_replaces_its_output(spark, sample_dir, odd_dir, tmp_path, caplog):
-    publishers.prepare_publishers(spark, table_path(sample_dir, "dump_records"), str(tmp_path))
+    first, second = (table_path(folder, "dump_records") for folder in (sample_dir, odd_dir))
+    publishers.prepare_publishers(spark, first, str(tmp_path))
     with caplog.at_level(logging.INFO, "colophon"):
         caplog.clear()
-        rows = publishers.prepare_publishers(spark, table_path(odd_dir, "dump_records"), str(tmp_path))
+        rows = publishers.prepare_publishers(spark, second, str(tmp_path))
 
     before = dump.parse_publisher_strings(spark, odd_dir).count()
     assert caplog.messages[10:] == [f"{before} rows before deduplication, {rows.count()} after"]
@@ -119,7 +134,9 @@ def test_prepare_reports_and_replaces_its_output(spark, sample_dir, odd_dir, tmp
     assert all(".zstd." in path.name for path in tmp_path.glob("publishers/*.parquet"))
 
 
-def test_a_stopped_merge_leaves_the_old_table_and_can_be_repeated(spark, odd_dir, tmp_path, monkeypatch):
+def test_a_stopped_merge_leaves_the_old_table_and_can_be_repeated(
+    spark, odd_dir, tmp_path, monkeypatch
+):
     expected = bag(dump.upsert_publishers(spark, odd_dir))
     inputs = [table_path(odd_dir, name) for name in ("stored_publishers", "dump_records")]
     fail_once(monkeypatch, snapshots, "write_parquet", skip=1)
@@ -149,4 +166,5 @@ def test_commands_feed_each_other(spark, sample_dir, tmp_path, capsys):
 def test_options_take_the_types_of_the_parameters():
     options = cli.build_parser().parse_args(["cluster", "in", "out", "--no-reduce", "--seed", "7"])
 
-    assert (options.reduce, options.seed, options.vectors, options.selection) == (False, 7, None, "eom")
+    assert (options.reduce, options.seed, options.vectors) == (False, 7, None)
+    assert options.selection == "eom"

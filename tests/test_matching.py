@@ -18,7 +18,11 @@ from tests.helpers import bag, frame
 SCHEMA = "literal string, label bigint, entry_id string"
 SIZINGS = pytest.mark.parametrize(
     "sizing",
-    [Sizing(), Sizing(small_block=0), Sizing(chunk_names=40, small_block=5, common_gram=6, tile_rows=7)],
+    [
+        Sizing(),
+        Sizing(small_block=0),
+        Sizing(chunk_names=40, small_block=5, common_gram=6, tile_rows=7),
+    ],
     ids=["whole blocks", "prefixes", "everything split"],
 )
 
@@ -69,7 +73,8 @@ def test_pairs_and_picks(names, blocks, sizing, threshold):
 @SIZINGS
 def test_new_names_are_weighed_by_the_known_ones(names, blocks, sizing):
     new = blocks[1] + blocks[2]
-    picks = {n: pick for n, pick in brute_force.best_picks(new, blocks[0]).items() if pick[1] >= 0.8}
+    picks = brute_force.best_picks(new, blocks[0])
+    picks = {name: pick for name, pick in picks.items() if pick[1] >= 0.8}
 
     found = matching.match_new_names(names, names.where("label = 0"), sizing=sizing)
 
@@ -110,9 +115,10 @@ def test_approximate_search_returns_most_true_pairs_and_nothing_else(spark, samp
 
 
 def test_scores_are_rounded_half_to_even(spark):
-    scores = frame(spark, [(799_500_000,), (799_499_999,), (812_500_000,), (812_500_001,)], "s bigint")
+    cases = [(799_500_000, 0.8), (799_499_999, 0.799), (812_500_000, 0.812), (812_500_001, 0.813)]
+    scores = frame(spark, cases, "score bigint, expected double")
 
-    assert [row[0] for row in scores.select(similarity_of("s")).collect()] == [0.8, 0.799, 0.812, 0.813]
+    assert bag(scores.select("score", similarity_of("score"))) == Counter(cases)
 
 
 def test_a_huge_group_of_twins_is_not_compared_pairwise(spark):

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from colophon.operators import neighbours
+from colophon.operators import cells, neighbours
 from colophon.operators.projection import PrincipalAxes
 from colophon.plans import clusters
 from colophon.queries import vectors
@@ -51,6 +51,20 @@ def test_default_effort_finds_nearly_all(spark, sample_dir):
     assert check_lists(rows, names, brute_force.distances(matrix)) >= 0.97
 
 
+def test_measured_recall_is_the_true_one_when_all_names_are_sampled(spark, monkeypatch):
+    monkeypatch.setattr(cells, "CELL_POINTS", 20)
+    matrix = np.random.default_rng(1).normal(size=(600, 30))
+    points = vector_frame(spark, matrix)
+    rows = neighbours.nearest_names(points, effort=0.01).collect()
+    recall = check_lists(rows, by_name(points, "literal"), brute_force.distances(matrix))
+
+    (measured,) = neighbours.neighbour_recall(points, effort=0.01).collect()
+
+    assert measured == (600, 9000, round(9000 * recall), pytest.approx(recall)) and recall < 1
+    exact = neighbours.nearest_names(points, effort=1.0).collect()
+    assert check_lists(exact, by_name(points, "literal"), brute_force.distances(matrix)) == 1
+
+
 @pytest.mark.parametrize("count", [1, 2, 16])
 def test_few_names_all_list_each_other(spark, count):
     rows = neighbours.nearest_names(vector_frame(spark, np.ones((count, 3)))).collect()
@@ -60,7 +74,8 @@ def test_few_names_all_list_each_other(spark, count):
 
 def test_close_pairs_include_the_bound(spark, grid):
     table = brute_force.distances(grid)
-    expected = {(f"{a:05d}", f"{b:05d}", table[a, b]): 1 for a, b in np.argwhere(table <= 0.25) if a < b}
+    close = np.argwhere(np.triu(table <= 0.25))
+    expected = {(f"{a:05d}", f"{b:05d}", table[a, b]): 1 for a, b in close}
 
     assert bag(neighbours.close_pairs(vector_frame(spark, grid), 0.25)) == expected
 
@@ -79,7 +94,7 @@ def test_new_names_take_the_label_of_their_nearest_clustered_name(spark, sample_
             assert assigned[name] in (labels[row == row.min()] if row.min() <= 0.5 else [-1])
 
 
-def test_projection_equals_the_singular_value_decomposition(spark, sample_dir, tmp_path, many_tasks):
+def test_projection_equals_the_decomposition(spark, sample_dir, tmp_path, many_tasks):
     centred = (matrix := stored_vectors(sample_dir)[1]) - matrix.mean(axis=0)
     expected = centred @ np.linalg.svd(centred, full_matrices=False)[2][:20].T
     rows = read_table(spark, sample_dir, "name_vectors").repartition(5)

@@ -45,8 +45,9 @@ def test_random_strings_parse_like_plain_python(spark):
     pieces = ["[", "]", "omid:", "crossref:", "; ", ";", " ", "\n", "\xa0", "a", "é", "ﬁ", "한", "7"]
     publishers = {"".join(dice.choices(pieces, k=dice.randrange(14))) for _ in range(5000)}
     publishers.add("é" * 100_000 + " [omid:ra/1]")
+    expected = {each: brute_force.parse_publisher(each) for each in publishers}
 
-    assert parse(spark, publishers) == {each: brute_force.parse_publisher(each) for each in publishers}
+    assert parse(spark, publishers) == expected
 
 
 def test_entry_id_is_the_first_omid_with_a_value(spark):
@@ -59,7 +60,7 @@ def test_entry_id_is_the_first_omid_with_a_value(spark):
     }
     records = frame(spark, [(each, "x") for each in cases], "id string, publisher string")
 
-    assert {row.id: row.entry_id for row in cleaning.extract_entry_ids(records, "id").collect()} == cases
+    assert dict(cleaning.extract_entry_ids(records, "id").drop("publisher").collect()) == cases
 
 
 def test_script_flags(spark):
@@ -73,7 +74,7 @@ def test_script_flags(spark):
     }
     names = frame(spark, [(name,) for name in flags], "literal string")
 
-    assert {row[0]: tuple(row[1:]) for row in cleaning.flag_non_latin_names(names).collect()} == flags
+    assert {row[0]: row[1:] for row in cleaning.flag_non_latin_names(names).collect()} == flags
 
 
 def test_a_distinct_name_keeps_the_ids_of_one_row(spark):

@@ -78,7 +78,8 @@ def test_saved_validation_samples_are_kept_unless_redrawn(spark, sample_dir, tmp
 
 
 def test_the_test_set_avoids_validation_pairs(spark, sample_dir):
-    eligible = {pair for pair in bag(verdicts.holdout_pairs(spark, sample_dir)) if 0.9 <= pair[1] < 1}
+    unused = bag(verdicts.holdout_pairs(spark, sample_dir))
+    eligible = {pair for pair in unused if 0.9 <= pair[1] < 1}
 
     rows = verdicts.draw_test_set(spark, sample_dir).collect()
 

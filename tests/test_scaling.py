@@ -40,7 +40,10 @@ def test_a_hot_key_is_split_when_joined_with_its_own_aggregate(spark, configure,
 def test_every_probe_meets_every_member_once_in_bounded_tiles(spark, many_tasks, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "17"})
     rows = spark.range(600).selectExpr(
-        "id", "if(id < 300, 0, id div 4) AS bucket", "id % 2 = 0 AS is_probe", "id % 3 > 0 AS is_member"
+        "id",
+        "if(id < 300, 0, id div 4) AS bucket",
+        "id % 2 = 0 AS is_probe",
+        "id % 3 > 0 AS is_member",
     )
 
     def list_meetings(tile):
