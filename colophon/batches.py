@@ -66,18 +66,20 @@ def map_groups(
     order: Sequence[str],
     work: Callable[[pa.RecordBatch, np.ndarray], Iterable[pa.RecordBatch]],
     schema: StructType | str,
+    num_tasks: int | None = None,
 ) -> DataFrame:
     """Like ``applyInArrow``, but ``work`` gets many groups at once, with each row's group number.
 
     That spares the cost of a call per group when most groups are tiny. The caller must see to it
-    that groups are bounded and that no key is null.
+    that groups are bounded and that no key is null. By default Spark sizes tasks by their bytes.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _whole_groups(batches, keys):
             yield from work(batch, np.cumsum(_group_starts(batch, keys), dtype=np.int32))
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
+    shuffled = rows.repartition(num_tasks, *keys) if num_tasks else rows.repartition(*keys)
+    return shuffled.sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
 
 
 def rebatch(batches: Iterable[pa.RecordBatch], num_rows: int) -> Iterator[pa.RecordBatch]:

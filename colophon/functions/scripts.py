@@ -19,6 +19,11 @@ CJK_RANGES = (
 )
 # Inclusive code point ranges: Cyrillic with its supplement and extensions.
 CYRILLIC_RANGES = ((0x0400, 0x052F), (0x1C80, 0x1C8F), (0x2DE0, 0x2DFF), (0xA640, 0xA69F))
+# For use in a character class: all letters, with the Han ideographs that Java 17 does not know yet.
+LETTERS = (
+    r"\p{L}\x{9FFD}-\x{9FFF}\x{2A6DE}-\x{2A6DF}\x{2B735}-\x{2B739}\x{2EBF0}-\x{2EE5D}"
+    r"\x{31350}-\x{323AF}"
+)
 
 
 def character_class(ranges: Iterable[tuple[int, int]]) -> str:

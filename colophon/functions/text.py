@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from colophon.functions.scripts import LETTERS
+
 
 def nfkd(text: Column) -> Column:
     """Unicode compatibility decomposition, by the ICU library that ships with Spark."""
@@ -44,7 +46,8 @@ def has_grams(name: Column | str) -> Column:
 
 def any_script_grams(name: Column | str) -> Column:
     """The distinct grams over the name's letters, marks and numbers, in whatever script."""
-    return F.array_distinct(grams(F.regexp_replace(F.lower(name), r"[^\p{L}\p{M}\p{N}]+", "")))
+    symbols = F.regexp_replace(F.lower(name), rf"[^{LETTERS}\pM\pN]+", "")
+    return F.array_distinct(grams(symbols))
 
 
 def longest_word(name: Column | str, ignored: tuple[str, ...] = ("publishing",)) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colophon.functions import identifiers
+from colophon.functions.scripts import LETTERS
 from colophon.operators import cleaning
 from colophon.operators.skew import attach
 from colophon.schemas import PUBLISHER_KEY
@@ -22,17 +23,20 @@ def _records_where(condition: Column) -> Column:
 def audit_crossref_ids(raw: DataFrame) -> DataFrame:
     """One row that counts the records with and without a Crossref id under the strict rule."""
     block = identifiers.id_block(identifiers.first_entry("publisher"))
-    parsed = raw.select(F.isnotnull("publisher").alias("named"), block.alias("block")).select(
-        "named",
-        identifiers.crossref_list("block", strict=True).alias("strict"),
-        identifiers.crossref_list("block").alias("ordinary"),
+    parsed = (
+        raw.groupBy("publisher")
+        .agg(F.count("*").alias("num_records"))
+        .withColumn("block", block)
+        .withColumn("strict", identifiers.crossref_list("block", strict=True))
     )
+    named, found = F.isnotnull("publisher"), F.isnotnull("strict")
+    differs = ~F.equal_null("strict", identifiers.crossref_list("block"))
     return parsed.agg(
-        F.count("*").alias("num_records"),
-        F.count_if("named").alias("num_publishers"),
-        F.count("strict").alias("with_crossref"),
-        (F.count_if("named") - F.count("strict")).alias("without_crossref"),
-        F.count_if(~F.equal_null("strict", "ordinary")).alias("strict_differs"),
+        _records_where(F.lit(True)).alias("num_records"),
+        _records_where(named).alias("num_publishers"),
+        _records_where(found).alias("with_crossref"),
+        _records_where(named & ~found).alias("without_crossref"),
+        _records_where(differs).alias("strict_differs"),
     )
 
 
@@ -40,7 +44,7 @@ def faulty_names(raw: DataFrame) -> DataFrame:
     """One row per damaged ``literal`` and ``fault``, with the ``num_records`` that it affects."""
     name = F.col("literal")
     checks = {
-        "no_letters": ~name.rlike(r"\p{L}"),
+        "no_letters": ~name.rlike(f"[{LETTERS}]"),
         "bad_encoding": name.contains("\N{REPLACEMENT CHARACTER}"),
         "control_character": name.rlike(r"[\x00-\x1F]"),
         "leftover_id": name.rlike("omid:|crossref:"),

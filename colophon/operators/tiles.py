@@ -107,6 +107,7 @@ def compare_in_tiles(
     schema: StructType | str,
     tile_rows: int,
     shared_rows: int = 128,
+    num_tasks: int | None = None,
 ) -> DataFrame:
     """Call ``compare`` on tiles in which each probe meets each member of its bucket once.
 
@@ -120,4 +121,4 @@ def compare_in_tiles(
         return rebatch(chain.from_iterable(results), _RESULT_ROWS)
 
     placed = _split_crowded(rows, bucket, key, tile_rows)
-    return map_groups(placed, [*bucket, "_tile"], [key], run, schema)
+    return map_groups(placed, [*bucket, "_tile"], [key], run, schema, num_tasks)

@@ -1,48 +1,96 @@
-"""A Parquet table that is changed by writing its next version beside the current one."""
+"""Parquet tables that change by gaining a version folder, never by rewriting one in place.
+
+Readers see only versions that were written to the end, so a stop does no harm. Versions are
+numbered by the caller, and one that the table already has is skipped, so a replay does none either.
+"""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from colophon.operators.skew import attach
 from colophon.sources import folders
-from colophon.sources.tables import read_parquet, write_parquet
+from colophon.sources.tables import write_parquet
+
+MAX_CHANGE_FOLDERS = 64
+_WHOLE, _CHANGES = "whole", "changes"
 
 
 class SnapshotTable:
-    """Readers see the highest version that was written to the end, so a stop does no harm."""
+    """A table of which each version holds all rows."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         self._spark, self._path, self._schema = spark, path, schema
         self._written: list[folders.FreshFolder] = []
 
-    def _current(self) -> tuple[int, str | None]:
-        for name in reversed(folders.children(self._spark, self._path)):
-            path = folders.join(self._path, name)
-            if name.startswith("version-") and folders.is_complete(self._spark, path):
-                return int(name.split("-")[1]), path
-        return -1, None
-
     @property
     def version(self) -> int:
         """The number of the current version; -1 before the first."""
-        return self._current()[0]
+        live = self._live_folders()
+        return int(live[-1].rsplit("-", 3)[1]) if live else -1
 
     def read(self) -> DataFrame:
         """The current rows; none before the first version."""
-        _, path = self._current()
-        if path is None:
-            return self._spark.createDataFrame([], self._schema).limit(0)
-        return read_parquet(self._spark, path, self._schema)
+        return self._scan(self._live_folders())
+
+    def advance(self, version: int, rows: DataFrame) -> None:
+        """Make ``rows``, which may derive from :meth:`read`, the table's content."""
+        if self.version < version:
+            self._write(version, _WHOLE, rows)
+
+    def _live_folders(self) -> list[str]:
+        """The last whole version and the changes since."""
+        live: list[str] = []
+        for name in reversed(folders.children(self._spark, self._path)):
+            path = folders.join(self._path, name)
+            if name.startswith("version-") and folders.is_complete(self._spark, path):
+                live.insert(0, path)
+                if _WHOLE in name:
+                    break
+        return live
 
-    def advance(self, version: int, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Store ``change(current rows)`` as ``version``, unless the table is that far already.
+    def _scan(self, paths: list[str]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*paths)
 
-        Of the versions that this object wrote, the last two are kept for readers still at work.
-        """
+    def _write(self, version: int, kind: str, rows: DataFrame) -> None:
+        """Add a version. Of those that this object wrote, keep what a reader may still be on."""
+        in_use = self._live_folders()
+        folder = folders.FreshFolder(self._spark, self._path, f"version-{version:012d}-{kind}")
+        write_parquet(rows, folder.path)
+        while self._written and self._written[0].path not in in_use:
+            self._written.pop(0).remove()
+        self._written.append(folder)
+
+
+class KeyedTable(SnapshotTable):
+    """A table that takes upserts at a cost in proportion to the batch, not to the table.
+
+    ``combine`` reduces rows to one per key, and must not care how they were grouped before. A batch
+    is stored as changes, which are combined on reading, until the changes outweigh the last whole
+    version; then a new one is written.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, combine: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        super().__init__(spark, path, schema)
+        self._combine = combine
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those that agree with a row of ``keys`` in its key columns."""
+        live = self._live_folders()
+        rows = self._scan(live)
+        if keys is not None:
+            rows = attach(rows, keys.distinct(), keys.columns, "semi")
+        return self._combine(rows) if len(live) > 1 else rows
+
+    def upsert(self, version: int, rows: DataFrame) -> None:
+        """Combine ``rows`` into the table."""
         if self.version >= version:
             return
-        folder = folders.FreshFolder(self._spark, self._path, f"version-{version:012d}")
-        write_parquet(change(self.read()), folder.path)
-        self._written.append(folder)
-        if len(self._written) > 2:
-            self._written.pop(0).remove()
+        live = self._live_folders()
+        whole, *changes = [folders.size_in_bytes(self._spark, path) for path in live] or [0]
+        if sum(changes) < whole and len(changes) < MAX_CHANGE_FOLDERS:
+            self._write(version, _CHANGES, self._combine(rows))
+        else:
+            self._write(version, _WHOLE, self._combine(self._scan(live).unionByName(rows)))

@@ -1,5 +1,8 @@
 """Ingest CSV files as they land."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,6 +15,7 @@ from colophon.sources.files import Listing
 from colophon.streaming.job import StreamJob
 
 _EMPTY_FILES_BATCH = -1
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class IngestFiles(StreamJob):
@@ -27,6 +31,17 @@ class IngestFiles(StreamJob):
         # Only the paths are streamed. Tasks open the files, so none has to fit into a row.
         return {"raw": stream.select("path").writeStream.foreachBatch(self._load)}
 
+    @contextmanager
+    def running(self) -> Iterator[Callable[[], None]]:
+        # Left alone, Spark looks up each file of a batch in a task of its own.
+        before = self.spark.conf.get(_LISTING_TASKS)
+        self.spark.conf.set(_LISTING_TASKS, self.spark.sparkContext.defaultParallelism)
+        try:
+            with super().running() as wait:
+                yield wait
+        finally:
+            self.spark.conf.set(_LISTING_TASKS, before)
+
     def result(self) -> DataFrame:
         return self.read_batches("raw", f"path string, record_no int, {schemas.RAW}")
 

@@ -1,6 +1,7 @@
 """Jobs on the stream of dump records."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from colophon.operators.cleaning import drop_missing_publishers, extract_entry_i
 from colophon.operators.merging import keep_latest
 from colophon.operators.resolution import UNRESOLVED, Directory
 from colophon.schemas import PUBLISHER_KEY
-from colophon.sources.snapshots import SnapshotTable
+from colophon.sources.snapshots import KeyedTable, SnapshotTable
 from colophon.sources.tables import Source, as_table
 from colophon.streaming.job import StreamJob
 
@@ -84,8 +85,7 @@ class DailyCoverage(StreamJob):
 
         def store(days: DataFrame, batch_id: int) -> None:
             # The state advances only if the batch is computed, even one that is stored already.
-            days = materialize(days.repartition(1))
-            self._coverage.advance(batch_id, lambda _: days)
+            self._coverage.advance(batch_id, materialize(days).coalesce(1))
 
         return {
             "coverage": counts.writeStream.outputMode("complete").foreachBatch(store),
@@ -103,16 +103,17 @@ class NameConflicts(StreamJob):
 
     def __init__(self, spark: SparkSession, inbox: str, output_dir: str) -> None:
         super().__init__(spark, inbox, output_dir)
-        self._sightings = SnapshotTable(
+        self._sightings = KeyedTable(
             spark,
             self.path("sightings"),
-            "literal string, pub_omid string, first_day date, num_records bigint, "
-            "last_batch bigint",
+            "literal string, pub_omid string, first_day date, num_records bigint",
+            _add_up_sightings,
         )
-        self._alerts = SnapshotTable(
+        self._alerts = KeyedTable(
             spark,
             self.path("alerts"),
             "literal string, distinct_omids bigint, num_records bigint, conflict_day date",
+            partial(keep_latest, key=["literal"], order=["num_records"]),
         )
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -124,42 +125,26 @@ class NameConflicts(StreamJob):
         return self._alerts.read()
 
     def _merge(self, batch: DataFrame, batch_id: int) -> None:
-        def add_sightings(known: DataFrame) -> DataFrame:
-            new = batch.withColumns({"num_records": F.lit(1), "last_batch": F.lit(batch_id)})
-            return (
-                known.unionByName(new)
-                .groupBy("literal", "pub_omid")
-                .agg(
-                    F.min("first_day").alias("first_day"),
-                    F.sum("num_records").alias("num_records"),
-                    F.max("last_batch").alias("last_batch"),
-                )
-            )
+        news = materialize(_add_up_sightings(batch.withColumn("num_records", F.lit(1))))
+        self._sightings.upsert(batch_id, news)
+        self._alerts.upsert(batch_id, _conflicts(self._sightings.read(news.select("literal"))))
 
-        def upsert_alerts(alerts: DataFrame) -> DataFrame:
-            raised = _conflicts(self._sightings.read(), batch_id)
-            return keep_latest(alerts.unionByName(raised), ["literal"], ["num_records"])
 
-        self._sightings.advance(batch_id, add_sightings)
-        self._alerts.advance(batch_id, upsert_alerts)
+def _add_up_sightings(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy("literal", "pub_omid").agg(
+        F.min("first_day").alias("first_day"), F.sum("num_records").alias("num_records")
+    )
 
 
-def _conflicts(sightings: DataFrame, batch_id: int) -> DataFrame:
-    """The alerts for the names that occurred in a batch."""
-    totals = (
-        sightings.groupBy("literal")
-        .agg(
-            F.count("*").alias("distinct_omids"),
-            F.sum("num_records").alias("num_records"),
-            F.max("last_batch").alias("last_batch"),
-        )
-        .where((F.col("distinct_omids") > 1) & (F.col("last_batch") == batch_id))
+def _conflicts(sightings: DataFrame) -> DataFrame:
+    totals = sightings.groupBy("literal").agg(
+        F.count("*").alias("distinct_omids"), F.sum("num_records").alias("num_records")
     )
     # Spark keeps only the top two rows per name and task before it shuffles for this window.
     place = F.row_number().over(Window.partitionBy("literal").orderBy("first_day"))
     second = sightings.withColumn("place", place).where(F.col("place") == 2)
     days = second.select("literal", F.col("first_day").alias("conflict_day"))
-    return totals.join(days, "literal").drop("last_batch")
+    return totals.join(days, "literal")
 
 
 class ResolvePublishers(StreamJob):
@@ -194,12 +179,14 @@ class LatestRecords(StreamJob):
     """
 
     input_schema = schemas.DUMP_RECORDS
-    _NEWEST = ("updated_at", "delivered_at", "publisher")
 
     def __init__(self, spark: SparkSession, inbox: str, output_dir: str) -> None:
         super().__init__(spark, inbox, output_dir)
         schema = f"updated_at timestamp_ntz, delivered_at timestamp_ntz, {schemas.RAW}"
-        self._latest = SnapshotTable(spark, self.path("latest"), schema)
+        newest = ["updated_at", "delivered_at", "publisher"]
+        self._latest = KeyedTable(
+            spark, self.path("latest"), schema, partial(keep_latest, key=["entry_id"], order=newest)
+        )
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {"latest": stream.writeStream.foreachBatch(self._merge)}
@@ -210,7 +197,4 @@ class LatestRecords(StreamJob):
     def _merge(self, batch: DataFrame, batch_id: int) -> None:
         self.append_batch(batch.where(F.isnull(entry_id("id"))), "quarantine", batch_id)
         versions = extract_entry_ids(batch, "updated_at", "delivered_at").dropna(subset="entry_id")
-        self._latest.advance(
-            batch_id,
-            lambda known: keep_latest(known.unionByName(versions), ["entry_id"], self._NEWEST),
-        )
+        self._latest.upsert(batch_id, versions)

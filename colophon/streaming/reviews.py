@@ -1,5 +1,7 @@
 """Jobs on the stream of hand verdicts."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -8,7 +10,7 @@ from colophon import schemas
 from colophon.functions.scores import BANDS, Band
 from colophon.operators import evaluation
 from colophon.operators.merging import keep_latest
-from colophon.sources.snapshots import SnapshotTable
+from colophon.sources.snapshots import KeyedTable, SnapshotTable
 from colophon.streaming.job import StreamJob
 
 _PAIR = ("name_a", "name_b")
@@ -22,11 +24,12 @@ class ReviewPrecision(StreamJob):
 
     def __init__(self, spark: SparkSession, inbox: str, output_dir: str) -> None:
         super().__init__(spark, inbox, output_dir)
-        self._standing = SnapshotTable(
+        self._standing = KeyedTable(
             spark,
             self.path("standing"),
             "name_a string, name_b string, judged_at timestamp_ntz, review_id bigint, "
             "similarity double, is_duplicated int",
+            partial(keep_latest, key=_PAIR, order=_NEWEST),
         )
         self._report = SnapshotTable(
             spark,
@@ -48,7 +51,5 @@ class ReviewPrecision(StreamJob):
         return report.select("similarity_range", report.num_samples.alias("num_pairs"), "precision")
 
     def _merge(self, batch: DataFrame, batch_id: int) -> None:
-        self._standing.advance(
-            batch_id, lambda standing: keep_latest(standing.unionByName(batch), _PAIR, _NEWEST)
-        )
-        self._report.advance(batch_id, lambda _: self._summarize())
+        self._standing.upsert(batch_id, batch)
+        self._report.advance(batch_id, self._summarize())

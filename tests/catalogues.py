@@ -38,6 +38,7 @@ NAMES = [
     "εκδοσεις ωμεγα",
     "架空出版社\U00020000",
     "架空 出版社\U00020000",
+    "\U000323af\U00031350\U000323af",
     "가상출판",
     "สำนักพิมพ์",
 ]
@@ -117,7 +118,7 @@ def odd_tables():
     stored = dict.fromkeys((dice.choice(literals[::2] + literals[19:]), *ids()) for _ in range(70))
     vectors = np.zeros((len(literals), 384))
     vectors[:, :2] = np.random.default_rng(7).integers(0, 4, (len(literals), 2)) / 8
-    labels = [-1, 0, 0, 0, 0, 0, 0, 0, 0, -1, -1, -1, -1, -1, 3, 3, 3, 4, 5] + [9] * 9
+    labels = [-1, 0, 0, 0, 0, 0, 0, 0, 0, -1, -1, -1, -1, -1, 3, 3, 3, 4, 5] + [9] * 10
     member = "id,publisher\n" + "".join(f"omid:br/{n},{NAMES[n]}\n" for n in (2, 3, 6, 8, 11, 12))
     archive = tar_bytes([("a.csv", member.encode()), ("b.csv", b"")])
     return {

@@ -1,5 +1,6 @@
 """Batch jobs from end to end, also when they are stopped and run again."""
 
+import json
 import logging
 from collections import Counter, defaultdict
 
@@ -121,15 +122,16 @@ def test_compaction_removes_its_own_files_only_after_success(
     assert set((tmp_path / "work").rglob("*.parquet")) == left_behind
 
 
-def test_prepare_reports_and_replaces_its_output(spark, sample_dir, odd_dir, tmp_path, caplog):
+def test_prepare_reports_and_replaces_its_output(spark, sample_dir, odd_dir, tmp_path):
     first, second = (table_path(folder, "dump_records") for folder in (sample_dir, odd_dir))
     publishers.prepare_publishers(spark, first, str(tmp_path))
-    with caplog.at_level(logging.INFO, "colophon"):
-        caplog.clear()
-        rows = publishers.prepare_publishers(spark, second, str(tmp_path))
+    rows = publishers.prepare_publishers(spark, second, str(tmp_path))
 
-    before = dump.parse_publisher_strings(spark, odd_dir).count()
-    assert caplog.messages[10:] == [f"{before} rows before deduplication, {rows.count()} after"]
+    report = json.loads((tmp_path / "publishers/_report.json").read_bytes())
+    parsed = bag(dump.parse_publisher_strings(spark, odd_dir))
+    assert report["rows_before_deduplication"] == parsed.total()
+    assert report["rows_after_deduplication"] == rows.count() == len({row[2:] for row in parsed})
+    assert sum(tuple(row.values()) in parsed for row in report["preview"]) == 10
     assert [path.name for path in tmp_path.iterdir()] == ["publishers"]
     assert all(".zstd." in path.name for path in tmp_path.glob("publishers/*.parquet"))
 

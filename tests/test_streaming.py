@@ -3,27 +3,28 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from colophon import schemas
-from colophon.sources.snapshots import SnapshotTable
+from colophon.sources.snapshots import KeyedTable, SnapshotTable
 from colophon.sources.tables import read_table
 from colophon.streaming import records
 from colophon.streaming.backfill import backfill_rows
 from colophon.streaming.files import IngestFiles
 from colophon.streaming.job import StreamJob
 from colophon.streaming.reviews import ReviewPrecision
-from tests.helpers import bag, fail_once, frame
+from tests.helpers import bag, fail_once
 
-APPEND, ADVANCE = (StreamJob, "append_batch"), (SnapshotTable, "advance")
+APPEND = StreamJob, "append_batch"
+ADVANCE = SnapshotTable, "advance"
+UPSERT = KeyedTable, "upsert"
 
 
 @pytest.mark.parametrize(
     ("kind", "write", "side_table", "side_rows"),
     [
         (records.DistinctPublishers, APPEND, None, None),
-        (records.NameConflicts, ADVANCE, None, None),
-        (ReviewPrecision, ADVANCE, None, None),
+        (records.NameConflicts, UPSERT, None, None),
+        (ReviewPrecision, UPSERT, None, None),
         (records.ResolvePublishers, APPEND, "to_review", "matched_by = 'none'"),
-        (records.LatestRecords, ADVANCE, "quarantine", "id IS NULL OR id NOT LIKE '%omid:b%'"),
+        (records.LatestRecords, UPSERT, "quarantine", "id IS NULL OR id NOT LIKE '%omid:b%'"),
         (
             records.DailyCoverage,
             ADVANCE,
@@ -71,13 +72,24 @@ def test_each_arriving_file_is_taken_once(spark, tmp_path):
 
 
 def test_a_snapshot_table_clears_away_only_versions_that_it_wrote(spark, tmp_path):
-    def add_row(rows):
-        return rows.union(frame(spark, [("br/1", "A")], schemas.RAW))
-
-    SnapshotTable(spark, str(tmp_path), schemas.RAW).advance(0, add_row)
-    table = SnapshotTable(spark, str(tmp_path), schemas.RAW)
+    SnapshotTable(spark, str(tmp_path), "id bigint").advance(0, spark.range(1))
+    table = SnapshotTable(spark, str(tmp_path), "id bigint")
     for version in (0, 1, 2, 2, 3, 4):
-        table.advance(version, add_row)
+        table.advance(version, table.read().union(spark.range(1)))
 
     assert table.read().count() == 5
     assert sorted(int(path.name.split("-")[1]) for path in tmp_path.iterdir()) == [0, 3, 4]
+
+
+def test_small_upserts_do_not_rewrite_a_large_table(spark, tmp_path):
+    def add_up(rows):
+        return rows.groupBy("id").sum("n").toDF("id", "n")
+
+    table = KeyedTable(spark, str(tmp_path), "id bigint, n bigint", add_up)
+    for version, size in enumerate([50_000, 2, 1, 90_000, 1]):
+        table.upsert(version, spark.range(size).selectExpr("id", "1 AS n"))
+        assert bag(table.read(spark.range(1))) == {(0, version + 1): 1}
+
+    kinds = [path.name.split("-")[2] for path in sorted(tmp_path.iterdir())]
+    assert kinds == ["whole", "changes", "changes", "changes", "whole"]
+    assert bag(table.read().select("n")) == {(5,): 1, (3,): 1, (2,): 49_998, (1,): 40_000}
