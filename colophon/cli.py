@@ -79,6 +79,9 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
     parser = argparse.ArgumentParser("colophon", description="Find duplicate publisher names.")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     parser.add_argument("--show", type=int, default=10, metavar="ROWS", help="result rows to print")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in COMMANDS.items():
@@ -96,7 +99,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("colophon").setLevel(logging.INFO)
-    spark, job = build_session(arguments.pop("master")), COMMANDS[arguments.pop("command")]
+    settings = dict(item.split("=", 1) for item in arguments.pop("conf"))
+    spark = build_session(arguments.pop("master"), settings)
+    job = COMMANDS[arguments.pop("command")]
     num_rows, once = arguments.pop("show"), arguments.pop("once", False)
 
     result = job(spark, **arguments)

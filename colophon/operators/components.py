@@ -87,10 +87,8 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
         contracted = _contract(edges, num_tasks, len(passes), task_edges)
         passes.append(contracted.select("node", "component"))
         ties = contracted.select("component", F.explode("roots").alias("root"))
-        edges = (
-            ties.where(F.col("component") != F.col("root"))
-            .select(F.least(*ties.columns).alias("src"), F.greatest(*ties.columns).alias("dst"))
-            .distinct()
-        )
-        num_tasks = math.ceil(2 * edges.count() / task_edges)
+        ties = ties.where(F.col("component") != F.col("root"))
+        num_tasks = math.ceil(2 * ties.count() / task_edges)
+        ends = F.least(*ties.columns).alias("src"), F.greatest(*ties.columns).alias("dst")
+        edges = ties.select(*ends).distinct()
     return reduce(_follow, reversed(passes))

@@ -35,6 +35,7 @@ class Sizing:
     small_block: int = 1024
     common_gram: int = 8192
     tile_rows: int = 4096
+    twin_slice: int = 256
 
     def prefixes(self) -> Column:
         """The lossless signatures."""
@@ -66,7 +67,8 @@ def _per_signature(vectors: DataFrame) -> DataFrame:
 
 def _spellings(enrolled: DataFrame, vectors: DataFrame) -> DataFrame:
     """The enrolled names that have grams, each with the ``name`` that stands for its vector."""
-    lookup = vectors.select("block", "wording", "name", F.col("is_member").alias("name_is_member"))
+    is_member = F.col("is_member").alias("name_is_member")
+    lookup = vectors.select("block", "wording", "name", "copies", is_member)
     return attach(enrolled, lookup, ["block", "wording"])
 
 
@@ -81,6 +83,7 @@ def _picks(enrolled: DataFrame, vectors: DataFrame, scored: DataFrame) -> DataFr
     """Each probe's best partner, among its twins and the partners found for its vector."""
     spellings = attach(_spellings(enrolled, vectors), _best(scored), ["block", "name"], "left")
     literal, name, perfect = F.col("literal"), F.col("name"), F.lit(PERFECT_SCORE).cast("bigint")
+    # A name is offered its vector's partner and its smallest twin, who is offered it in return.
     offers = [
         F.struct(seeker.alias("name"), partner.alias("partner"), score.alias("score"))
         for seeker, partner, score in (
@@ -108,15 +111,24 @@ def _all_pairs(enrolled: DataFrame, vectors: DataFrame, sizing: Sizing) -> DataF
     """Each pair of names whose vectors are the same or reach their floor, smaller name first."""
     links = (
         all_candidates(_per_signature(vectors), sizing.tile_rows)
-        .groupBy("block", "name", "partner")
+        .groupBy("block", "name", "partner", "partner_copies")
         .agg(F.max("score").alias("score"))
-        .union(vectors.select("block", "name", "name", F.lit(PERFECT_SCORE)))
+        .union(vectors.select("block", "name", "name", "copies", F.lit(PERFECT_SCORE)))
     )
-    spellings = _spellings(enrolled, vectors)
-    for end, spelling in (("name", "one"), ("partner", "other")):
-        names = spellings.select("block", "name", "literal").toDF("block", end, spelling)
-        links = attach(links, names, ["block", end])
-    return links.where((F.col("name") != F.col("partner")) | (links.one < links.other)).select(
+    # A link between two large sets of twins stands for very many pairs. They are made in many
+    # tasks: one side's names are dealt out, and meet the other side in salted slices.
+    salt = F.pmod(F.xxhash64("literal"), F.ceil(F.col("copies") / sizing.twin_slice))
+    salts = F.sequence(F.lit(0), F.ceil(F.col("partner_copies") / sizing.twin_slice) - 1)
+    names = _spellings(enrolled, vectors).select("block", "name", "literal", salt.alias("salt"))
+    names = materialize(names)
+    halves = (
+        attach(links, names.drop("salt").toDF("block", "name", "one"), ["block", "name"])
+        .repartition(enrolled.sparkSession.sparkContext.defaultParallelism, "one")
+        .withColumn("salt", F.explode(salts))
+    )
+    others = names.toDF("block", "partner", "other", "salt")
+    pairs = attach(halves, others, ["block", "partner", "salt"])
+    return pairs.where((F.col("name") != F.col("partner")) | (pairs.one < pairs.other)).select(
         "block",
         F.least("one", "other").alias("name_from"),
         F.greatest("one", "other").alias("name_to"),
@@ -151,6 +163,7 @@ def best_matches(names: DataFrame, block: str = "label", sizing: Sizing = Sizing
     vectors = vectors.withColumn("floor", F.lit(0.0))
     seen = materialize(_best(best_candidates(_per_signature(vectors), sizing.tile_rows)))
 
+    # With a floor of 0 a name can be found under all its grams. It searches under its new prefix.
     single_grams = signatures.by_prefix(small_block=0, common_gram=math.inf)
     again = materialize(
         vectors.where(F.col("block_names") > sizing.small_block)

@@ -105,7 +105,7 @@ def compare_in_tiles(
     key: str,
     compare: Callable[[Tile], Iterable[pa.RecordBatch]],
     schema: StructType | str,
-    tile_rows: int,
+    tile_rows: int | None,
     shared_rows: int = 128,
     num_tasks: int | None = None,
 ) -> DataFrame:
@@ -114,11 +114,14 @@ def compare_in_tiles(
     ``rows`` needs the flags ``is_probe`` and ``is_member``, non-null ``bucket`` columns and a
     ``key`` that is unique in a bucket. It is read twice, so it should be cheap to compute. A tile
     has up to about ``tile_rows`` rows a side; buckets that fit into ``shared_rows`` share one.
+    A caller who knows that no bucket is too large passes ``None`` and spares the first reading.
     """
 
     def run(batch: pa.RecordBatch, groups: np.ndarray) -> Iterator[pa.RecordBatch]:
         results = map(compare, _tiles(batch, groups, shared_rows))
         return rebatch(chain.from_iterable(results), _RESULT_ROWS)
 
+    if tile_rows is None:
+        return map_groups(rows, bucket, [key], run, schema, num_tasks)
     placed = _split_crowded(rows, bucket, key, tile_rows)
     return map_groups(placed, [*bucket, "_tile"], [key], run, schema, num_tasks)

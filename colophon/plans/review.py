@@ -10,9 +10,9 @@ from colophon.lineage import materialize
 from colophon.operators import evaluation, learning, sampling
 from colophon.operators.skew import stack
 from colophon.sources import csv_files, folders, sheets
-from colophon.sources.csv_tables import read_csv, read_pairs, write_csv, write_pairs
+from colophon.sources.csv_tables import read_by_header, read_csv, write_csv, write_pairs
 from colophon.sources.folders import join
-from colophon.sources.tables import Source, as_table, read_scored_pairs, write_parquet
+from colophon.sources.tables import Source, as_table, write_parquet
 
 
 def _as_one_file(sample: DataFrame) -> DataFrame:
@@ -20,8 +20,8 @@ def _as_one_file(sample: DataFrame) -> DataFrame:
 
 
 def _read_sample(spark: SparkSession, path: str) -> DataFrame:
-    draw_no = (F.monotonically_increasing_id() + 1).cast("int").alias("draw_no")
-    return read_pairs(spark, path).coalesce(1).select(draw_no, "*")
+    saved = read_by_header(spark, path, f"record_no int, {schemas.PAIRS}")
+    return saved.withColumnRenamed("record_no", "draw_no")
 
 
 def sample_name_groups(
@@ -32,7 +32,7 @@ def sample_name_groups(
     size: int = sampling.NAME_GROUP_SIZE,
 ) -> DataFrame:
     """Draw from the exported name groups and write the CSV file ``name_group_sample``."""
-    groups = read_csv(spark, groups_path, schemas.NAME_GROUPS).drop("size_rank")
+    groups = read_by_header(spark, groups_path, schemas.NAME_GROUPS).drop("size_rank")
     sample = sampling.draw_name_groups(groups, seed, size)
     path = join(output_dir, "name_group_sample")
     write_csv(_as_one_file(sample), path)
@@ -46,7 +46,7 @@ def draw_evaluation_splits(
 
     Saved validation samples are kept unless ``redraw`` is set, as they may be out for labelling.
     """
-    pairs = read_scored_pairs(spark, pairs_path)
+    pairs = as_table(spark, pairs_path, schemas.PAIRS)
     samples = {}
     for name, band in sampling.VALIDATION_BANDS.items():
         path = join(output_dir, name)
@@ -72,7 +72,8 @@ def draw_test_set(
     """Draw the CSV file ``test`` from the pairs that no validation review has used."""
     judged = as_table(spark, reviews, schemas.JUDGED_PAIRS)
     used = evaluation.in_split(judged, evaluation.VALIDATION)
-    sample = sampling.draw_test_sample(read_scored_pairs(spark, pairs_path), used, seed, threshold)
+    pairs = as_table(spark, pairs_path, schemas.PAIRS)
+    sample = sampling.draw_test_sample(pairs, used, seed, threshold)
     write_pairs(_as_one_file(sample), join(output_dir, "test"))
     return _read_sample(spark, join(output_dir, "test"))
 
@@ -83,9 +84,16 @@ def _scan_sheets(spark: SparkSession, sheets_path: str, output_dir: str) -> Data
     return scan
 
 
-def load_sheets(spark: SparkSession, sheets_path: str, output_dir: str) -> DataFrame:
-    """Load labelled sheets into ``reviews``; what cannot be used goes to ``quarantine``."""
+def load_sheets(
+    spark: SparkSession, sheets_path: str, output_dir: str, split: str | None = None
+) -> DataFrame:
+    """Load labelled sheets into ``reviews``; what cannot be used goes to ``quarantine``.
+
+    To tune or train on the reviews, name their ``split``: validation or test.
+    """
     reviews = sheets.valid_reviews(_scan_sheets(spark, sheets_path, output_dir))
+    if split:
+        reviews = reviews.withColumn("split", F.lit(split))
     return write_parquet(reviews, join(output_dir, "reviews"))
 
 

@@ -80,8 +80,9 @@ def _read_stepwise(lines: Iterable[bytes], layout: Layout) -> Iterator[pa.Record
     places = {name: header.index(name) for name in layout.headers if name in header}
 
     def bound(chunk: list[list]) -> pa.RecordBatch:
-        columns = {name: [fields[at] for fields in chunk] for name, at in places.items()}
-        return pa.record_batch(columns, pa.schema(dict.fromkeys(places, pa.string())))
+        columns = dict.fromkeys(layout.headers, [None] * len(chunk))
+        columns |= {name: [fields[at] for fields in chunk] for name, at in places.items()}
+        return pa.record_batch(columns, pa.schema(dict.fromkeys(columns, pa.string())))
 
     chunk = []
     for number, fields in enumerate(records, 1):
@@ -103,7 +104,8 @@ def _read_regular(content: bytes, layout: Layout) -> pa.Table | None:
     header = next(_split_fields(BytesIO(content)), [])
     content.decode("utf-8")
     has_lone_return = b"\r" in content and re.search(_LONE_RETURN.encode(), content)
-    if has_lone_return or b"\0" in content or not set(layout.required) <= set(header):
+    has_columns = len(header) > 1 and set(layout.required) <= set(header)
+    if has_lone_return or b"\0" in content or not has_columns:
         return None
 
     places = {name: str(header.index(name)) for name in layout.headers if name in header}
@@ -135,7 +137,7 @@ def _read_regular(content: bytes, layout: Layout) -> pa.Table | None:
 
 
 def read_records(stream: BinaryIO, layout: Layout) -> Iterator[pa.RecordBatch]:
-    """The records of a seekable file, with those of the layout's columns that it has.
+    """The records of a seekable file, with at least those of the layout's columns that it has.
 
     Raises :class:`Rejected`, possibly after some records have come.
     """

@@ -6,9 +6,13 @@ Quotes are doubled, white space is kept, null is an empty field and empty text i
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from colophon import schemas
 from colophon.sources import folders
+from colophon.sources.csv_files import scan_folder
+from colophon.sources.csv_parsing import Layout
 
 # Headers of a pair file, in the order of schemas.PAIR_COLUMNS.
 PAIR_HEADERS = ("From", "Similarity", "To", "entry_id_from", "entry_id_to")
@@ -44,7 +48,22 @@ def write_pairs(pairs: DataFrame, path: str) -> None:
 
 def read_pairs(spark: SparkSession, path: str) -> DataFrame:
     """Scan the pairs that :func:`write_pairs` wrote."""
-    schema = ", ".join(
-        f"`{header}` {'double' if header == 'Similarity' else 'string'}" for header in PAIR_HEADERS
-    )
+    fields = zip(PAIR_HEADERS, StructType.fromDDL(schemas.PAIRS))
+    schema = ", ".join(f"`{header}` {field.dataType.simpleString()}" for header, field in fields)
     return read_csv(spark, path, schema).toDF(*schemas.PAIR_COLUMNS)
+
+
+def read_by_header(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Scan CSV files that other tools may have written or edited; a malformed one is an error.
+
+    Columns are found by their header, so their order and an index column do not matter. Absent
+    ones are null. A declared ``record_no`` is each record's place in its file.
+    """
+    fields = StructType.fromDDL(schema)
+    renamed = dict(zip(schemas.PAIR_COLUMNS, PAIR_HEADERS))
+    headers = [renamed.get(name, name) for name in fields.names]
+    layout = Layout(tuple(header for header in headers if header != "record_no"), required=())
+    fault = F.raise_error(F.concat_ws(": ", "path", "reason"))
+    is_record = F.when(F.col("status") == "malformed", fault).otherwise(F.isnull("status"))
+    columns = [F.col(header).cast(field.dataType) for header, field in zip(headers, fields)]
+    return scan_folder(spark, path, layout).where(is_record).select(columns).toDF(*fields.names)

@@ -10,7 +10,7 @@ from colophon import schemas
 from colophon.functions.identifiers import entry_id
 from colophon.lineage import shared_folder
 from colophon.sources import folders
-from colophon.sources.csv_tables import read_csv, read_pairs
+from colophon.sources.csv_tables import read_by_header
 
 Source = DataFrame | str
 """A table, or the path of one."""
@@ -62,12 +62,5 @@ def as_table(spark: SparkSession, source: Source, schema: str) -> DataFrame:
     """The table itself, or a scan of the Parquet or CSV table at that path."""
     if isinstance(source, DataFrame):
         return source
-    reader = read_csv if folders.holds_csv(spark, source) else read_parquet
+    reader = read_by_header if folders.holds_csv(spark, source) else read_parquet
     return reader(spark, source, schema)
-
-
-def read_scored_pairs(spark: SparkSession, path: str) -> DataFrame:
-    """Scan scored pairs from Parquet, or from the CSV files that the matching jobs write."""
-    if folders.holds_csv(spark, path):
-        return read_pairs(spark, path)
-    return read_parquet(spark, path, schemas.PAIRS)

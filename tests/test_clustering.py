@@ -2,10 +2,12 @@
 
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
 
+from colophon.lineage import materialize
 from colophon.operators import clustering, spanning
 from colophon.operators.clustering import Clustering, NameSpace
 from colophon.operators.hierarchy import SELECTIONS, Hierarchy
@@ -34,10 +36,10 @@ def test_hierarchy_of_a_random_tree(spark, many_tasks, seed, num_weights, min_si
     weights = [dice.random() ** 0.3 for _ in range(num_weights)]
     tree = [(dice.randrange(max(n - 6, 0), n), n, dice.choice(weights)) for n in range(1, 700)]
 
-    lineages = spanning.merge_lineages(frame(spark, tree, GRAPH))
-    hierarchy = Hierarchy.condense(lineages, min_size, band_segments=2)
+    lineages = materialize(spanning.merge_lineages(frame(spark, tree, GRAPH)))
+    hierarchies = [Hierarchy.condense(lineages, min_size, limit) for limit in (2, 40, 10_000)]
 
-    for selection in SELECTIONS:
+    for hierarchy, selection in product(hierarchies, SELECTIONS):
         found = dict(hierarchy.labels(selection).collect())
         labels = np.array([found.get(node, -1) for node in range(700)])
         expected = brute_force.hdbscan(tree, min_size, selection)

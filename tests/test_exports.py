@@ -4,10 +4,13 @@ import csv
 from collections import Counter
 from itertools import product
 
+import pytest
+from pyspark.errors import PySparkException
+
 from colophon import schemas
 from colophon.plans import clusters, publishers
 from colophon.sources.csv_tables import PAIR_HEADERS, read_pairs, write_pairs
-from colophon.sources.tables import table_path
+from colophon.sources.tables import as_table, table_path
 from tests.helpers import bag, frame
 
 SYMBOLS = ["", "a", " ", "\t", ",", '"', "\\", "\n", "\r", "#", "\0", chr(0xFEFF), chr(0xFFFD)]
@@ -37,6 +40,16 @@ def test_pairs_survive_a_round_trip(spark, tmp_path):
     assert Counter(written) == Counter(row[0] for row in rows)
 
 
+def test_pairs_from_another_tool_are_bound_by_header(spark, tmp_path):
+    path = tmp_path / "pairs.csv"
+    path.write_bytes(b',Similarity,From,To,entry_id_to\r\n7,0.9,"a, b",c,br/1\r\n')
+
+    assert bag(as_table(spark, str(path), schemas.PAIRS)) == {("a, b", 0.9, "c", None, "br/1"): 1}
+    path.write_bytes(b'From,To\na,"cut off')
+    with pytest.raises(PySparkException, match="never closed"):
+        as_table(spark, str(path), schemas.PAIRS).where("similarity > 0.5").collect()
+
+
 def test_clusters_get_one_sorted_file_each_and_stale_ones_go(spark, tmp_path):
     def export(labels):
         rows = [(None, text, "", text, labels[n % len(labels)]) for n, text in enumerate(TEXTS)]

@@ -21,7 +21,7 @@ SIZINGS = pytest.mark.parametrize(
     [
         Sizing(),
         Sizing(small_block=0),
-        Sizing(chunk_names=40, small_block=5, common_gram=6, tile_rows=7),
+        Sizing(chunk_names=40, small_block=5, common_gram=6, tile_rows=7, twin_slice=4),
     ],
     ids=["whole blocks", "prefixes", "everything split"],
 )
