@@ -103,8 +103,9 @@ def resource_identifier_conflicts(records: DataFrame) -> DataFrame:
         .agg(F.count_distinct("entry_id").alias("num_resources"))
         .where(F.col("num_resources") > 1)
     )
+    strings = attach(sightings, conflicts, ["resource_identifier"]).drop("entry_id").distinct()
     return (
-        cleaning.parse_publishers(attach(sightings, conflicts, ["resource_identifier"]))
+        cleaning.parse_publishers(strings)
         .groupBy("resource_identifier", "num_resources")
         .agg(F.count_distinct("literal").alias("num_names"))
     )
