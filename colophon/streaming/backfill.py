@@ -27,7 +27,7 @@ def _feed(job: StreamJob, lay_out: Callable[[str], object]) -> DataFrame:
     """Move the batches that ``lay_out`` writes into the inbox one by one. Can be resumed."""
     spark, waiting = job.spark, job.path("backfill")
     if not folders.is_complete(spark, waiting):
-        lay_out(waiting)
+        lay_out(folders.require_replaceable(spark, waiting))
         folders.write_marker(spark, folders.join(waiting, "_SUCCESS"), "")
     with job.running() as wait:
         wait()

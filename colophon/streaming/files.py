@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from colophon import schemas
 from colophon.lineage import materialize
 from colophon.operators.cleaning import extract_entry_ids
+from colophon.session import overridden
 from colophon.sources import csv_files
 from colophon.sources.files import Listing
 from colophon.streaming.job import StreamJob
@@ -34,13 +35,9 @@ class IngestFiles(StreamJob):
     @contextmanager
     def running(self) -> Iterator[Callable[[], None]]:
         # Left alone, Spark looks up each file of a batch in a task of its own.
-        before = self.spark.conf.get(_LISTING_TASKS)
-        self.spark.conf.set(_LISTING_TASKS, self.spark.sparkContext.defaultParallelism)
-        try:
-            with super().running() as wait:
-                yield wait
-        finally:
-            self.spark.conf.set(_LISTING_TASKS, before)
+        cores = self.spark.sparkContext.defaultParallelism
+        with overridden(self.spark, _LISTING_TASKS, cores), super().running() as wait:
+            yield wait
 
     def result(self) -> DataFrame:
         return self.read_batches("raw", f"path string, record_no int, {schemas.RAW}")

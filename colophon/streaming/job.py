@@ -7,9 +7,12 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from colophon.session import overridden
 from colophon.sources import folders
 from colophon.sources.tables import read_parquet, write_parquet
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class StreamJob(ABC):
     """Watches the folder ``inbox`` and keeps tables in ``output_dir`` up to date.
@@ -36,15 +39,23 @@ class StreamJob(ABC):
         reader = self.spark.readStream.schema(self.input_schema)
         return reader.parquet(self.inbox, recursiveFileLookup=True)
 
+    def num_partitions(self) -> int:
+        """How many partitions shuffles and state have. Each of state costs a file per batch."""
+        context, configured = self.spark.sparkContext, int(self.spark.conf.get(_PARTITIONS))
+        is_local = context.master.startswith("local")
+        return min(configured, context.defaultParallelism) if is_local else configured
+
     def start(self, **trigger) -> list[StreamingQuery]:
         """Start the job, with the arguments of ``DataStreamWriter.trigger`` if there are any."""
         folders.make(self.spark, self.inbox)
-        return [
-            (writer.trigger(**trigger) if trigger else writer).start(
-                checkpointLocation=self.path("_progress", name)
-            )
-            for name, writer in self.writers(self.read_stream()).items()
-        ]
+        writers = self.writers(self.read_stream())
+        with overridden(self.spark, _PARTITIONS, self.num_partitions()):
+            return [
+                (writer.trigger(**trigger) if trigger else writer).start(
+                    checkpointLocation=self.path("_progress", name)
+                )
+                for name, writer in writers.items()
+            ]
 
     @contextmanager
     def running(self) -> Iterator[Callable[[], None]]:

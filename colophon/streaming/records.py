@@ -18,6 +18,8 @@ from colophon.sources.snapshots import KeyedTable, SnapshotTable
 from colophon.sources.tables import Source, as_table
 from colophon.streaming.job import StreamJob
 
+_DAY_PARTITIONS = 4
+
 
 class DistinctPublishers(StreamJob):
     """Append each publisher to ``publishers`` once, in the batch in which it first appears."""
@@ -70,6 +72,9 @@ class DailyCoverage(StreamJob):
             "with_crossref bigint",
         )
 
+    def num_partitions(self) -> int:
+        return min(super().num_partitions(), _DAY_PARTITIONS)
+
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         on_time = F.col("delivered_at") <= F.col("updated_at") + self._max_delay
         counts = (
@@ -127,7 +132,7 @@ class NameConflicts(StreamJob):
     def _merge(self, batch: DataFrame, batch_id: int) -> None:
         news = materialize(_add_up_sightings(batch.withColumn("num_records", F.lit(1))))
         self._sightings.upsert(batch_id, news)
-        self._alerts.upsert(batch_id, _conflicts(self._sightings.read(news.select("literal"))))
+        self._alerts.upsert(batch_id, name_conflicts(self._sightings.read(news.select("literal"))))
 
 
 def _add_up_sightings(sightings: DataFrame) -> DataFrame:
@@ -136,7 +141,8 @@ def _add_up_sightings(sightings: DataFrame) -> DataFrame:
     )
 
 
-def _conflicts(sightings: DataFrame) -> DataFrame:
+def name_conflicts(sightings: DataFrame) -> DataFrame:
+    """The alerts that follow from one row per name and OMID."""
     totals = sightings.groupBy("literal").agg(
         F.count("*").alias("distinct_omids"), F.sum("num_records").alias("num_records")
     )

@@ -99,6 +99,16 @@ def test_too_few_names_for_two_clusters_are_noise(spark, count):
     assert bag(labels.select("label")) == {(-1,): count}
 
 
+def test_a_cluster_is_summarized_across_chunks(spark, many_tasks):
+    points = vector_frame(spark, blobs())
+    distances = np.linalg.norm(blobs() - blobs().mean(axis=0), axis=1)
+
+    summary = clustering.summarize_clusters(points.selectExpr("literal", "7 AS label"), points, 20)
+
+    spread = pytest.approx(distances.mean()), pytest.approx(distances.max())
+    assert summary.collect() == [(7, 353, 353, *spread, f"{distances.argmin():05d}")]
+
+
 def test_unknown_settings_are_refused():
     with pytest.raises(ValueError, match="metric"):
         Clustering(metric="taxicab")

@@ -12,6 +12,7 @@ from colophon.lineage import shared_folder
 from colophon.operators.skew import attach, number_rows, running_sums
 from colophon.operators.tiles import compare_in_tiles
 from colophon.queries import dump, pairs
+from colophon.streaming.records import name_conflicts
 from tests.helpers import bag
 
 
@@ -88,6 +89,12 @@ def test_scans_are_pruned_and_filtered(spark, sample_dir, capsys):
     assert "Python" not in faults + kinds
 
 
+def test_a_busy_name_is_trimmed_before_its_window(spark, capsys):
+    sightings = spark.range(9).selectExpr("id % 2 literal", "id first_day", "1 num_records")
+
+    assert "row_number(), 2, Partial" in plan_of(name_conflicts(sightings), capsys)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
 
