@@ -54,10 +54,14 @@ def _merge_locally(
 
 
 def _contract(edges: DataFrame, num_tasks: int | None, seed: int, task_edges: int) -> DataFrame:
-    """Per ``node``: the ``component`` that it joins, and the ``roots`` that any task gave it."""
+    """Per ``node``: the ``component`` that it joins, and the ``roots`` that any task gave it.
+
+    Even a hub has only one root per share of the edges.
+    """
     kind = edges.schema["src"].dataType.simpleString()
     both_ways = edges.select(F.stack(F.lit(2), "src", "dst", "dst", "src").alias("src", "dst"))
-    shares = both_ways.repartitionByRange(*filter(None, [num_tasks, "src", "dst"]))
+    sizing = [num_tasks] if num_tasks else []
+    shares = both_ways.repartitionByRange(*sizing, "src", "dst")
     merge = partial(_merge_locally, seed=seed, task_edges=task_edges)
     return materialize(
         shares.sortWithinPartitions("src", "dst")  # A retried task must cut the same shares.

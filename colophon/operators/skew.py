@@ -53,6 +53,7 @@ def number_rows(rows: DataFrame, order: str, name: str = "id") -> DataFrame:
         .sortWithinPartitions(order)
         .withColumns({"_piece": F.spark_partition_id(), name: F.monotonically_increasing_id()})
     )
+    # One row per partition is collected, to close the gaps between the partitions' numbers.
     pieces = sorted(ordered.groupBy("_piece").agg(F.min(name), F.count("*")).collect())
     shifts = [0] * (pieces[-1][0] + 1 if pieces else 1)
     for (piece, first, size), end in zip(pieces, accumulate(size for _, _, size in pieces)):

@@ -1,5 +1,7 @@
 """Every ready-made query against its SQL statement, on sample, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import duckdb
 import pytest
 
@@ -17,27 +19,36 @@ def in_order(rows):
     return sorted(map(tuple, rows), key=key)
 
 
-@pytest.mark.parametrize("catalogue", ["sample_dir", "odd_dir", "empty_dir"])
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_query_agrees_with_its_sql(spark, request, name, catalogue):
-    data_dir = request.getfixturevalue(catalogue)
-    database = duckdb.connect()
-    for table in CATALOGUE:
-        database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
-    answer = database.execute(sql_of(name))
+def run_on_each(spark, name, catalogues):
+    """A query's column types and rows per catalogue. Runs mostly wait, so they go side by side."""
+
+    def run(data_dir):
+        result = QUERIES[name](spark, data_dir)
+        return dict(result.dtypes), in_order(result.collect())
 
-    result = QUERIES[name](spark, data_dir)
+    with ThreadPoolExecutor() as pool:
+        return list(pool.map(run, catalogues))
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_query_agrees_with_its_sql(spark, sample_dir, odd_dir, empty_dir, name):
+    catalogues = [sample_dir, odd_dir, empty_dir]
+    for data_dir, (types, rows) in zip(catalogues, run_on_each(spark, name, catalogues)):
+        database = duckdb.connect()
+        for table in CATALOGUE:
+            database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        answer = database.execute(sql_of(name))
 
-    assert result.columns == [column[0] for column in answer.description]
-    rows, expected = in_order(result.collect()), in_order(answer.fetchall())
-    assert len(rows) == len(expected)
-    for row, wanted in zip(rows, expected):
-        assert row == tuple(pytest.approx(v, 1e-9) if isinstance(v, float) else v for v in wanted)
+        assert list(types) == [column[0] for column in answer.description]
+        assert rows == [
+            tuple(pytest.approx(each, 1e-9) if isinstance(each, float) else each for each in row)
+            for row in in_order(answer.fetchall())
+        ], data_dir
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_schema_is_the_same_for_awkward_and_empty_tables(spark, odd_dir, empty_dir, name):
-    odd, empty = QUERIES[name](spark, odd_dir), QUERIES[name](spark, empty_dir)
+    (odd_types, odd_rows), (types, rows) = run_on_each(spark, name, [odd_dir, empty_dir])
 
-    assert odd.dtypes == empty.dtypes
-    assert len(empty.collect()) <= len(odd.collect())
+    assert list(odd_types.items()) == list(types.items())
+    assert len(rows) <= len(odd_rows)
