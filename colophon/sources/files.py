@@ -7,6 +7,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import BinaryIO
 from urllib.parse import quote
@@ -31,6 +32,18 @@ def open_file(uri: str) -> BinaryIO:
     return io.BufferedReader(system.open_input_file(path), 2**18)
 
 
+@contextmanager
+def create_file(uri: str) -> Iterator[BinaryIO]:
+    """Write a file from within a task. It appears whole when the block ends, or not at all."""
+    system, path = _locate(uri)
+    parent = posixpath.dirname(path)
+    draft = posixpath.join(parent, f".{uuid.uuid4().hex}")
+    system.create_dir(parent)
+    with system.open_output_stream(draft, compression=None, buffer_size=2**18) as stream:
+        yield stream
+    system.move(draft, path)
+
+
 @dataclass(frozen=True)
 class Listing:
     """The visible files at or below a path, as a table of ``path``, ``length`` and ``modified``.
@@ -85,14 +98,9 @@ def land_files(
     target = folders.qualified(spark, folders.make(spark, folder))
 
     def store(rows: Iterator[Row]) -> None:
-        system, root = _locate(target)
         for name, payload, below in rows:
-            parent = posixpath.join(root, below)
-            draft = posixpath.join(parent, f".{uuid.uuid4().hex}")
-            system.create_dir(parent)
-            with system.open_output_stream(draft, compression=None) as stream:
+            with create_file(posixpath.join(target, below, f"{name}.{kind}")) as stream:
                 stream.write(payload)
-            system.move(draft, posixpath.join(parent, f"{name}.{kind}"))
 
     name, content = deliveries.columns
     below = F.lit("") if subfolder is None else subfolder

@@ -42,14 +42,25 @@ def many_tasks(configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+def _sample(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", 4)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
+@pytest.fixture(scope="session")
+def small_sample_dir():
+    return _sample("sf0.001")
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _sample("sf0.1")
 
 
 @pytest.fixture(scope="session")
