@@ -18,7 +18,8 @@ from colophon.llm.documents import KEY, keyed_texts, rewritten, with_findings
 from colophon.llm.staging import staging
 from colophon.operators.skew import attach, stack
 
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Listed one by one, these are a table lookup for Java's patterns; ranges are several times slower.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 TOKEN = f"[^{_SEPARATORS}]+"
 
 
