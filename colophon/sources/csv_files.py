@@ -8,13 +8,17 @@ from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from colophon.batches import rebatch
 from colophon.sources.csv_parsing import Layout, Rejected, read_records
-from colophon.sources.files import Listing, open_file
+from colophon.sources.files import Listing, create_file, open_file
+from colophon.sources.folders import join
 
 OK = "ok"
 BUFFER_BYTES = 256 * 2**20
@@ -24,19 +28,19 @@ RECORD_LAYOUT = Layout(
 )
 
 _BATCH_ROWS = 2048
-_SCAN_FIELDS = {
+_VERDICT_FIELDS = {
     "path": pa.string(),
     "member_no": pa.int32(),
     "member_name": pa.string(),
     "status": pa.string(),
     "reason": pa.string(),
     "num_records": pa.int64(),
-    "record_no": pa.int32(),
 }
+VERDICT = from_arrow_schema(pa.schema(_VERDICT_FIELDS))
 
 
 def _fields(layout: Layout) -> dict[str, pa.DataType]:
-    return _SCAN_FIELDS | dict.fromkeys(layout.headers, pa.string())
+    return _VERDICT_FIELDS | {"record_no": pa.int32()} | dict.fromkeys(layout.headers, pa.string())
 
 
 def _scan_rows(layout: Layout, count: int, values: Mapping) -> pa.RecordBatch:
@@ -89,14 +93,34 @@ def scan_stream(
     yield verdict(layout, origin, OK, num_records=num_records)
 
 
+def _set_rejections_aside(scan: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    """Pass a task's scan on, and store its rejections in a file that a retry would replace."""
+    rejections = []
+    for batch in scan:
+        rejections.append(batch.select(VERDICT.names).filter(pc.not_equal(batch["status"], OK)))
+        yield batch
+    if any(map(len, rejections)):
+        name = f"part-{TaskContext.get().partitionId():05d}-rejected.parquet"
+        with create_file(join(folder, name)) as stream:
+            pq.write_table(pa.Table.from_batches(rejections), stream)
+
+
 def scan_each(
-    work: DataFrame, layout: Layout, scan: Callable[[dict], Iterable[pa.RecordBatch]]
+    work: DataFrame,
+    layout: Layout,
+    scan: Callable[[dict], Iterable[pa.RecordBatch]],
+    rejections_uri: str | None = None,
 ) -> DataFrame:
-    """The scan that comes of calling ``scan`` on each row of ``work``."""
+    """The scan that comes of calling ``scan`` on each row of ``work``.
+
+    Rejections are also stored in the folder ``rejections_uri``, if it is given, as the scan runs.
+    That spares holding the whole scan just to write two tables from it.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
-        return rebatch((part for row in rows for part in scan(row)), _BATCH_ROWS)
+        scanned = rebatch((part for row in rows for part in scan(row)), _BATCH_ROWS)
+        return _set_rejections_aside(scanned, rejections_uri) if rejections_uri else scanned
 
     return work.mapInArrow(run, from_arrow_schema(pa.schema(_fields(layout))))
 
@@ -123,9 +147,7 @@ def records_of(scan: DataFrame) -> DataFrame:
 
 def verdicts_of(scan: DataFrame) -> DataFrame:
     """One row per file of a scan, saying whether it was loaded and if not, why."""
-    return scan.where(F.isnotnull("status")).select(
-        "path", "member_no", "member_name", "status", "reason", "num_records"
-    )
+    return scan.where(F.isnotnull("status")).select(VERDICT.names)
 
 
 def rejections_of(scan: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Read one CSV file from an outside sender by its own header, or say why it cannot be read.
 
 Spark's CSV source binds the files of a folder by position and repairs bad bytes and open quotes
-silently, so tasks read these files themselves: with Arrow if a file is regular, which is several
-times faster, and otherwise record by record with the standard library.
+silently, so tasks read these files themselves: block by block with Arrow, whatever their size. From
+the first irregular block on, the standard library reads on record by record, several times slower.
 """
 
 import csv
@@ -11,16 +11,15 @@ import re
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 from io import BytesIO
-from itertools import chain, islice
+from itertools import batched, chain
 from typing import BinaryIO
 
 import pyarrow as pa
 import pyarrow.csv as arrow_csv
 
 BROKEN_GZIP = (gzip.BadGzipFile, zlib.error, EOFError)
-ARROW_BYTES = 32 * 2**20
+BLOCK_BYTES = 2**20
 CHUNK_RECORDS = 10_000
 
 _LONE_RETURN = "\r(?!\n)"
@@ -49,14 +48,14 @@ def unpacked(stream: BinaryIO) -> BinaryIO:
     return gzip.GzipFile(fileobj=stream, mode="rb") if magic == b"\x1f\x8b" else stream
 
 
-def _split_fields(raw_lines: Iterable[bytes]) -> Iterator[list[str | None]]:
+def _split_fields(raw_lines: Iterable[bytes], at_start: bool) -> Iterator[list[str | None]]:
     """The fields of each non-blank record; an unquoted empty field is None."""
     at_end = masked = False
     lone_return = re.compile(_LONE_RETURN)
 
     def lines() -> Iterator[str]:
         nonlocal at_end, masked
-        encoding = "utf-8-sig"
+        encoding = "utf-8-sig" if at_start else "utf-8"
         for raw in raw_lines:
             line, encoding = raw.decode(encoding), "utf-8"
             if "\r" in line and lone_return.search(line):
@@ -74,56 +73,51 @@ def _split_fields(raw_lines: Iterable[bytes]) -> Iterator[list[str | None]]:
             yield fields
 
 
-def _read_stepwise(lines: Iterable[bytes], layout: Layout) -> Iterator[pa.RecordBatch]:
-    records = _split_fields(lines)
-    header = next(records, [])
-    places = {name: header.index(name) for name in layout.headers if name in header}
-
-    def bound(chunk: list[list]) -> pa.RecordBatch:
+def _read_stepwise(
+    lines: Iterable[bytes], width: int, places: dict[str, int], layout: Layout
+) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema(dict.fromkeys(layout.headers, pa.string()))
+    for chunk in batched(_split_fields(lines, at_start=False), CHUNK_RECORDS):
+        if max(map(len, chunk)) > width and not layout.allow_surplus_fields:
+            raise Rejected("malformed", "a record has more fields than the header")
+        chunk = [fields + [None] * (width - len(fields)) for fields in chunk]
         columns = dict.fromkeys(layout.headers, [None] * len(chunk))
         columns |= {name: [fields[at] for fields in chunk] for name, at in places.items()}
-        return pa.record_batch(columns, pa.schema(dict.fromkeys(columns, pa.string())))
-
-    chunk = []
-    for number, fields in enumerate(records, 1):
-        if len(fields) > len(header) and not layout.allow_surplus_fields:
-            raise Rejected("malformed", f"record {number} has more fields than the header")
-        if len(chunk) == CHUNK_RECORDS:
-            yield bound(chunk)
-            chunk = []
-        chunk.append(fields + [None] * (len(header) - len(fields)))
-    if not chunk:
-        raise Rejected("empty", "the file holds no record")
-    if missing := [name for name in layout.required if name not in header]:
-        raise Rejected("missing_column", f"the header lacks {', '.join(missing)}")
-    yield bound(chunk)
-
-
-def _read_regular(content: bytes, layout: Layout) -> pa.Table | None:
-    """The records of a sound file in which each is as long as the header; else None."""
-    header = next(_split_fields(BytesIO(content)), [])
-    content.decode("utf-8")
-    has_lone_return = b"\r" in content and re.search(_LONE_RETURN.encode(), content)
-    has_columns = len(header) > 1 and set(layout.required) <= set(header)
-    if has_lone_return or b"\0" in content or not has_columns:
+        yield pa.record_batch(columns, schema)
+
+
+def _next_block(plain: BinaryIO) -> bytes:
+    """Whole lines, and a few more while an odd number of quotes suggests that a field is open."""
+    lines = [plain.read(BLOCK_BYTES) + plain.readline()]
+    quotes, room = lines[0].count(b'"'), 16 * BLOCK_BYTES
+    while quotes % 2 and room > 0 and (line := plain.readline()):
+        lines.append(line)
+        quotes, room = quotes + line.count(b'"'), room - len(line)
+    return b"".join(lines)
+
+
+def _read_regular(block: bytes, width: int, places: dict[str, int]) -> pa.Table | None:
+    """The records of a sound block in which each is as long as the header; else None."""
+    block.decode("utf-8")
+    has_lone_return = b"\r" in block and re.search(_LONE_RETURN.encode(), block)
+    if has_lone_return or b"\0" in block or width < 2 or not places:
         return None
 
-    places = {name: str(header.index(name)) for name in layout.headers if name in header}
-    last = str(len(header) - 1)
+    wanted, last = [str(at) for at in places.values()], str(width - 1)
     # Arrow closes an open quote at the end. Such a quote would swallow this record of nulls.
-    sealed = content + b"\n" + b"," * (len(header) - 1) + b"\n"
+    sealed = b"\n" + block + b"\n" + b"," * (width - 1) + b"\n"
     try:
         table = arrow_csv.read_csv(
             pa.BufferReader(sealed),
             arrow_csv.ReadOptions(
                 use_threads=False,
                 block_size=len(sealed),
-                column_names=[str(at) for at in range(len(header))],
+                column_names=[str(at) for at in range(width)],
             ),
             arrow_csv.ParseOptions(newlines_in_values=True),
             arrow_csv.ConvertOptions(
-                include_columns=list({*places.values(), last}),
-                column_types=dict.fromkeys([*places.values(), last], pa.string()),
+                include_columns=list({*wanted, last}),
+                column_types=dict.fromkeys([*wanted, last], pa.string()),
                 null_values=[""],
                 strings_can_be_null=True,
                 quoted_strings_can_be_null=False,
@@ -131,9 +125,9 @@ def _read_regular(content: bytes, layout: Layout) -> pa.Table | None:
         )
     except pa.ArrowInvalid:
         return None
-    if len(table) < 3 or table[last][-1].is_valid:
+    if table[last][-1].is_valid:
         return None
-    return table[1:-1].select(list(places.values())).rename_columns(list(places))
+    return table[:-1].select(wanted).rename_columns(list(places))
 
 
 def read_records(stream: BinaryIO, layout: Layout) -> Iterator[pa.RecordBatch]:
@@ -142,13 +136,21 @@ def read_records(stream: BinaryIO, layout: Layout) -> Iterator[pa.RecordBatch]:
     Raises :class:`Rejected`, possibly after some records have come.
     """
     try:
-        plain = unpacked(stream)
-        start = b"".join(islice(iter(partial(plain.read, 2**16), b""), ARROW_BYTES // 2**16))
-        rest_of_line = plain.readline()
-        if not rest_of_line and (table := _read_regular(start, layout)):
-            yield from table.to_batches(CHUNK_RECORDS)
-        else:
-            yield from _read_stepwise(chain(BytesIO(start + rest_of_line), plain), layout)
+        plain, is_empty = unpacked(stream), True
+        header = next(_split_fields(plain, at_start=True), [])
+        places = {name: header.index(name) for name in layout.headers if name in header}
+        while block := _next_block(plain):
+            if (table := _read_regular(block, len(header), places)) is not None:
+                batches = table.to_batches(CHUNK_RECORDS)
+            else:
+                batches = _read_stepwise(chain(BytesIO(block), plain), len(header), places, layout)
+            for batch in filter(len, batches):
+                is_empty = False
+                yield batch
+        if is_empty:
+            raise Rejected("empty", "the file holds no record")
+        if missing := [name for name in layout.required if name not in header]:
+            raise Rejected("missing_column", f"the header lacks {', '.join(missing)}")
     except UnicodeDecodeError as error:
         raise Rejected("malformed", "the text is not UTF-8") from error
     except BROKEN_GZIP as error:

@@ -3,20 +3,27 @@
 Quotes are doubled, white space is kept, null is an empty field and empty text is ``""``.
 """
 
+import shutil
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from colophon import schemas
-from colophon.sources import folders
+from colophon.sources import files, folders
 from colophon.sources.csv_files import scan_folder
 from colophon.sources.csv_parsing import Layout
 
 # Headers of a pair file, in the order of schemas.PAIR_COLUMNS.
 PAIR_HEADERS = ("From", "Similarity", "To", "entry_id_from", "entry_id_to")
 
+# Columns that a file from another tool may lack.
+_OPTIONAL = frozenset(
+    "entry_id entry_id_from entry_id_to is_duplicated judged_at num_crs num_entries pub_cr "
+    "pub_omid review_id size_rank split".split()
+)
+
 _FORMAT = {
     "header": True,
     "escape": '"',
@@ -35,6 +42,21 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     rows.write.partitionBy(*partition_by).options(**_FORMAT).csv(target, mode="overwrite")
 
 
+def join_parts(tables: DataFrame) -> None:
+    """For each row of two folders, stream the parts in the first into one file in the second."""
+
+    def concatenate(row: Row) -> None:
+        source, target = row
+        with files.create_file(folders.join(target, "part-00000-joined.csv")) as joined:
+            for number, path in enumerate(files.files_inside(source)):
+                with files.open_file(path) as part:
+                    if number:
+                        part.readline()
+                    shutil.copyfileobj(part, joined)
+
+    tables.foreach(concatenate)
+
+
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Scan a table that :func:`write_csv` wrote; columns are bound by position."""
     reader = spark.read.schema(schema).options(**_FORMAT)
@@ -56,14 +78,17 @@ def read_pairs(spark: SparkSession, path: str) -> DataFrame:
 def read_by_header(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Scan CSV files that other tools may have written or edited; a malformed one is an error.
 
-    Columns are found by their header, so their order and an index column do not matter. Absent
-    ones are null. A declared ``record_no`` is each record's place in its file.
+    Columns are found by their header, so their order and an index column do not matter. A file
+    without a name, score or block column is an error too; other absent columns are null. A declared
+    ``record_no`` is each record's place in its file.
     """
     fields = StructType.fromDDL(schema)
     renamed = dict(zip(schemas.PAIR_COLUMNS, PAIR_HEADERS))
     headers = [renamed.get(name, name) for name in fields.names]
-    layout = Layout(tuple(header for header in headers if header != "record_no"), required=())
+    stored = tuple(header for header in headers if header != "record_no")
+    layout = Layout(stored, tuple(header for header in stored if header not in _OPTIONAL))
     fault = F.raise_error(F.concat_ws(": ", "path", "reason"))
-    is_record = F.when(F.col("status") == "malformed", fault).otherwise(F.isnull("status"))
+    is_faulty = F.col("status").isin("malformed", "missing_column")
+    is_record = F.when(is_faulty, fault).otherwise(F.isnull("status"))
     columns = [F.col(header).cast(field.dataType) for header, field in zip(headers, fields)]
     return scan_folder(spark, path, layout).where(is_record).select(columns).toDF(*fields.names)

@@ -6,7 +6,7 @@ import math
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import BinaryIO
@@ -44,6 +44,24 @@ def create_file(uri: str) -> Iterator[BinaryIO]:
     system.move(draft, path)
 
 
+def files_inside(uri: str) -> list[str]:
+    """The visible files directly in a folder, in order, from within a task."""
+    system, root = _locate(uri)
+    names = [info.base_name for info in system.get_file_info(fs.FileSelector(root)) if info.is_file]
+    return [posixpath.join(uri, name) for name in sorted(names) if name[0] not in "._"]
+
+
+def list_inside(folder_uris: DataFrame) -> DataFrame:
+    """The ``path`` of each file in any number of folders, listed by the tasks that hold them."""
+
+    def expand(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            paths = [path for uri in batch[0].to_pylist() for path in files_inside(uri)]
+            yield pa.record_batch({"path": pa.array(paths, pa.string())})
+
+    return folder_uris.toDF("folder").mapInArrow(expand, "path string")
+
+
 @dataclass(frozen=True)
 class Listing:
     """The visible files at or below a path, as a table of ``path``, ``length`` and ``modified``.
@@ -79,7 +97,19 @@ class Listing:
     @property
     def fingerprint(self) -> str:
         """A digest that changes when a file is added, removed or rewritten."""
-        return hashlib.sha256(repr(self.files.to_pydict()).encode()).hexdigest()
+        digest = hashlib.sha256()
+        for stamp in self.stamps():
+            digest.update(stamp.encode())
+        return digest.hexdigest()
+
+    def stamps(self) -> Iterator[str]:
+        """For each file, a digest of its path, length and time of change."""
+        for facts in zip(*self.files.columns):
+            yield hashlib.sha256(" ".join(map(str, facts)).encode()).hexdigest()[:32]
+
+    def take(self, places: Iterable[int]) -> "Listing":
+        """The listing of only some of the files."""
+        return Listing(self.spark, self.files.take(pa.array(places, pa.int64())))
 
     def spread(self) -> DataFrame:
         """One row per file, dealt out evenly to tasks."""

@@ -112,6 +112,12 @@ class FreshFolder:
         self._system, self._location = _resolve(spark, self.path)
         self._system.mkdirs(self._location)
 
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *failure: object) -> None:
+        self.remove()
+
     def remove(self) -> None:
         """Delete the folder with all that was put into it."""
         self._system.delete(self._location, True)

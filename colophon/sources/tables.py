@@ -35,11 +35,8 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     For bulky rows this beats a checkpoint: it is compressed, and readers skip what they don't need.
     """
     spark = rows.sparkSession
-    folder = folders.FreshFolder(spark, shared_folder(spark), "staged")
-    try:
-        yield write_parquet(rows, folder.path)
-    finally:
-        folder.remove()
+    with folders.FreshFolder(spark, shared_folder(spark), "staged") as folder:
+        yield write_parquet(rows, folder)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -59,8 +56,20 @@ def read_raw(spark: SparkSession, path: str) -> DataFrame:
 
 
 def as_table(spark: SparkSession, source: Source, schema: str) -> DataFrame:
-    """The table itself, or a scan of the Parquet or CSV table at that path."""
+    """The table itself, or a scan of the Parquet or CSV table at that path.
+
+    CSV is parsed once, into Parquet in the shared folder. Spark cannot tell the size of a CSV scan
+    that tasks do themselves, and would broadcast it however large it is.
+    """
     if isinstance(source, DataFrame):
         return source
-    reader = read_by_header if folders.holds_csv(spark, source) else read_parquet
-    return reader(spark, source, schema)
+    if folders.holds_csv(spark, source):
+        return write_parquet(read_by_header(spark, source, schema), folders.workspace(spark, "csv"))
+    return read_parquet(spark, source, schema)
+
+
+def declared_types(spark: SparkSession, source: Source) -> dict[str, str]:
+    """The columns of a table with their types; none for CSV, which declares no types."""
+    if isinstance(source, DataFrame):
+        return dict(source.dtypes)
+    return {} if folders.holds_csv(spark, source) else dict(spark.read.parquet(source).dtypes)

@@ -4,6 +4,7 @@ import gzip
 import io
 import tarfile
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
@@ -58,18 +59,27 @@ RECORDS = st.lists(st.builds("{},{}".format, FIELDS, FIELDS), max_size=4).map("\
 
 
 @settings(max_examples=1000, deadline=None, database=None)
-@given(HEADERS, RECORDS | st.text('aé ,"\r\n\0'))
-def test_any_text_is_read_like_the_plain_parser_reads_it(header, body):
+@given(HEADERS, RECORDS | st.text('aé ,"\r\n\0'), st.sampled_from([1, 2**20]))
+def test_any_text_is_read_like_the_plain_parser_reads_it(header, body, block_bytes):
     content = (header + body).encode()
     status, records = brute_force.judge_csv(content)
 
-    assert scan(content) == (status, [(row.get("id"), row.get("publisher")) for row in records])
+    with patch.object(csv_parsing, "BLOCK_BYTES", block_bytes):
+        assert scan(content) == (status, [(row.get("id"), row.get("publisher")) for row in records])
+
+
+def test_a_regular_file_of_many_blocks_needs_no_record_loop(monkeypatch):
+    monkeypatch.setattr(csv_parsing, "BLOCK_BYTES", 100)
+    monkeypatch.delattr(csv_parsing, "_read_stepwise")
+    content = b"id,publisher\n" + '\ufeff1,"two\n""lines"""\n'.encode() * 999
+
+    assert scan(content) == ("ok", [("\ufeff1", 'two\n"lines"')] * 999)
 
 
 def test_a_file_beyond_the_buffers_is_still_all_or_nothing(monkeypatch):
     content = GOOD + b"1,2\n" * 25_000 + b"3," + b"x" * 1_000_000
     status, records = scan(content)
-    monkeypatch.setattr(csv_parsing, "ARROW_BYTES", 2**16)
+    monkeypatch.setattr(csv_parsing, "BLOCK_BYTES", 2**12)
 
     assert len(records) == 25_002
     assert scan(gzip.compress(content), buffer_bytes=100) == (status, records)
