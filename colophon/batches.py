@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -82,6 +83,12 @@ def map_groups(
     return shuffled.sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
 
 
+def split_groups(batch: pa.RecordBatch, groups: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The groups of a batch from :func:`map_groups`, one by one."""
+    for start, end in pairwise([0, *np.flatnonzero(np.diff(groups)) + 1, len(batch)]):
+        yield batch[start:end]
+
+
 def rebatch(batches: Iterable[pa.RecordBatch], num_rows: int) -> Iterator[pa.RecordBatch]:
     """Join batches until they hold ``num_rows`` rows. No batch that comes out is empty."""
     pending, size = [], 0

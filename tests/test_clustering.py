@@ -9,9 +9,10 @@ import pytest
 
 from colophon.lineage import materialize
 from colophon.operators import clustering, spanning
+from colophon.operators.cells import Search
 from colophon.operators.clustering import Clustering, NameSpace
 from colophon.operators.hierarchy import SELECTIONS, Hierarchy
-from colophon.operators.layout import fit_curve
+from colophon.operators.layout import Umap, fit_curve
 from colophon.plans import clusters
 from colophon.queries import dump, vectors
 from colophon.sources.tables import read_table, table_path
@@ -80,6 +81,40 @@ def test_a_cut_of_the_tree_gives_the_groups_within_reach(spark, sample_dir):
     )
 
 
+def test_both_ready_made_selections_match_exact_hdbscan(spark, tmp_path, monkeypatch):
+    # Three far-apart rows of points, each with a gap that is just wide enough to part it in two.
+    row = np.append(np.arange(30), np.arange(30) + 35) + np.random.default_rng(4).random(60) / 9
+    points = np.array([(x, y) for y in (0, 500, 1200) for x in row])
+    vector_frame(spark, points).write.parquet(table_path(tmp_path, "name_vectors"))
+    tree = brute_force.spanning_tree(brute_force.reaches(brute_force.distances(points)))
+    stable, finest = (brute_force.hdbscan(tree, 5, selection) for selection in ("eom", "leaf"))
+    monkeypatch.setattr(vectors, "workspace", lambda *_: str(tmp_path))
+
+    assert brute_force.adjusted_rand_index(stable, finest) < 0.9
+    for query, expected in (vectors.density_clusters, stable), (
+        vectors.density_clusters_leaf, finest
+    ):
+        labels = by_name(query(spark, str(tmp_path)), "label")
+        written = by_name(spark.read.parquet(str(tmp_path / "clusters")), "label")
+        assert brute_force.adjusted_rand_index(labels, expected) >= 0.98
+        np.testing.assert_array_equal(written, labels)
+
+
+def test_tree_and_layout_hold_up_when_cells_are_split_again(spark, sample_dir):
+    before = brute_force.distances(stored_vectors(sample_dir)[1])
+    search = Search(cell_points=40, fan_out=8, chunk_points=400)
+    space = NameSpace(read_table(spark, sample_dir, "name_vectors"))
+
+    edges = space.spanning_tree(Clustering(None, search=search)).collect()
+    layout = by_name(space.reduced(Umap(search=search)), "reduced")
+
+    assert [len(group) for group in brute_force.components(e[:2] for e in edges)] == [len(before)]
+    least = sum(weight for _, _, weight in brute_force.spanning_tree(brute_force.reaches(before)))
+    assert len(edges) == len(before) - 1 and sum(edge.weight for edge in edges) <= 1.01 * least
+    nearby = np.argsort(brute_force.distances(layout), axis=1)[:, :15]
+    assert np.mean(np.take_along_axis(before, nearby, 1).min(axis=1) == before.min(axis=1)) >= 0.95
+
+
 def test_cosine_metric_and_a_larger_minimum_size(spark):
     points = blobs() * np.random.default_rng(3).uniform(1, 9, (len(blobs()), 1))
     table = brute_force.distances(points / np.linalg.norm(points, axis=1, keepdims=True)) ** 2 / 2

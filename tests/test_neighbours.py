@@ -1,9 +1,12 @@
 """Vector search and projection against brute force."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
-from colophon.operators import cells, neighbours
+from colophon.operators import neighbours
+from colophon.operators.cells import Cells, Search, lottery_ticket
 from colophon.operators.projection import PrincipalAxes
 from colophon.plans import clusters
 from colophon.queries import vectors
@@ -11,18 +14,25 @@ from colophon.sources.tables import read_table
 from tests import brute_force
 from tests.helpers import bag, by_name, stored_rows, stored_vectors, vector_frame
 
+SMALL_CELLS = {"cell_points": 25, "fan_out": 8, "chunk_points": 200}
+
 
-@pytest.fixture(params=["whole cells", "split cells"])
-def grid(request, monkeypatch, many_tasks):
+@pytest.fixture
+def grid(many_tasks):
     """Points with many tied distances, a third of them copies of one."""
-    if request.param == "split cells":
-        monkeypatch.setattr(neighbours, "HOME_POINTS", 50)
-        monkeypatch.setattr(neighbours, "TILE_POINTS", 70)
     points = np.random.default_rng(0).integers(0, 12, (900, 4)) / 8 + 100
     points[::3] = points[0]
     return points
 
 
+@pytest.fixture(params=["one cell", "tree of cells"])
+def sizes(request, monkeypatch):
+    if request.param == "one cell":
+        return {}
+    monkeypatch.setattr(neighbours, "TILE_POINTS", 70)
+    return SMALL_CELLS
+
+
 def check_lists(rows, names, table, k=15):
     """Check the form of neighbour lists and return the share of true neighbours in them."""
     places, lists = {name: at for at, name in enumerate(names)}, {name: [] for name in names}
@@ -35,15 +45,29 @@ def check_lists(rows, names, table, k=15):
     return np.mean([row.distance <= limits[places[row.literal]] for row in rows])
 
 
-def test_full_effort_is_exact(spark, grid):
+def test_cells_are_bounded_and_only_equal_vectors_are_parted_by_lot(spark, grid):
+    def homes(partitions):
+        points = neighbours.as_points(vector_frame(spark, grid)).repartition(partitions)
+        placed = Cells.fit(points, Search(**SMALL_CELLS)).homes()
+        return by_name(placed.withColumnRenamed("id", "literal"), "cell")
+
+    cells, is_copy = homes(2), (grid == grid[0]).all(axis=1)
+
+    assert max(Counter(cells).values()) <= 50 and set(cells[is_copy]).isdisjoint(cells[~is_copy])
+    others = set(zip(map(tuple, grid[~is_copy]), cells[~is_copy]))
+    assert len(others) == len(dict(others))
+    np.testing.assert_array_equal(homes(5), cells)
+
+
+def test_visiting_every_cell_is_exact(spark, grid, sizes):
     points = vector_frame(spark, grid)
 
-    rows = neighbours.nearest_names(points, effort=1.0).collect()
+    rows = neighbours.nearest_names(points, search=Search(999, **sizes)).collect()
 
     assert check_lists(rows, by_name(points, "literal"), brute_force.distances(grid)) == 1
 
 
-def test_default_effort_finds_nearly_all(spark, sample_dir):
+def test_the_default_search_finds_nearly_all(spark, sample_dir):
     names, matrix = stored_vectors(sample_dir)
 
     rows = vectors.approx_nearest_names(spark, sample_dir).collect()
@@ -51,18 +75,30 @@ def test_default_effort_finds_nearly_all(spark, sample_dir):
     assert check_lists(rows, names, brute_force.distances(matrix)) >= 0.97
 
 
-def test_measured_recall_is_the_true_one_when_all_names_are_sampled(spark, monkeypatch):
-    monkeypatch.setattr(cells, "CELL_POINTS", 20)
-    matrix = np.random.default_rng(1).normal(size=(600, 30))
-    points = vector_frame(spark, matrix)
-    rows = neighbours.nearest_names(points, effort=0.01).collect()
-    recall = check_lists(rows, by_name(points, "literal"), brute_force.distances(matrix))
+def test_neighbours_of_neighbours_make_up_for_few_visits(spark, sample_dir):
+    names, matrix = stored_vectors(sample_dir)
+    points, table = read_table(spark, sample_dir, "name_vectors"), brute_force.distances(matrix)
+
+    def recall(detours):
+        search = Search(visits=2, detours=detours, cell_points=60)
+        return check_lists(neighbours.nearest_names(points, search=search).collect(), names, table)
+
+    assert recall(0) < 0.85 and recall(2) >= 0.93
+
+
+def test_measured_recall_is_the_true_one_of_the_sample(spark):
+    matrix = np.random.default_rng(1).normal(size=(600, 30)).astype(np.float32).astype(float)
+    search = Search(visits=2, detours=0, cell_points=40)
+    points, table = vector_frame(spark, matrix), brute_force.distances(matrix)
+    drawn = neighbours.as_points(points).where(lottery_ticket(7) < 0.25)
+    sampled, limits = {row.id for row in drawn.collect()}, np.sort(table, axis=1)[:, 14] + 1e-9
+    rows = neighbours.nearest_names(points, search=search).collect()
+    hits = [row.distance <= limits[int(row.literal)] for row in rows if row.literal in sampled]
 
-    (measured,) = neighbours.neighbour_recall(points, effort=0.01).collect()
+    (measured,) = neighbours.neighbour_recall(points, search=search, sample_size=150).collect()
 
-    assert measured == (600, 9000, round(9000 * recall), pytest.approx(recall)) and recall < 1
-    exact = neighbours.nearest_names(points, effort=1.0).collect()
-    assert check_lists(exact, by_name(points, "literal"), brute_force.distances(matrix)) == 1
+    assert measured == (len(sampled), len(hits), sum(hits), pytest.approx(np.mean(hits)))
+    assert 100 < len(sampled) < 200 and measured.recall < 1
 
 
 @pytest.mark.parametrize("count", [1, 2, 16])
@@ -72,12 +108,12 @@ def test_few_names_all_list_each_other(spark, count):
     assert len({(row.literal, row.neighbour) for row in rows}) == len(rows) == count * (count - 1)
 
 
-def test_close_pairs_include_the_bound(spark, grid):
+def test_close_pairs_include_the_bound(spark, grid, sizes):
     table = brute_force.distances(grid)
     close = np.argwhere(np.triu(table <= 0.25))
     expected = {(f"{a:05d}", f"{b:05d}", table[a, b]): 1 for a, b in close}
 
-    assert bag(neighbours.close_pairs(vector_frame(spark, grid), 0.25)) == expected
+    assert bag(neighbours.close_pairs(vector_frame(spark, grid), 0.25, Search(**sizes))) == expected
 
 
 def test_new_names_take_the_label_of_their_nearest_clustered_name(spark, sample_dir):
