@@ -12,7 +12,7 @@ from colophon.operators.skew import stack
 from colophon.sources import csv_files, folders, sheets
 from colophon.sources.csv_tables import read_by_header, read_csv, write_csv, write_pairs
 from colophon.sources.folders import join
-from colophon.sources.tables import Source, as_table, write_parquet
+from colophon.sources.tables import Source, as_table, declared_types, write_parquet
 
 
 def _as_one_file(sample: DataFrame) -> DataFrame:
@@ -61,6 +61,19 @@ def draw_evaluation_splits(
     )
 
 
+def _validation_pairs(spark: SparkSession, reviews: Source) -> DataFrame:
+    if not isinstance(reviews, DataFrame):
+        samples = [join(reviews, name) for name in sampling.VALIDATION_BANDS]
+        if saved := [path for path in samples if folders.exists(spark, path)]:
+            return stack([_validation_pairs(spark, path) for path in saved])
+    judged = as_table(spark, reviews, f"{schemas.PAIRS}, split string")
+    if "split" not in judged.columns:
+        return judged
+    if "split" not in declared_types(spark, reviews):
+        judged = judged.fillna(evaluation.VALIDATION, "split")
+    return evaluation.in_split(judged, evaluation.VALIDATION)
+
+
 def draw_test_set(
     spark: SparkSession,
     pairs_path: str,
@@ -69,9 +82,12 @@ def draw_test_set(
     seed: int = 42,
     threshold: float = TUNED_THRESHOLD,
 ) -> DataFrame:
-    """Draw the CSV file ``test`` from the pairs that no validation review has used."""
-    judged = as_table(spark, reviews, schemas.JUDGED_PAIRS)
-    used = evaluation.in_split(judged, evaluation.VALIDATION)
+    """Draw the CSV file ``test`` from the pairs that no validation review has used.
+
+    ``reviews`` is a table of reviews, a sample sheet, or the folder with all three validation
+    samples. Every row of a sheet or table without a column ``split`` counts as used.
+    """
+    used = _validation_pairs(spark, reviews)
     pairs = as_table(spark, pairs_path, schemas.PAIRS)
     sample = sampling.draw_test_sample(pairs, used, seed, threshold)
     write_pairs(_as_one_file(sample), join(output_dir, "test"))

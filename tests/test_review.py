@@ -87,6 +87,17 @@ def test_the_test_set_avoids_validation_pairs(spark, sample_dir):
     assert len({row[1:] for row in rows} & eligible) == 33
 
 
+@pytest.mark.parametrize("saved", ["samples", "samples/val_0.9"])
+def test_the_test_set_avoids_saved_validation_samples(spark, small_sample_dir, tmp_path, saved):
+    pairs = table_path(small_sample_dir, "scored_pairs")
+    splits = review.draw_evaluation_splits(spark, pairs, str(tmp_path / "samples"))
+    used = {row[2:] for row in splits.where("sample_name = 'val_0.9'").collect()}
+
+    drawn = review.draw_test_set(spark, pairs, str(tmp_path / saved), str(tmp_path)).collect()
+
+    assert drawn and used.isdisjoint(row[1:] for row in drawn)
+
+
 @pytest.mark.parametrize("catalogue", ["sample_dir", "odd_dir"])
 def test_sampled_name_groups_are_whole_groups(spark, request, catalogue):
     data_dir = request.getfixturevalue(catalogue)
