@@ -19,7 +19,7 @@ from colophon.functions.scores import (
     similarity_of,
 )
 from colophon.functions.scripts import is_cjk
-from colophon.lineage import materialize
+from colophon.lineage import materialize, measure
 from colophon.operators import signatures
 from colophon.operators.cosine import all_candidates, best_candidates
 from colophon.operators.skew import attach
@@ -36,6 +36,7 @@ class Sizing:
     common_gram: int = 8192
     tile_rows: int = 4096
     twin_slice: int = 256
+    falling_floors: tuple[float, ...] = (0.5, 0.25)
 
     def prefixes(self) -> Column:
         """The lossless signatures."""
@@ -152,31 +153,47 @@ def duplicate_pairs(
     return kept.select(F.col("block").alias(block), *PAIR_COLUMNS)
 
 
+def _search_again(searching: DataFrame, floor: float, sizing: Sizing) -> DataFrame:
+    """For each probe, any partner that reaches both ``floor`` and its best score ``seen``."""
+    single_grams = signatures.by_prefix(small_block=0, common_gram=math.inf)
+    signed = materialize(
+        searching.withColumn("floor", F.lit(floor))
+        .withColumn("signatures", single_grams)
+        .withColumn("floor", F.greatest("seen", "floor"))
+        .withColumn("prefix", F.when(F.col("is_probe"), single_grams).otherwise(F.array()))
+        .withColumn("floor", F.col("seen"))
+    )
+    asked = signed.select("block", F.explode("prefix").alias("signature")).distinct()
+    postings = attach(_per_signature(signed), measure(asked)[0], ["block", "signature"], "semi")
+    postings = postings.withColumn("is_probe", F.array_contains("prefix", F.col("signature")))
+    return best_candidates(postings, sizing.tile_rows)
+
+
 def best_matches(names: DataFrame, block: str = "label", sizing: Sizing = Sizing()) -> DataFrame:
     """Every name with its best match however poor; null and 0 if it shares no gram with any.
 
     A first search settles the small blocks and all good matches. The remaining names search again,
-    each only for something at least as good as the best that it has seen.
+    with a floor that falls step by step, and only for something at least as good as they have seen.
+    Other names are posted only under the grams that such a search asks for.
     """
     enrolled = enrol(names, block)
     vectors = _sign(vectorize(enrolled, sizing.chunk_names), CANDIDATE_THRESHOLD, sizing.prefixes())
     vectors = vectors.withColumn("floor", F.lit(0.0))
     seen = materialize(_best(best_candidates(_per_signature(vectors), sizing.tile_rows)))
 
-    # With a floor of 0 a name can be found under all its grams. It searches under its new prefix.
-    single_grams = signatures.by_prefix(small_block=0, common_gram=math.inf)
-    again = materialize(
-        vectors.where(F.col("block_names") > sizing.small_block)
-        .join(seen, ["block", "name"], "left")
-        .withColumn("signatures", single_grams)
-        .withColumn("floor", F.greatest((F.col("score") - 1) / PERFECT_SCORE, "floor"))
-        .withColumn("prefix", single_grams)
-    )
-    searches = (again.floor < CANDIDATE_THRESHOLD) & F.array_contains("prefix", F.col("signature"))
-    postings = _per_signature(again).withColumn("is_probe", searches)
-    found = best_candidates(postings, sizing.tile_rows)
+    crowded, settled = vectors.where(F.col("block_names") > sizing.small_block), CANDIDATE_THRESHOLD
+    for floor in (*sizing.falling_floors, 0.0):
+        searching = (
+            crowded.join(seen, ["block", "name"], "left")
+            .withColumn("seen", F.greatest((F.col("score") - 1) / PERFECT_SCORE, F.lit(0.0)))
+            .withColumn("is_probe", F.col("seen") < settled)
+        )
+        if searching.where("is_probe").isEmpty():
+            break
+        seen = materialize(_best(seen.unionByName(_search_again(searching, floor, sizing))))
+        settled = floor
 
-    picks = _picks(enrolled, vectors, seen.unionByName(found))
+    picks = _picks(enrolled, vectors, seen)
     everyone = enrolled.select("block", F.col("literal").alias("name_from"))
     matches = everyone.join(picks, ["block", "name_from"], "left").fillna(0.0, ["similarity"])
     return matches.withColumnRenamed("block", block)
