@@ -14,28 +14,40 @@ from colophon.lineage import materialize
 from colophon.operators.skew import attach, side_by_side
 
 GROUP_KEYS = {"omid": "pub_omid", "crossref": "pub_cr", "name": "literal"}
-LIST_SALTS = 64
+LARGE_GROUP = 100_000
 
 
 def _distinct_count(values: Column | str) -> Column:
     return F.size(F.array_compact(F.array_distinct(values))).cast("bigint")
 
 
-def _gather(rows: DataFrame, key: str, member: Column) -> DataFrame:
-    """Per non-null ``key`` its sorted ``members``, gathered in salted pieces and then joined."""
-    return (
-        rows.where(F.isnotnull(key))
-        .groupBy(key, F.pmod(F.xxhash64(member), LIST_SALTS))
-        .agg(F.sort_array(F.collect_list(member)).alias("piece"))
+def _gather(rows: DataFrame, sizes: DataFrame, key: str, member: Column) -> DataFrame:
+    """The sorted ``members`` of each ``key`` that has a ``count`` in ``sizes``.
+
+    A large group is sorted in ranges by many tasks, and its pieces are only strung together.
+    """
+    members, is_large = rows.select(key, member.alias("member")), F.col("count") > LARGE_GROUP
+    in_order = F.sort_array(F.collect_list("member")).alias("members")
+    ordinary = attach(members, sizes.where(~is_large), [key], "semi").groupBy(key).agg(in_order)
+    large = (
+        attach(members, sizes.where(is_large), [key], "semi")
+        .repartitionByRange(key, "member")
+        .groupBy(key, F.spark_partition_id())
+        .agg(in_order)
         .groupBy(key)
-        .agg(F.sort_array(F.flatten(F.collect_list("piece"))).alias("members"))
+        .agg(F.flatten(F.sort_array(F.collect_list("members"))).alias("members"))
     )
+    return ordinary.union(large)
+
+
+def _repeated(rows: DataFrame, key: str) -> DataFrame:
+    return rows.dropna(subset=key).groupBy(key).count().where(F.col("count") > 1)
 
 
 def _duplicate_groups(publishers: DataFrame, key: str, *order: str) -> DataFrame:
-    groups = _gather(publishers, key, F.struct(*order, "entry_id"))
-    sized = groups.withColumn("num_entries", F.size("members").cast("bigint"))
-    return sized.where(F.col("num_entries") > 1)
+    keyed = publishers.dropna(subset=key)
+    groups = _gather(keyed, _repeated(keyed, key), key, F.struct(*order, "entry_id"))
+    return groups.withColumn("num_entries", F.size("members").cast("bigint"))
 
 
 def _by_every_key(publishers: DataFrame) -> DataFrame:
@@ -138,19 +150,16 @@ def folded_name_groups(publishers: DataFrame) -> DataFrame:
     """Groups of names that differ only in case, accents, punctuation or spacing."""
     rows = publishers.select(folded("literal").alias("folded_name"), "literal", "pub_omid")
     rows = materialize(rows).where(F.col("folded_name") != "")
-    spellings = _gather(rows.drop("pub_omid").distinct(), "folded_name", F.col("literal"))
+    names = rows.drop("pub_omid").distinct()
+    spellings = _gather(names, _repeated(names, "folded_name"), "folded_name", F.col("literal"))
     counts = rows.groupBy("folded_name").agg(
         F.count("*").alias("num_entries"), F.count_distinct("pub_omid").alias("distinct_omids")
     )
-    return (
-        spellings.where(F.size("members") > 1)
-        .select(
-            "folded_name",
-            F.size("members").cast("bigint").alias("num_names"),
-            F.col("members").alias("literals"),
-        )
-        .join(counts, "folded_name")
-    )
+    return spellings.select(
+        "folded_name",
+        F.size("members").cast("bigint").alias("num_names"),
+        F.col("members").alias("literals"),
+    ).join(counts, "folded_name")
 
 
 def crossref_id_conflicts(publishers: DataFrame) -> DataFrame:
@@ -185,14 +194,21 @@ def release_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     sides = old.select("pub_omid", "literal", F.lit(True).alias("is_old")).unionByName(
         new.select("pub_omid", "literal", F.lit(False).alias("is_old"))
     )
-    before = F.filter("members", lambda member: member["is_old"])["literal"]
-    after = F.filter("members", lambda member: ~member["is_old"])["literal"]
-    lists = _gather(sides, "pub_omid", F.struct("literal", "is_old")).select(
-        "pub_omid",
-        F.array_distinct(before).alias("old_names"),
-        F.array_distinct(after).alias("new_names"),
+    names = materialize(
+        sides.dropna(subset="pub_omid")
+        .groupBy("pub_omid", "literal")
+        .agg(F.bool_or("is_old").alias("was"), F.bool_or(~F.col("is_old")).alias("is"))
     )
-    kind = F.when(F.size("old_names") == 0, "added").when(F.size("new_names") == 0, "removed")
-    return lists.where(F.col("old_names") != F.col("new_names")).select(
-        "pub_omid", kind.otherwise("renamed").alias("change_kind"), "old_names", "new_names"
+    changed = names.groupBy("pub_omid").agg(
+        F.count("*").alias("count"), F.bool_or(F.col("was") != F.col("is")).alias("changed")
+    )
+    lists = _gather(names, changed.where("changed"), "pub_omid", F.struct("literal", "was", "is"))
+    before = F.filter("members", lambda member: member["was"])["literal"]
+    after = F.filter("members", lambda member: member["is"])["literal"]
+    kind = F.when(F.size(before) == 0, "added").when(F.size(after) == 0, "removed")
+    return lists.select(
+        "pub_omid",
+        kind.otherwise("renamed").alias("change_kind"),
+        before.alias("old_names"),
+        after.alias("new_names"),
     )

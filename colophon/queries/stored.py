@@ -17,7 +17,8 @@ def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplication_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crossref coverage, and how many OMIDs, Crossref lists and names several rows share."""
     stored = table_path(data_dir, "stored_publishers")
-    return publishers.profile_publishers(spark, stored, workspace(spark, "profile"))
+    work = workspace(spark, "profile")
+    return publishers.profile_publishers(spark, stored, work, identifier_groups=False)
 
 
 _SHARED_VALUES = """

@@ -8,10 +8,15 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from colophon import schemas
 from colophon.lineage import shared_folder
+from colophon.operators import matching, profiling
 from colophon.operators.skew import attach, number_rows, running_sums
 from colophon.operators.tiles import compare_in_tiles
+from colophon.plans import clusters
 from colophon.queries import dump, pairs
+from colophon.sources.csv_tables import write_csv
+from colophon.sources.tables import as_table
 from colophon.streaming.records import name_conflicts
 from tests.helpers import bag
 
@@ -89,6 +94,39 @@ def test_scans_are_pruned_and_filtered(spark, sample_dir, capsys):
     assert "Python" not in faults + kinds
 
 
+def test_csv_input_is_parsed_once_and_not_broadcast(spark, configure, tmp_path, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    names = spark.range(4000).selectExpr(
+        "id AS entry_id", "md5(string(id)) literal", "id % 9 label"
+    )
+    write_csv(names, str(tmp_path / "labels"))
+
+    table = as_table(spark, str(tmp_path / "labels"), schemas.LABELLED_NAMES)
+
+    assert "Scan parquet" in (plan := plan_of(table, capsys)) and "Arrow" not in plan
+    assert "Broadcast" not in plan_of(matching.duplicate_pairs(table), capsys)
+    assert "Broadcast" not in plan_of(clusters.export_clusters(spark, table, str(tmp_path)), capsys)
+
+
+def test_a_key_with_a_third_of_the_rows_gets_its_whole_list_in_order(
+    spark, many_tasks, monkeypatch
+):
+    monkeypatch.setattr(profiling, "LARGE_GROUP", 100)
+    rows = spark.range(9000, numPartitions=5).selectExpr(
+        "string(id) entry_id",
+        "md5(string(id)) literal",
+        "string(if(id % 3 = 0, -1, id div 2)) pub_omid",
+        "string(null) pub_cr",
+    )
+    expected = {}
+    for row in sorted(rows.collect(), key=lambda row: row.literal):
+        expected.setdefault(row.pub_omid, []).append(row.entry_id)
+
+    groups = dict(profiling.omid_groups(rows).select("pub_omid", "entry_ids").collect())
+
+    assert groups == {key: ids for key, ids in expected.items() if len(ids) > 1}
+
+
 def test_a_busy_name_is_trimmed_before_its_window(spark, capsys):
     sightings = spark.range(9).selectExpr("id % 2 literal", "id first_day", "1 num_records")
 
