@@ -91,6 +91,7 @@ def build_parser() -> argparse.ArgumentParser:
             _add_parameter(command, parameter)
         if inspect.isclass(job):
             command.add_argument("--once", action="store_true", help="stop after catching up")
+            command.add_argument("--partitions", type=int, help="partitions of shuffles and state")
     return parser
 
 
@@ -103,9 +104,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(arguments.pop("master"), settings)
     job = COMMANDS[arguments.pop("command")]
     num_rows, once = arguments.pop("show"), arguments.pop("once", False)
+    partitions = arguments.pop("partitions", None)
 
     result = job(spark, **arguments)
     if isinstance(result, StreamJob):
+        result = result.with_partitions(partitions)
         result = result.catch_up() if once else result.watch()
     if num_rows:
         result.show(num_rows, truncate=60)

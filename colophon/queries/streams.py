@@ -15,7 +15,8 @@ from colophon.streaming.reviews import ReviewPrecision
 
 def _new_job(kind: type[StreamJob], spark: SparkSession, *settings) -> StreamJob:
     work = workspace(spark, "stream")
-    return kind(spark, join(work, "inbox"), work, *settings)
+    job = kind(spark, join(work, "inbox"), work, *settings)
+    return job.with_partitions(spark.sparkContext.defaultParallelism)
 
 
 def _over_dump(job: StreamJob, data_dir: str) -> DataFrame:

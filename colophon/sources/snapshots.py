@@ -1,19 +1,32 @@
-"""Parquet tables that change by gaining a version folder, never by rewriting one in place.
+"""Parquet tables that change by gaining a version, never by rewriting the current one in place.
 
 Readers see only versions that were written to the end, so a stop does no harm. Versions are
 numbered by the caller, and one that the table already has is skipped, so a replay does none either.
+A new version replaces the oldest superseded one, so storage does not grow with the number of runs.
 """
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from colophon.operators.skew import attach
 from colophon.sources import folders
 from colophon.sources.tables import write_parquet
 
 MAX_CHANGE_FOLDERS = 64
-_WHOLE, _CHANGES = "whole", "changes"
+NUM_BUCKETS = 4096
+_WHOLE, _CHANGES, _UNFINISHED = "whole", "changes", "unfinished"
+
+
+class Slot(NamedTuple):
+    """A folder of a table, with the version that it holds."""
+
+    version: int
+    kind: str
+    path: str
 
 
 class SnapshotTable:
@@ -21,13 +34,11 @@ class SnapshotTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         self._spark, self._path, self._schema = spark, path, schema
-        self._written: list[folders.FreshFolder] = []
 
     @property
     def version(self) -> int:
         """The number of the current version; -1 before the first."""
-        live = self._live_folders()
-        return int(live[-1].rsplit("-", 3)[1]) if live else -1
+        return max((slot.version for slot in self.slots()), default=-1)
 
     def read(self) -> DataFrame:
         """The current rows; none before the first version."""
@@ -38,28 +49,35 @@ class SnapshotTable:
         if self.version < version:
             self._write(version, _WHOLE, rows)
 
+    def slots(self) -> list[Slot]:
+        """The table's folders, oldest first."""
+        slots = []
+        for name in folders.children(self._spark, self._path):
+            if re.fullmatch(r"slot-\d+", name):
+                path = folders.join(self._path, name)
+                marker = folders.read_marker(self._spark, folders.join(path, "_version"))
+                version, _, kind = marker.partition(" ")
+                is_finished = kind in (_WHOLE, _CHANGES)
+                slots.append(
+                    Slot(*((int(version), kind) if is_finished else (-1, _UNFINISHED)), path)
+                )
+        return sorted(slots)
+
     def _live_folders(self) -> list[str]:
         """The last whole version and the changes since."""
-        live: list[str] = []
-        for name in reversed(folders.children(self._spark, self._path)):
-            path = folders.join(self._path, name)
-            if name.startswith("version-") and folders.is_complete(self._spark, path):
-                live.insert(0, path)
-                if _WHOLE in name:
-                    break
-        return live
+        slots = self.slots()
+        base = max((slot.version for slot in slots if slot.kind == _WHOLE), default=0)
+        return [slot.path for slot in slots if slot.version >= base]
 
     def _scan(self, paths: list[str]) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*paths)
 
     def _write(self, version: int, kind: str, rows: DataFrame) -> None:
-        """Add a version. Of those that this object wrote, keep what a reader may still be on."""
-        in_use = self._live_folders()
-        folder = folders.FreshFolder(self._spark, self._path, f"version-{version:012d}-{kind}")
-        write_parquet(rows, folder.path)
-        while self._written and self._written[0].path not in in_use:
-            self._written.pop(0).remove()
-        self._written.append(folder)
+        slots, live = self.slots(), self._live_folders()
+        unused = folders.join(self._path, f"slot-{len(slots)}")
+        path = next((slot.path for slot in slots if slot.path not in live), unused)
+        write_parquet(rows, path)
+        folders.write_marker(self._spark, folders.join(path, "_version"), f"{version} {kind}")
 
 
 class KeyedTable(SnapshotTable):
@@ -67,22 +85,37 @@ class KeyedTable(SnapshotTable):
 
     ``combine`` reduces rows to one per key, and must not care how they were grouped before. A batch
     is stored as changes, which are combined on reading, until the changes outweigh the last whole
-    version; then a new one is written.
+    version; then a new one is written. Files are sorted by a hash bucket of the ``lookup`` columns,
+    so that Parquet can skip the pages of all buckets that a lookup does not touch.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, combine: Callable[[DataFrame], DataFrame]
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        lookup: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame],
     ) -> None:
-        super().__init__(spark, path, schema)
-        self._combine = combine
+        super().__init__(spark, path, f"{schema}, _bucket int")
+        self._lookup, self._combine = list(lookup), combine
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with a row of ``keys`` in its key columns."""
+        """The current rows, or those that agree with a row of ``keys`` in the lookup columns."""
         live = self._live_folders()
         rows = self._scan(live)
         if keys is not None:
-            rows = attach(rows, keys.distinct(), keys.columns, "semi")
-        return self._combine(rows) if len(live) > 1 else rows
+            touched = [row[0] for row in keys.select(self._bucket()).distinct().collect()]
+            rows = rows.where(f"_bucket IN ({', '.join(map(str, touched or [-1]))})")
+            rows = attach(rows, keys.select(self._lookup).distinct(), self._lookup, "semi")
+        return self._combine(rows.drop("_bucket")) if len(live) > 1 else rows.drop("_bucket")
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self._lookup), NUM_BUCKETS).cast("int")
+
+    def _write(self, version: int, kind: str, rows: DataFrame) -> None:
+        bucketed = rows.withColumn("_bucket", self._bucket()).sortWithinPartitions("_bucket")
+        super()._write(version, kind, bucketed)
 
     def upsert(self, version: int, rows: DataFrame) -> None:
         """Combine ``rows`` into the table."""
@@ -93,4 +126,5 @@ class KeyedTable(SnapshotTable):
         if sum(changes) < whole and len(changes) < MAX_CHANGE_FOLDERS:
             self._write(version, _CHANGES, self._combine(rows))
         else:
-            self._write(version, _WHOLE, self._combine(self._scan(live).unionByName(rows)))
+            stored = self._scan(live).drop("_bucket")
+            self._write(version, _WHOLE, self._combine(stored.unionByName(rows)))

@@ -20,7 +20,10 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class IngestFiles(StreamJob):
-    """Append the records of arriving CSV files to ``raw``; bad files go to ``quarantine``."""
+    """Append the records of arriving CSV files to ``raw``; bad files go to ``quarantine``.
+
+    Files of length zero hold no records. They are added to the quarantine when the job stops.
+    """
 
     input_schema = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -38,6 +41,7 @@ class IngestFiles(StreamJob):
         cores = self.spark.sparkContext.defaultParallelism
         with overridden(self.spark, _LISTING_TASKS, cores), super().running() as wait:
             yield wait
+        self._quarantine_empty_files()
 
     def result(self) -> DataFrame:
         return self.read_batches("raw", f"path string, record_no int, {schemas.RAW}")
@@ -47,12 +51,11 @@ class IngestFiles(StreamJob):
         raw = extract_entry_ids(csv_files.records_of(scan), "path", "record_no")
         self.append_batch(raw.hint("rebalance"), "raw", batch_id)
         self.append_batch(csv_files.rejections_of(scan), "quarantine", batch_id)
-        self._quarantine_empty_files()
 
     def _quarantine_empty_files(self) -> None:
         """Spark's file source gives no row for a file of length zero, so they are listed apart."""
         empty = Listing.of(self.spark, self.inbox).files.filter(pc.field("length") == 0)
         if len(empty):
-            files = self.spark.createDataFrame(empty).coalesce(1)
+            files = Listing(self.spark, empty).spread()
             verdicts = csv_files.verdicts_of(csv_files.scan_files(files, csv_files.RAW_LAYOUT))
             self.append_batch(verdicts, "quarantine", _EMPTY_FILES_BATCH)

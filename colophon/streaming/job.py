@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -25,6 +26,7 @@ class StreamJob(ABC):
 
     def __init__(self, spark: SparkSession, inbox: str, output_dir: str) -> None:
         self.spark, self.inbox, self.output_dir = spark, str(inbox), str(output_dir)
+        self._partitions: int | None = None
 
     @abstractmethod
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -39,11 +41,17 @@ class StreamJob(ABC):
         reader = self.spark.readStream.schema(self.input_schema)
         return reader.parquet(self.inbox, recursiveFileLookup=True)
 
+    def with_partitions(self, count: int | None) -> Self:
+        """Use ``count`` partitions for shuffles and state; each of state costs a file per batch.
+
+        State keeps the number that it started with. The default is the session's shuffle setting.
+        """
+        self._partitions = count
+        return self
+
     def num_partitions(self) -> int:
-        """How many partitions shuffles and state have. Each of state costs a file per batch."""
-        context, configured = self.spark.sparkContext, int(self.spark.conf.get(_PARTITIONS))
-        is_local = context.master.startswith("local")
-        return min(configured, context.defaultParallelism) if is_local else configured
+        """How many partitions shuffles and state have."""
+        return self._partitions or int(self.spark.conf.get(_PARTITIONS))
 
     def start(self, **trigger) -> list[StreamingQuery]:
         """Start the job, with the arguments of ``DataStreamWriter.trigger`` if there are any."""

@@ -112,12 +112,14 @@ class NameConflicts(StreamJob):
             spark,
             self.path("sightings"),
             "literal string, pub_omid string, first_day date, num_records bigint",
+            ["literal"],
             _add_up_sightings,
         )
         self._alerts = KeyedTable(
             spark,
             self.path("alerts"),
             "literal string, distinct_omids bigint, num_records bigint, conflict_day date",
+            ["literal"],
             partial(keep_latest, key=["literal"], order=["num_records"]),
         )
 
@@ -190,9 +192,8 @@ class LatestRecords(StreamJob):
         super().__init__(spark, inbox, output_dir)
         schema = f"updated_at timestamp_ntz, delivered_at timestamp_ntz, {schemas.RAW}"
         newest = ["updated_at", "delivered_at", "publisher"]
-        self._latest = KeyedTable(
-            spark, self.path("latest"), schema, partial(keep_latest, key=["entry_id"], order=newest)
-        )
+        combine = partial(keep_latest, key=["entry_id"], order=newest)
+        self._latest = KeyedTable(spark, self.path("latest"), schema, ["entry_id"], combine)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {"latest": stream.writeStream.foreachBatch(self._merge)}

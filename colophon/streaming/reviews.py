@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from colophon import schemas
 from colophon.functions.scores import BANDS, Band
+from colophon.lineage import materialize
 from colophon.operators import evaluation
 from colophon.operators.merging import keep_latest
 from colophon.sources.snapshots import KeyedTable, SnapshotTable
@@ -15,6 +16,7 @@ from colophon.streaming.job import StreamJob
 
 _PAIR = ("name_a", "name_b")
 _NEWEST = ("judged_at", "review_id")
+_standing_verdicts = partial(keep_latest, key=_PAIR, order=_NEWEST)
 
 
 class ReviewPrecision(StreamJob):
@@ -29,12 +31,13 @@ class ReviewPrecision(StreamJob):
             self.path("standing"),
             "name_a string, name_b string, judged_at timestamp_ntz, review_id bigint, "
             "similarity double, is_duplicated int",
-            partial(keep_latest, key=_PAIR, order=_NEWEST),
+            _PAIR,
+            _standing_verdicts,
         )
         self._report = SnapshotTable(
             spark,
             self.path("report"),
-            "similarity_range string, num_pairs bigint, precision double",
+            "similarity_range string, num_pairs bigint, num_true bigint, precision double",
         )
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -44,12 +47,31 @@ class ReviewPrecision(StreamJob):
         return {"report": verdicts.writeStream.foreachBatch(self._merge)}
 
     def result(self) -> DataFrame:
-        return self._report.read() if self._report.version >= 0 else self._summarize()
+        nothing = self._standing.read().limit(0)
+        report = self._report.read() if self._report.version >= 0 else self._revised(
+            nothing, nothing
+        )
+        return report.drop("num_true")
 
-    def _summarize(self) -> DataFrame:
-        report = evaluation.band_report(self._standing.read())
-        return report.select("similarity_range", report.num_samples.alias("num_pairs"), "precision")
+    def _revised(self, withdrawn: DataFrame, added: DataFrame) -> DataFrame:
+        """The report after some standing verdicts gave way to others."""
+        totals = self._report.read().drop("precision")
+        for verdicts, sign in ((withdrawn, -1), (added, 1)):
+            bands = evaluation.band_report(verdicts)
+            totals = totals.union(
+                bands.select("similarity_range", sign * bands.num_samples, sign * bands.num_true)
+            )
+        pairs, true = F.sum("num_pairs"), F.sum("num_true")
+        return totals.groupBy("similarity_range").agg(
+            pairs.alias("num_pairs"),
+            true.alias("num_true"),
+            F.try_divide(true, pairs).alias("precision"),
+        )
 
     def _merge(self, batch: DataFrame, batch_id: int) -> None:
-        self._standing.upsert(batch_id, batch)
-        self._report.advance(batch_id, self._summarize())
+        # The report goes first: a replay must still find the verdicts that this batch replaces.
+        news = materialize(_standing_verdicts(batch))
+        before = materialize(self._standing.read(news))
+        after = _standing_verdicts(before.unionByName(news))
+        self._report.advance(batch_id, self._revised(before, after).coalesce(1))
+        self._standing.upsert(batch_id, news)

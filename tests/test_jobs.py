@@ -11,10 +11,10 @@ from colophon.plans import duplicates, ingestion, publishers
 from colophon.plans.stages import Stages
 from colophon.queries import deliveries, dump
 from colophon.sources import snapshots
-from colophon.sources.csv_tables import read_csv, read_pairs
-from colophon.sources.tables import table_path
+from colophon.sources.csv_tables import read_csv, read_pairs, write_csv
+from colophon.sources.tables import table_path, write_parquet
 from tests import brute_force
-from tests.helpers import bag, fail_once, tar_bytes
+from tests.helpers import bag, fail_once, frame, tar_bytes
 
 
 def check_pairs(spark, pairs, results_dir):
@@ -82,13 +82,46 @@ def test_a_stage_runs_again_when_anything_it_depends_on_changed(spark, tmp_path)
     assert run(source="b", setting=2) == ["first", "second", "third"]
 
 
-def test_ingest_notices_a_new_archive(spark, tmp_path):
+def test_ingest_reads_only_unfinished_new_or_changed_archives(spark, tmp_path, monkeypatch):
+    def deliver(name, publisher):
+        members = [("a.csv", f"id,publisher\n1,{publisher}\n".encode()), ("empty.csv", b"")]
+        (tmp_path / "in" / name).write_bytes(tar_bytes(members))
+
+    def noting(archives, *settings, scan=ingestion.scan_archives):
+        opened.extend(path[-1] for path in archives.files["path"].to_pylist())
+        return scan(archives, *settings)
+
+    def ingest(source="in"):
+        opened.clear()
+        raw = ingestion.ingest_archives(spark, str(tmp_path / source), str(tmp_path), group_bytes=1)
+        found = "".join(sorted(row.publisher for row in raw.collect()))
+        return "".join(opened), found, spark.read.parquet(str(tmp_path / "skipped")).count()
+
+    opened = []
     (tmp_path / "in").mkdir()
-    for count in (1, 2):
-        (tmp_path / f"in/{count}.tar").write_bytes(tar_bytes([("a.csv", b"id,publisher\n1,A\n")]))
-        for _ in range(2):
-            raw = ingestion.ingest_archives(spark, str(tmp_path / "in"), str(tmp_path))
-            assert raw.count() == count
+    for name in "abc":
+        deliver(name, name.upper())
+    monkeypatch.setattr(ingestion, "scan_archives", noting)
+    fail_once(monkeypatch, ingestion, "write_parquet", after=True, skip=3)
+    with pytest.raises(RuntimeError, match="on purpose"):
+        ingest()
+
+    assert ingest() == ("bc", "ABC", 3)
+    assert ingest() == ("", "ABC", 3)
+    deliver("d", "D")
+    deliver("a", "Z")
+    assert ingest() == ("ad", "BCDZ", 4)
+    assert ingest("in/c") == ("", "C", 1)
+
+
+@pytest.mark.parametrize("write", [write_parquet, write_csv])
+def test_whole_numbers_under_any_name_can_be_the_blocks(spark, tmp_path, write):
+    rows = [("br/1", "Acme", 3), ("br/2", "ACME", 3), ("br/3", "Lone", -1), ("br/4", "LONE", -1)]
+    write(frame(spark, rows, "entry_id string, literal string, shelf int"), str(tmp_path / "names"))
+
+    pairs = duplicates.match_names(spark, str(tmp_path / "names"), str(tmp_path), block="shelf")
+
+    assert bag(pairs) == {("ACME", 1.0, "Acme", "br/2", "br/1"): 1}
 
 
 def test_a_job_does_not_replace_files_that_no_job_wrote(spark, tmp_path):
@@ -119,7 +152,7 @@ def test_compaction_removes_its_own_files_only_after_success(
     assert len(left_behind) > 50
     assert bag(compact()) == bag(dump.raw_table(spark, sample_dir))
     assert len(list(tmp_path.glob("merged/*.parquet"))) == 1
-    assert set((tmp_path / "work").rglob("*.parquet")) == left_behind
+    assert [path.name for path in (tmp_path / "work").rglob("*.parquet")] == ["foreign.parquet"]
 
 
 def test_prepare_reports_and_replaces_its_output(spark, sample_dir, odd_dir, tmp_path):
@@ -148,8 +181,9 @@ def test_a_stopped_merge_leaves_the_old_table_and_can_be_repeated(
 
     table = snapshots.SnapshotTable(spark, str(tmp_path / "merged_publishers"), schemas.PUBLISHERS)
     assert bag(table.read()) == bag(spark.read.parquet(inputs[0]))
-    for _ in range(2):
+    for _ in range(3):
         assert bag(publishers.upsert_publishers(spark, *inputs, str(tmp_path))) == expected
+    assert len(list((tmp_path / "merged_publishers").iterdir())) == 2
 
 
 def test_commands_feed_each_other(spark, sample_dir, tmp_path, capsys):
