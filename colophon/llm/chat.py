@@ -48,8 +48,8 @@ class _Template:
             strings, tokens, learnt = [], [], []
             for speaker, text, body in zip(speakers, texts, bodies):
                 own = speaker == assistant
-                role = "assistant" if own else SYSTEM if speaker == SYSTEM else f"user name={speaker}"
-                header = f"{role}\n"
+                role = SYSTEM if speaker == SYSTEM else f"user name={speaker}"
+                header = "assistant\n" if own else f"{role}\n"
                 strings += TURN_START, header, text, TURN_END, "\n"
                 tokens += self._start, self._encode_label(header), body
                 tokens += self._start + 1, self._encode_label("\n")
@@ -140,10 +140,12 @@ def rotate_perspectives(
 
     Repeated rows count once. Turns with the same number go by speaker and text, and those without
     one come last. A null text is empty, a null speaker is ``unknown``, and null conversation ids
-    form one conversation. With nobody but ``system`` there is no example. Other columns are ignored.
+    form one conversation. With nobody but ``system`` there is no example. Other columns are
+    ignored.
     """
     dialogues = _dialogues(turns, speaker, max_chars)
-    tokenizer_json = turns.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    context = turns.sparkSession.sparkContext
+    tokenizer_json = context.broadcast(Path(tokenizer_file).read_text("utf-8"))
 
     def render(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         template = _Template(tokenizer_json.value)

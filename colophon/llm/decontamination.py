@@ -77,7 +77,7 @@ def _probe(docs: DataFrame, windows: DataFrame) -> DataFrame:
 
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
-    """Per text with a hit: its key, word ``spans``, ``item_ids``, ``n_hit`` and ``contaminated``."""
+    """Per text with a hit: key, word ``spans``, ``item_ids``, ``n_hit`` and ``contaminated``."""
     with staging(docs.sparkSession) as stage:
         windows = stage(_benchmark_windows(benchmark, overlap.window_words))
         num_scans = max(math.ceil(windows.count() / overlap.broadcast_windows), 1)

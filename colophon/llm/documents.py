@@ -4,7 +4,7 @@ Operators work on ``doc_id`` and ``text`` alone, so other columns can have any n
 unique or present: a row is known by its id together with its ``version``, a hash of its text.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,11 +20,17 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 
 
 def with_findings(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
-    """Join ``findings`` on :data:`KEY`. Each row's own columns are set apart in the struct ``doc``."""
+    """Join ``findings`` on :data:`KEY`, with each row's own columns in the struct ``doc``."""
     rows = docs.select("doc_id", F.xxhash64("text").alias("version"), F.struct("*").alias("doc"))
     return attach(rows, findings, KEY, how)
 
 
+def one_of_each(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per ``key``. Only rows whose count ``equals`` is above 1 are shuffled for that."""
+    repeated = F.coalesce(F.col("equals") > 1, F.lit(False))
+    return rows.where(~repeated).union(rows.where(repeated).dropDuplicates(list(key)))
+
+
 def rewritten(rows: DataFrame, changes: Mapping[str, Column]) -> DataFrame:
     """Unpack the struct ``doc``; ``changes`` replace its columns or are added after them.
 

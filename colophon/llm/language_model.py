@@ -135,7 +135,7 @@ class Vocabulary:
         return np.where(listed, ranks, self.num_listed + (tokens & NUM_ENDINGS - 1)), ranks
 
     def symbol_frequencies(self) -> np.ndarray:
-        """The smoothed count of each symbol; zero for those that a small vocabulary leaves unused."""
+        """The smoothed count of each symbol; zero for those that a small corpus leaves unused."""
         listed = self.counts[: self.num_listed] + 1
         return np.concatenate([listed, np.zeros(self.num_listed - len(listed)), self.ending_mass])
 

@@ -12,14 +12,13 @@ the threshold. The groups are the connected components of these links. They are
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from colophon.batches import Runs, map_groups, to_lists
+from colophon.batches import Runs, map_groups, split_groups, to_lists
 from colophon.llm.hashing import ShingleSets, text_chunks
 from colophon.llm.staging import Stage
 from colophon.operators.components import connected_components, smallest_connected
@@ -173,8 +172,7 @@ def _merge_in_tiles(
 ) -> Iterator[pa.RecordBatch]:
     """Links between components, at most one per component and tile."""
     merges = []
-    for start, end in pairwise([0, *np.flatnonzero(np.diff(tiles)) + 1, len(batch)]):
-        tile = batch[start:end]
+    for tile in split_groups(batch, tiles):
         sizes = tile["size"].to_numpy()
         components, nodes = np.unique(tile["component"].to_numpy(), return_inverse=True)
         overlaps = _overlaps(tile["shingles"].flatten().to_numpy(), sizes)
@@ -227,3 +225,12 @@ def linked_items(
         "src long, dst long",
     )
     return merged(labels, merges.distinct())
+
+
+def first_documents(items: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(digest, first_doc)``: for each of the ``items``, the smallest ``doc_id`` in its group."""
+    labelled = items.join(labels, "item", "left").select(
+        "digest", "doc_id", F.coalesce("component", "item").alias("component")
+    )
+    firsts = labelled.groupBy("component").agg(F.min("doc_id").alias("first_doc"))
+    return attach(labelled, firsts, ["component"]).select("digest", "first_doc")

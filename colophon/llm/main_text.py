@@ -2,7 +2,8 @@
 
 Each line's ratio of text to tags is smoothed with a Gaussian, and a two-means threshold separates
 the content regions from the rest. Smoothing blurs where a region ends, so the regions are then
-snapped to the element that holds them, which keeps an article's short lines and drops its neighbours.
+snapped to the element that holds them, which keeps an article's short lines and drops its
+neighbours.
 """
 
 from collections import Counter
@@ -59,13 +60,12 @@ def _eligible(page: Page, chars: np.ndarray) -> np.ndarray:
     """
     headlines = np.array([line.block.tag == "h1" for line in page.lines])
     half = chars.sum() / 2
-    furniture = [
-        block
-        for block in page.blocks
-        if block.is_furniture
-        and block.tag not in ("body", "main", "h1")
-        and not (headlines[(span := slice(block.first, block.stop))].any() and chars[span].sum() > half)
-    ]
+
+    def wraps_article(block: Block) -> bool:
+        span = slice(block.first, block.stop)
+        return block.tag in ("body", "main") or headlines[span].any() and chars[span].sum() > half
+
+    furniture = [block for block in page.blocks if block.is_furniture and not wraps_article(block)]
     in_article = _within(page, (block for block in page.blocks if block.is_article))
     titles = in_article & [line.block.tag in HEADINGS for line in page.lines]
     in_header = _within(page, (block for block in furniture if block.is_header))
@@ -101,7 +101,8 @@ def _article_span(page: Page, chars: np.ndarray, eligible: np.ndarray, content:
     if articles := [block for block in _lineage(best) if block.is_article]:
         parts = articles[-1:]
     elif best.style or best.tag == "section":
-        parts = [each for each in page.blocks if each.parent is best.parent and each.look == best.look]
+        siblings = (block for block in page.blocks if block.parent is best.parent)
+        parts = [block for block in siblings if block.look == best.look]
     else:
         parts = [best]
     first, stop = parts[0].first, parts[-1].stop
@@ -128,15 +129,16 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
 
     def belongs(number: int) -> bool:
         line = page.lines[number]
+        tag = line.block.tag
         if line.link_chars > _LINK_SHARE * len(line.text):
-            return line.block.tag == "h1" or in_region[number] and line.block.tag in {"p", *HEADINGS}
-        return line.block.look in looks or line.block.tag in PROSE or _container(line).is_article
+            return tag == "h1" or in_region[number] and (tag == "p" or tag in HEADINGS)
+        return line.block.look in looks or tag in PROSE or _container(line).is_article
 
     return "\n".join(page.lines[n].text for n in span if eligible[n] and belongs(n))
 
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
-    """``(page_id, url, text, n_chars)`` for each row of ``(page_id, url, html)``, without a shuffle.
+    """``(page_id, url, text, n_chars)`` for each row of ``(page_id, url, html)``, with no shuffle.
 
     ``text`` is the article without menus, headers, footers, sidebars, notices, adverts, forms,
     scripts and reader comments. Character references are decoded, white space in a block becomes

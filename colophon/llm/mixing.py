@@ -8,17 +8,16 @@ Seeded draws then pick that many documents of each length.
 import random
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from colophon.batches import map_groups
+from colophon.batches import map_groups, split_groups
 from colophon.lineage import materialize
 from colophon.llm.columns import words_of
-from colophon.llm.documents import KEY, with_findings
+from colophon.llm.documents import KEY, one_of_each, rewritten, with_findings
 from colophon.llm.staging import staging
 from colophon.operators.skew import attach, number_rows
 
@@ -103,10 +102,10 @@ def fit_budget(
 def _fit_sources(batch: pa.RecordBatch, sources: np.ndarray, seed: int) -> Iterator[pa.RecordBatch]:
     """Add each length's ``quota``. A source of n words has at most sqrt(2n) different lengths."""
     quotas = []
-    for start, end in pairwise([0, *np.flatnonzero(np.diff(sources)) + 1, len(batch)]):
-        lengths, counts = (batch[name][start:end].to_numpy() for name in ("size", "count"))
-        draws = random.Random(f"{seed}:{batch['label'][start].as_py()}")
-        quotas.append(fit_budget(lengths, counts, batch["rest"][start].as_py(), draws))
+    for source in split_groups(batch, sources):
+        lengths, counts = source["size"].to_numpy(), source["count"].to_numpy()
+        draws = random.Random(f"{seed}:{source['label'][0].as_py()}")
+        quotas.append(fit_budget(lengths, counts, source["rest"][0].as_py(), draws))
     yield batch.select(["source", "size", "count"]).append_column(
         "quota", pa.array(np.concatenate(quotas))
     )
@@ -207,10 +206,9 @@ def mix_sources(
     The column ``copy`` numbers a document's appearances from 1; it replaces one of that name.
     Rows that agree in id, text and source are interchangeable, and one stands for them all.
     """
-    plan = _planned(docs, weights, budget_share, max_passes, seed).where("copies > 0")
-    taken = plan.groupBy(*KEY, "source").agg(F.sum("copies").alias("copies"))
-    rows = with_findings(docs, taken, "inner").where(F.col("doc.source").eqNullSafe(F.col("source")))
-    numbered = rows.dropDuplicates([*KEY, "source"]).withColumn(
-        "copy", F.explode(F.sequence(F.lit(1), "copies"))
-    )
-    return numbered.select(F.col("doc").withField("copy", F.col("copy")).alias("doc")).select("doc.*")
+    plan = _planned(docs, weights, budget_share, max_passes, seed)
+    key = [*KEY, "source"]
+    taken = plan.groupBy(key).agg(F.sum("copies").alias("copies"), F.count("*").alias("equals"))
+    rows = with_findings(docs, taken.where("copies > 0"), "inner").where("doc.source <=> source")
+    numbered = one_of_each(rows, key).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return rewritten(numbered, {"copy": F.col("copy")})

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from colophon.lineage import materialize
 from colophon.llm import linking
-from colophon.llm.documents import KEY, keyed_texts, with_findings
+from colophon.llm.documents import KEY, keyed_texts, one_of_each, with_findings
 from colophon.llm.hashing import ShingleSets, text_chunks
 from colophon.llm.staging import staging
 from colophon.operators.skew import attach
@@ -108,12 +108,8 @@ def _grouped(docs: DataFrame, sketching: Sketching) -> DataFrame:
         )
         labels = linking.linked_items(postings, sets, sketching.threshold, stage, screen)
 
-        labelled = items.join(labels, "item", "left").select(
-            "digest", "doc_id", F.coalesce("component", "item").alias("component")
-        )
-        leaders = labelled.groupBy("component").agg(F.min("doc_id").alias("leader"))
-        by_digest = attach(labelled, leaders, ["component"]).select("digest", "leader")
-        component_id = F.coalesce("leader", "doc_id")
+        by_digest = linking.first_documents(items, labels)
+        component_id = F.coalesce("first_doc", "doc_id")
         return materialize(
             attach(sketched, by_digest, ["digest"], "left").select(
                 *KEY,
@@ -142,8 +138,6 @@ def drop_near_duplicates(docs: DataFrame, sketching: Sketching = Sketching()) ->
 
     Of rows with the same id and text, one stays.
     """
-    verdicts = _grouped(docs, sketching).groupBy(*KEY, "kept").agg(F.count("*").alias("copies"))
-    unusual = verdicts.where("NOT kept OR copies > 1")
-    rows = with_findings(docs, unusual, "left").where(F.coalesce("kept", F.lit(True)))
-    single = rows.where(F.isnull("copies"))
-    return single.union(rows.where("copies > 1").dropDuplicates(KEY)).select("doc.*")
+    verdicts = _grouped(docs, sketching).groupBy(*KEY, "kept").agg(F.count("*").alias("equals"))
+    rows = with_findings(docs, verdicts.where("NOT kept OR equals > 1"), "left")
+    return one_of_each(rows.where(F.coalesce("kept", F.lit(True))), KEY).select("doc.*")

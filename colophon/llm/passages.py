@@ -41,8 +41,9 @@ class Repeats:
     """What counts as a repeated passage.
 
     That is a line of at least ``paragraph_words`` words whose similarity to another reaches
-    ``threshold``, or any ``run_words`` words in a row that recur exactly. A pair of paragraphs right
-    at the threshold is found with the chance ``recall``, using at most ``max_hashes`` hash functions.
+    ``threshold``, or any ``run_words`` words in a row that recur exactly. A pair of paragraphs
+    right at the threshold is found with the chance ``recall``, using at most ``max_hashes`` hash
+    functions.
     """
 
     threshold: float = 0.75
@@ -155,7 +156,7 @@ def _with_first_doc(runs: DataFrame) -> DataFrame:
 
 
 def _colliding_stretches(texts: DataFrame, repeats: Repeats, stage: Stage) -> DataFrame:
-    """Stretches that share their anchor, with ``first_doc`` and whether its stretches are ``varied``."""
+    """Stretches that share an anchor, with ``first_doc`` and whether they are ``varied``."""
     with staging(texts.sparkSession) as hold:
         find = partial(_stretches, repeats=repeats)
         stretches = hold(_scan(texts, find, "anchor long, content long"))
@@ -174,16 +175,6 @@ def _repeated_windows(excerpts: DataFrame, repeats: Repeats, stage: Stage) -> Da
     return _with_first_doc(windows).where(_is_later()).withColumns(in_document)
 
 
-def _repeated_paragraphs(paragraphs: DataFrame, items: DataFrame, labels: DataFrame) -> DataFrame:
-    """The paragraphs outside the first document of their component."""
-    labelled = items.join(labels, "item", "left").select(
-        "digest", "doc_id", F.coalesce("component", "item").alias("component")
-    )
-    firsts = labelled.groupBy("component").agg(F.min("doc_id").alias("first_doc"))
-    by_digest = attach(labelled, firsts, ["component"]).select("digest", "first_doc")
-    return attach(paragraphs, by_digest, ["digest"]).where(_is_later())
-
-
 def find_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     """``(doc_id, version, cuts, n_paragraphs)`` for each text with a passage to remove.
 
@@ -211,8 +202,9 @@ def find_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
             postings, stage(sets.dropDuplicates(["item"])), repeats.threshold, stage
         )
 
+        paragraphs = attach(paragraphs, linking.first_documents(items, labels), ["digest"])
         cuts = [
-            _repeated_paragraphs(paragraphs, items, labels).select(*_PLACE, "digest"),
+            paragraphs.where(_is_later()).select(*_PLACE, "digest"),
             stretches.where(_is_later()).select(_PLACE),
             _repeated_windows(excerpts.dropna(subset="anchor"), repeats, stage).select(_PLACE),
         ]

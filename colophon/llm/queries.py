@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colophon.llm import chat, decontamination, mixing, near_duplicates, passages, quality, urls, warc
+from colophon.llm import decontamination, mixing, near_duplicates, passages, quality, urls, warc
+from colophon.llm.chat import rotate_perspectives
 from colophon.llm.language_model import LanguageModel
 from colophon.llm.main_text import extract_main_text
 from colophon.operators.skew import attach
@@ -34,9 +35,9 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each conversation from each participant's side, tokenised with a file in ``TOKENIZER_DIR``."""
+    """Each conversation from every speaker's side, tokenised by a file in ``TOKENIZER_DIR``."""
     turns = read_corpus_table(spark, data_dir, "conversations")
-    return chat.rotate_perspectives(turns, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    return rotate_perspectives(turns, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +115,7 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document is benchmark text, with a digest of the items that it comes from."""
+    """How much of each document is benchmark text, with a digest of the items that it has."""
     report = decontamination.contamination_report(
         read_corpus_table(spark, data_dir, "documents"),
         read_corpus_table(spark, data_dir, "benchmark"),

@@ -53,7 +53,7 @@ def _softmax(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
 
 
 class Network:
-    """Views on one flat vector of ``weights``, so that vectors can be averaged and updated whole."""
+    """Views on one flat vector of ``weights``, which can be averaged and updated as a whole."""
 
     def __init__(self, shape: Shape, weights: np.ndarray) -> None:
         self.shape, self.weights = shape, weights
@@ -100,7 +100,7 @@ class Network:
 
 
 class Window:
-    """A forward pass over ``inputs`` and ``targets``, each with a row per step and a column per lane."""
+    """A forward pass over ``inputs`` and ``targets``, with a row per step, a column per lane."""
 
     def __init__(
         self, network: Network, state: np.ndarray, inputs: np.ndarray, targets: np.ndarray
@@ -139,14 +139,15 @@ class Window:
         self._class_odds = network.to_class @ self._outputs.T
         self._member_odds = np.empty((shape.class_size, len(targets)), outputs.dtype)
         for number, run in self._runs.items():
-            np.matmul(network.to_member[number], self._outputs[run].T, out=self._member_odds[:, run])
+            layer = network.to_member[number]
+            np.matmul(layer, self._outputs[run].T, out=self._member_odds[:, run])
         logs = np.empty(len(targets), outputs.dtype)
         logs[self._order] = _softmax(self._class_odds, self._classes)
         logs[self._order] += _softmax(self._member_odds, self._members)
         return logs
 
     def gradient(self, counted: np.ndarray) -> np.ndarray:
-        """The gradient of the summed loss at the ``counted`` positions, cut off at the window's start.
+        """The gradient of the loss at the ``counted`` positions, cut off at the window's start.
 
         It uses up the window's probabilities, so it can be taken once.
         """
@@ -172,7 +173,8 @@ class Window:
     def _back_through_steps(self, pulls: np.ndarray, slopes: Network) -> None:
         network, size = self._network, self._network.shape.hidden
         num_steps, lanes = self._inputs.shape
-        drives, later = np.empty((num_steps, 3 * size, lanes), pulls.dtype), network.blank_state(lanes)
+        drives = np.empty((num_steps, 3 * size, lanes), pulls.dtype)
+        later = network.blank_state(lanes)
         for step in reversed(range(num_steps)):
             (before, echo, gates, candidate), drive = self._steps[step], drives[step]
             pull = later + pulls[step].T

@@ -10,6 +10,8 @@ from colophon.sources.tables import staged
 
 Stage = Callable[[DataFrame], DataFrame]
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 @contextmanager
 def staging(spark: SparkSession) -> Iterator[Stage]:
@@ -21,7 +23,7 @@ def staging(spark: SparkSession) -> Iterator[Stage]:
     with ExitStack() as tables:
 
         def stage(rows: DataFrame) -> DataFrame:
-            with overridden(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+            with overridden(spark, _RELEASE_SHUFFLES, "true"):
                 return tables.enter_context(staged(rows))
 
         yield stage

@@ -121,8 +121,8 @@ def host_reputation(
 ) -> DataFrame:
     """``(site, domain, suffix, n_labelled, bad_share, bad_share_low)`` for each host.
 
-    ``pages`` has a ``url``; ``outcomes`` has a ``url`` and the boolean ``bad``, and each of its rows
-    counts unless that is null. The shares are the posterior mean and its lower bound.
+    ``pages`` has a ``url``; ``outcomes`` has a ``url`` and the boolean ``bad``, and each of its
+    rows counts unless that is null. The shares are the posterior mean and its lower bound.
     """
     seen = outcomes.select("url", "bad").unionByName(pages.select("url"), allowMissingColumns=True)
     counted = seen.groupBy(_site(host_of("url")).alias("site")).agg(

@@ -1,8 +1,8 @@
 """Write web archives (WARC 1.1), make them seekable, and read them by their index.
 
 An archive that was gzipped as a whole can only be read from its start, by one task. Normalising
-inflates it once and rewrites each record as a gzip member of its own, with a sidecar that says where
-each member lies. From then on any task can read any record.
+inflates it once and rewrites each record as a gzip member of its own, with a sidecar that says
+where each member lies. From then on any task can read any record.
 """
 
 import gzip
@@ -38,6 +38,7 @@ FIELDS = {
     "page_id": "warc-page-id",
 }
 
+_INDEXED = ("record_id", "record_type", "url")
 _LINE, _BLANK_LINE = "\r\n", "\r\n\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HEADER_FIELD = re.compile(r"^([^\s:]+):[ \t]*([^\r\n]*)", re.MULTILINE)
@@ -163,7 +164,7 @@ def _normalise_file(source: str, folder: str, name: str, level: int) -> dict:
         try:
             for fields, member in split_into_members(stream, level):
                 entry = {"archive": name, "offset": report["n_bytes"], "length": len(member)}
-                entry |= {key: fields.get(FIELDS[key]) for key in ("record_id", "record_type", "url")}
+                entry |= {key: fields.get(FIELDS[key]) for key in _INDEXED}
                 archive.write(member)
                 index.write(f"{json.dumps(entry)}\n".encode())
                 report["n_records"] += 1

@@ -1,8 +1,8 @@
 """From raw documents to a training mix: clean, deduplicate, decontaminate and weigh the sources.
 
-Part of :mod:`colophon.llm`. Each stage takes what the one before it kept. Null and blank texts go in
-the first stage and repeated rows in the second; other columns are carried along, and an empty table
-stays empty.
+Part of :mod:`colophon.llm`. Each stage takes what the one before it kept. Null and blank texts go
+in the first stage and repeated rows in the second; other columns are carried along, and an empty
+table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -33,7 +33,9 @@ def rotated(spark, rows, tokenizer_file, **options):
 def learnt_texts(example, tokenizer):
     """What an example teaches, after checking that its tokens and its text say the same."""
     spans = [example.text[start:end] for start, end in example.loss_spans]
-    masked = [token for token, learnt in zip(example.input_ids, example.loss_mask, strict=True) if learnt]
+    masked = [
+        token for token, learnt in zip(example.input_ids, example.loss_mask, strict=True) if learnt
+    ]
     assert tokenizer.decode(example.input_ids) == example.text
     assert tokenizer.decode(masked) == "".join(spans)
     return [span.removesuffix(TURN_END) for span in spans]
@@ -89,4 +91,5 @@ def test_every_sample_turn_is_learnt_once(spark, sample_dir, tokenizer):
 
     examples = queries.chat_perspectives(spark, sample_dir).collect()
 
-    assert {(row.conv_id, row.speaker): learnt_texts(row, tokenizer) for row in examples} == expected
+    learnt = {(row.conv_id, row.speaker): learnt_texts(row, tokenizer) for row in examples}
+    assert learnt == expected

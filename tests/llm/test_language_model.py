@@ -42,19 +42,22 @@ def check_counts(scores, rows, training_texts):
 
     counts = Counter(token for text in training_texts for token in tokens(text))
     total = counts.total()
+    smoothed = total + len(counts) + 1
     expected = [
         (
             doc_id,
             len(tokens(text)),
             sum(token in counts for token in tokens(text)),
             total,
-            sum(math.log10((counts[token] + 1) / (total + len(counts) + 1)) for token in tokens(text)),
+            sum(math.log10((counts[token] + 1) / smoothed) for token in tokens(text)),
         )
         for doc_id, text in rows
     ]
     found = [(r.doc_id, r.n_tokens, r.n_known, r.train_tokens, r.base_score) for r in scores]
     assert sorted(found, key=repr) == [
-        (*exact, pytest.approx(base_score, 1e-9)) for *exact, base_score in sorted(expected, key=repr)
+        (*exact, pytest.approx(base_score, 1e-9)) for *exact, base_score in sorted(
+            expected, key=repr
+        )
     ]
     assert all(-math.inf < row.score < 0 for row in scores)
 
@@ -65,13 +68,18 @@ def test_gradient_matches_finite_differences():
     state, counted = draws.normal(size=(TINY.hidden, 5)), draws.random((6, 5)) < 0.8
 
     def loss(weights):
-        return -Window(Network(TINY, weights), state, inputs, targets).log_probabilities[counted].sum()
+        window = Window(Network(TINY, weights), state, inputs, targets)
+        return -window.log_probabilities[counted].sum()
 
     steps = 1e-6 * np.eye(len(network.weights))
-    slopes = [(loss(network.weights + step) - loss(network.weights - step)) / 2e-6 for step in steps]
+    slopes = [
+        (loss(network.weights + step) - loss(network.weights - step)) / 2e-6 for step in steps
+    ]
 
     assert END in inputs[1:]
-    assert Window(network, state, inputs, targets).gradient(counted) == pytest.approx(slopes, abs=1e-6)
+    assert Window(network, state, inputs, targets).gradient(counted) == pytest.approx(
+        slopes, abs=1e-6
+    )
 
 
 def test_state_is_carried_through_a_document_and_no_further():
@@ -86,7 +94,9 @@ def test_state_is_carried_through_a_document_and_no_further():
 
 def test_the_network_learns_what_came_several_steps_before():
     draws = np.random.default_rng(3)
-    symbols = np.concatenate([[first, 3, 3, 3, first + 3, END] for first in draws.integers(1, 3, 4000)])
+    symbols = np.concatenate(
+        [[first, 3, 3, 3, first + 3, END] for first in draws.integers(1, 3, 4000)]
+    )
     network = Network.initial(Shape(2, 3, 4, 8), np.bincount(symbols), seed=0)
 
     Learner(network, rate=0.02, window_steps=12, max_lanes=4).learn(symbols)
@@ -126,6 +136,8 @@ def test_odd_rows_and_joined_counts_give_the_same_scores(spark):
 
 
 def test_a_model_without_training_text_still_scores(spark):
-    model, rows = LanguageModel.fit(documents(spark, []), Training(stages=1)), [(1, "a b"), (2, None)]
+    model, rows = LanguageModel.fit(documents(spark, []), Training(stages=1)), [
+        (1, "a b"), (2, None)
+    ]
 
     check_counts(model.score(documents(spark, rows)).collect(), rows, [])

@@ -28,17 +28,20 @@ PARTS = {
     "remarks": "".join(f"<div><b>Kim</b><p>{_WRITER.text(35)}</p></div>" for _ in range(5)),
     "form": "<form><p>Join our list today.</p><label>Mail</label><input><button>Go</button></form>",
 }
+FRAGMENTS = "<p> </p> <td> <li> </div> <div> <h1> <a> <![x <![ <! & > x <".split()
 LAYOUTS = {
     "semantic": "<header><h1>Site</h1><nav>{links}</nav></header><main><article><header>{title}"
     "</header>{start}<aside>{blurb}</aside>{rest}<footer>{blurb}</footer></article>"
     '<section id="comments"><article>{remarks}</article></section></main><footer>{blurb}</footer>',
-    "named": '<div class="cookieNotice">{blurb}</div><div class="page has-sidebar"><div class="post">'
-    '{title}{start}<div class="ad-slot">{blurb}</div>{rest}{form}</div><div class="comment-list">'
-    '{remarks}</div><div id="sidebar"><p>{blurb}</p>{links}</div></div>',
-    "unnamed": "<div>{links}</div><div>{blurb}</div><div><div>{title}{body}</div><div>{remarks}</div>"
-    "<div><p>{blurb}</p>{links}</div></div><div>{blurb}</div>",
-    "headline apart": "<div>{links}</div><div>{title}<div>{divs}</div>{links}</div><div>{blurb}</div>",
-    "sections": "{links}<div>{title}<section>{start}</section><section>{rest}</section></div>{links}",
+    "named": '<div class="cookieNotice">{blurb}</div><div class="page has-sidebar">'
+    '<div class="post">{title}{start}<div class="ad-slot">{blurb}</div>{rest}{form}</div>'
+    '<div class="comment-list">{remarks}</div><div id="sidebar"><p>{blurb}</p>{links}</div></div>',
+    "unnamed": "<div>{links}</div><div>{blurb}</div><div><div>{title}{body}</div>"
+    "<div>{remarks}</div><div><p>{blurb}</p>{links}</div></div><div>{blurb}</div>",
+    "headline apart": "<div>{links}</div><div>{title}<div>{divs}</div>{links}</div>"
+    "<div>{blurb}</div>",
+    "sections": "{links}<div>{title}<section>{start}</section><section>{rest}</section></div>"
+    "{links}",
     "table": "<table><tr><td>{links}<td>{title}{breaks}<td>{blurb}{links}<tr><td>{blurb}</table>",
     "flat": "{links}{title}{body}{links}<div>Made by hand.</div>",
     "wrapped in a form": "<form>{links}<div>{title}{body}</div><div>{blurb}</div></form>",
@@ -55,9 +58,9 @@ def test_only_the_article_is_left(layout):
 
 
 def test_references_and_white_space():
-    page = "<p> Fish &amp;\n\t<b>chi</b>ps&#33; &lt;p&gt; <a href=x>caf&eacute;</a> </p><p></p><p>Two"
+    page = "<p> Fish &amp;\n\t<b>chi</b>ps&#33; &lt;p&gt; <a href=x>caf&eacute;</a> </p>"
 
-    assert main_text(page) == "Fish & chips! <p> café\nTwo"
+    assert main_text(f"{page}<p></p><p>Two") == "Fish & chips! <p> café\nTwo"
 
 
 def test_smoothing_closes_gaps_and_blurs_edges():
@@ -67,18 +70,22 @@ def test_smoothing_closes_gaps_and_blurs_edges():
     assert np.flatnonzero(upper_cluster(smooth(ratios, 1.0))).tolist() == [3, 4, 5, 6, 7, 8, 9]
 
 
-@given(st.lists(st.sampled_from("<p> </p> <td> <li> </div> <div> <h1> <a> <![x <![ <! & > x <".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_broken_markup_never_raises(pieces):
     assert "  " not in main_text("".join(pieces))
 
 
 def test_odd_rows(spark):
     cases = [(None, ""), ("", ""), ("<nav>Home</nav>", ""), ("plain 😀", "plain 😀")]
-    cases += [("<div>" * 5000 + "deep", "deep"), ("<p>Go on." * 30_000, "\n".join(["Go on."] * 30_000))]
+    cases += [
+        ("<div>" * 5000 + "deep", "deep"), ("<p>Go on." * 30_000, "\n".join(["Go on."] * 30_000))
+    ]
     cases += [(f"a&#{'9' * 5000};", "a\ufffd"), cases[3]]
     rows = [(None, None, page, "clash") for page, _ in cases]
 
-    result = extract_main_text(frame(spark, rows, "page_id long, url string, html string, text string"))
+    result = extract_main_text(
+        frame(spark, rows, "page_id long, url string, html string, text string")
+    )
 
     assert bag(result) == Counter((None, None, text, len(text)) for _, text in cases)
 
@@ -90,4 +97,6 @@ def test_sample_pages(spark, sample_dir):
         blocks = (" ".join(html.unescape(block).split()) for block in re.split("<[^>]+>", article))
         expected[row["page_id"]] = "\n".join(filter(None, blocks))
 
-    assert dict(queries.page_articles(spark, sample_dir).select("page_id", "text").collect()) == expected
+    articles = queries.page_articles(spark, sample_dir)
+
+    assert dict(articles.select("page_id", "text").collect()) == expected

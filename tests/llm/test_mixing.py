@@ -19,7 +19,9 @@ def expected_targets(sizes):
     order = sorted(sizes, key=lambda source: (source is None, source))
     weights, targets = dict(zip(order, cycle((5, 2, 1)))), {}
     while True:
-        rate = (Fraction(3, 2) * sum(sizes.values()) - sum(targets.values())) / sum(weights.values())
+        rate = (Fraction(3, 2) * sum(sizes.values()) - sum(targets.values())) / sum(
+            weights.values()
+        )
         full = [source for source in weights if rate * weights[source] > 2 * sizes[source]]
         if not full:
             return targets | {source: rate * weight for source, weight in weights.items()}
@@ -73,8 +75,12 @@ def test_sample_corpus(spark, sample_dir):
 
 def test_hot_lengths_and_odd_rows_give_the_same_plan_however_they_are_split(spark, many_tasks):
     rows = [(n, "word " * (7 if n % 4 else n % 11), "b") for n in range(900)]
-    rows += [(1000 + n, "word " * n, source) for n, source in zip(range(90), cycle(["Z", "é", None]))]
-    rows += [(2000, None, "void"), (2001, "", "b"), (None, "a b", ""), (2002, "word " * 90_000, "c")]
+    rows += [
+        (1000 + n, "word " * n, source) for n, source in zip(range(90), cycle(["Z", "é", None]))
+    ]
+    rows += [
+        (2000, None, "void"), (2001, "", "b"), (None, "a b", ""), (2002, "word " * 90_000, "c")
+    ]
     rows += [rows[1]] * 30
     docs = documents(spark, rows)
     weights = mixing.cycling_weights(docs)
@@ -87,7 +93,7 @@ def test_hot_lengths_and_odd_rows_give_the_same_plan_however_they_are_split(spar
 
 
 def test_the_seed_picks_the_documents_of_the_mix(spark, many_tasks):
-    rows = [(n, "two words", "hot") for n in range(400)] + [(0, "two words", "hot")] * 200
+    rows = [(n % 300, "two words", "hot") for n in range(400)] + [(0, "two words", "hot")] * 200
     rows += [(500, "one", "rare"), (501, "left out", "unweighted"), (502, None, "rare")]
     weights = frame(spark, [("hot", 1.0), ("rare", 1.0)], "source string, weight double")
 

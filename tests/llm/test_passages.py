@@ -36,7 +36,9 @@ def expected_texts(rows):
         pieces = ["".join(char for _, char in run).strip() for gone, run in runs if not gone]
         return "\n".join(filter(None, pieces))
 
-    results = [(n, remains(text, marks) if any(marks) else text) for (n, text), marks in zip(rows, cut)]
+    results = [
+        (n, remains(text, marks) if any(marks) else text) for (n, text), marks in zip(rows, cut)
+    ]
     return sorted(results, key=repr)
 
 
@@ -64,7 +66,9 @@ def test_planted_passages_and_odd_rows(spark, many_tasks):
     result = remove_repeated_passages(documents(spark, rows)).cache()
 
     assert texts_by_id(result) == expected_texts(rows)
-    figures = {row.doc_id: (row.n_removed_paragraphs, row.n_removed_chars) for row in result.collect()}
+    figures = {
+        row.doc_id: (row.n_removed_paragraphs, row.n_removed_chars) for row in result.collect()
+    }
     assert figures[3] == (1, len(f"\n{paragraph}\nEnd.")) and figures[45] == (0, len(pasted) + 1)
     assert figures[0] == figures[82] == figures[len(texts) - 5] == (0, 0)
 

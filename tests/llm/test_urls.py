@@ -81,7 +81,9 @@ def test_the_fitted_prior_is_close_to_the_true_one(spark):
 
     posterior = draws.beta(3 + bad, 7 + sizes - bad, (4000, 600))
     assert hosts["bad_share"].to_numpy() == pytest.approx(posterior.mean(axis=0), abs=0.03)
-    assert hosts["bad_share_low"].to_numpy() == pytest.approx(np.quantile(posterior, 0.05, 0), abs=0.04)
+    assert hosts["bad_share_low"].to_numpy() == pytest.approx(
+        np.quantile(posterior, 0.05, 0), abs=0.04
+    )
 
 
 def test_every_sample_page_is_judged_and_labels_reach_their_hosts(spark, sample_dir):

@@ -18,10 +18,16 @@ def record(number, block):
 
 def test_pages_come_back_with_their_revisits(spark, sample_dir, tmp_path):
     rows = [tuple(row.values()) for row in stored_rows(sample_dir, "pages")]
-    payloads = ["é" * 500] * 40 + ["x" * 999] * 2 + [None, "", "\r\n\r\nWARC/1.1\r\n\r\n", "y" * 3**14]
-    rows += [(1000 + n, f"http://a.example/{n}\r\nWARC-Type: x", html) for n, html in enumerate(payloads)]
+    payloads = ["é" * 500] * 40 + ["x" * 999] * 2 + [
+        None, "", "\r\n\r\nWARC/1.1\r\n\r\n", "y" * 3**14
+    ]
+    rows += [
+        (1000 + n, f"http://a.example/{n}\r\nWARC-Type: x", html) for n, html in enumerate(payloads)
+    ]
     rows += [rows[-7], rows[-8], (2000, None, "z"), (None, None, "é" * 500)]
-    pages = frame(spark, [(*row, 0) for row in rows], "page_id long, url string, html string, digest int")
+    pages = frame(
+        spark, [(*row, 0) for row in rows], "page_id long, url string, html string, digest int"
+    )
     pages.repartition(3).write.parquet(str(tmp_path / "pages.parquet"))
 
     expected = Counter()
@@ -58,7 +64,9 @@ def test_each_record_becomes_a_member_that_the_sidecar_finds(spark, tmp_path):
     assert len(report) == len(archives)
     for row in report:
         name, packed = row.source.partition("/in/")[2], (target / row.archive).read_bytes()
-        entries = map(json.loads, (target / (row.archive + warc.INDEX_SUFFIX)).read_text().splitlines())
+        entries = map(
+            json.loads, (target / (row.archive + warc.INDEX_SUFFIX)).read_text().splitlines()
+        )
         members = [packed[entry["offset"] :][: entry["length"]] for entry in entries]
         assert list(map(gzip.decompress, members)) == records[: archives[name][1]]
         assert (row.n_records, row.n_bytes) == (len(members), len(packed))
