@@ -26,7 +26,7 @@ from colophon.batches import to_lists
 from colophon.lineage import materialize
 from colophon.llm.hashing import Words, text_chunks
 from colophon.llm.recurrent import END, Learner, Network, Shape
-from colophon.llm.staging import staging
+from colophon.llm.staging import lean_execution, staging
 from colophon.operators.skew import attach
 from colophon.sources.folders import workspace
 from colophon.sources.tables import write_parquet
@@ -156,8 +156,10 @@ def _train_stage(
             weighted = np.append(network.weights.astype(np.float64), 1) * seen
             yield pa.record_batch({"weighted": [weighted.tobytes()]})
 
-    results = texts.mapInArrow(learn, "weighted binary").rdd.map(lambda row: np.frombuffer(row[0]))
-    summed = results.treeAggregate(np.zeros(1), add, add, depth=3)
+    with lean_execution(texts.sparkSession):
+        results = texts.mapInArrow(learn, "weighted binary").rdd
+        vectors = results.map(lambda row: np.frombuffer(row.weighted))
+        summed = vectors.treeAggregate(np.zeros(1), add, add, depth=3)
     return (summed[:-1] / summed[-1]).astype(np.float32) if summed[-1] else weights
 
 
@@ -199,9 +201,9 @@ class LanguageModel:
         """
         spark = docs.sparkSession
         counted = docs.select("text").mapInArrow(_count_tokens, "token long, count long")
-        counts = write_parquet(
-            counted.groupBy("token").agg(F.sum("count").alias("count")), workspace(spark, "counts")
-        )
+        with lean_execution(spark):
+            counts = counted.groupBy("token").agg(F.sum("count").alias("count"))
+            counts = write_parquet(counts, workspace(spark, "counts"))
         vocabulary = Vocabulary.of(counts, training)
         shared = spark.sparkContext.broadcast(vocabulary)
         frequencies = vocabulary.symbol_frequencies()

@@ -10,7 +10,19 @@ from colophon.sources.tables import staged
 
 Stage = Callable[[DataFrame], DataFrame]
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LEAN_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+}
+
+
+@contextmanager
+def lean_execution(spark: SparkSession) -> Iterator[None]:
+    """Within a block, texts reach Python in small batches and shuffle files go with their job."""
+    with ExitStack() as settings:
+        for key, value in _LEAN_SETTINGS.items():
+            settings.enter_context(overridden(spark, key, value))
+        yield
 
 
 @contextmanager
@@ -23,7 +35,7 @@ def staging(spark: SparkSession) -> Iterator[Stage]:
     with ExitStack() as tables:
 
         def stage(rows: DataFrame) -> DataFrame:
-            with overridden(spark, _RELEASE_SHUFFLES, "true"):
+            with lean_execution(spark):
                 return tables.enter_context(staged(rows))
 
         yield stage
