@@ -124,7 +124,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows that :func:`contamination_report` does not call contaminated, unchanged."""
     contaminated = find_overlaps(docs, benchmark, overlap).where("contaminated").select(KEY)
-    return with_findings(docs, contaminated, "anti").select("doc.*")
+    return with_findings(docs, measure(contaminated)[0], "anti").select("doc.*")
 
 
 def remove_benchmark_spans(
