@@ -7,7 +7,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\n\v\f\r"
-WORD = r"[^\x20\x09-\x0D]+"
+# In Java's patterns this excludes just the characters above.
+WORD = r"\S+"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
