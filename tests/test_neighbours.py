@@ -14,7 +14,7 @@ from colophon.sources.tables import read_table
 from tests import brute_force
 from tests.helpers import bag, by_name, stored_rows, stored_vectors, vector_frame
 
-SMALL_CELLS = {"cell_points": 25, "fan_out": 8, "chunk_points": 200}
+SMALL_CELLS = {"cell_points": 16, "fan_out": 8, "chunk_points": 200}
 
 
 @pytest.fixture
@@ -53,7 +53,7 @@ def test_cells_are_bounded_and_only_equal_vectors_are_parted_by_lot(spark, grid)
 
     cells, is_copy = homes(2), (grid == grid[0]).all(axis=1)
 
-    assert max(Counter(cells).values()) <= 50 and set(cells[is_copy]).isdisjoint(cells[~is_copy])
+    assert max(Counter(cells).values()) <= 48 and set(cells[is_copy]).isdisjoint(cells[~is_copy])
     others = set(zip(map(tuple, grid[~is_copy]), cells[~is_copy]))
     assert len(others) == len(dict(others))
     np.testing.assert_array_equal(homes(5), cells)
