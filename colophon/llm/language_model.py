@@ -11,7 +11,7 @@ same weights on its own documents, and the results are averaged (McDonald, Hall
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import cached_property
 from operator import add
 
@@ -141,16 +141,16 @@ class Vocabulary:
 
 
 def _train_stage(
-    texts: DataFrame, vocabulary: Broadcast, weights: np.ndarray, training: Training
+    texts: DataFrame, shared: Broadcast, weights: np.ndarray, training: Training
 ) -> np.ndarray:
     """Continue from ``weights`` in every task, and average the results by tokens seen."""
 
     def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network = Network(training.shape, weights.copy())
         learner = Learner(network, training.rate, training.window_steps, training.max_lanes)
-        seen = 0
+        vocabulary, seen = Vocabulary(**shared.value), 0
         for _, tokens, _ in _token_blocks(batches):
-            learner.learn(vocabulary.value.look_up(tokens)[0])
+            learner.learn(vocabulary.look_up(tokens)[0])
             seen += len(tokens)
         if seen:
             weighted = np.append(network.weights.astype(np.float64), 1) * seen
@@ -205,7 +205,8 @@ class LanguageModel:
             counts = counted.groupBy("token").agg(F.sum("count").alias("count"))
             counts = write_parquet(counts, workspace(spark, "counts"))
         vocabulary = Vocabulary.of(counts, training)
-        shared = spark.sparkContext.broadcast(vocabulary)
+        # A broadcast of the object itself would need this package on the executors.
+        shared = spark.sparkContext.broadcast(asdict(vocabulary))
         frequencies = vocabulary.symbol_frequencies()
         weights = Network.initial(training.shape, frequencies, training.seed).weights
         lot = F.pmod(F.xxhash64("doc_id", F.lit(training.seed)), 2**training.stages - 1) + 1
@@ -224,11 +225,12 @@ class LanguageModel:
         A null or blank text is just the end mark. Each row is scored on its own, whatever its id.
         Other columns are ignored.
         """
-        vocabulary, shape, weights = self.vocabulary, self.shape, self.weights
+        shared, shape, weights = self.vocabulary, self.shape, self.weights
 
         def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            vocabulary, network = Vocabulary(**shared.value), Network(shape, weights)
             for rows, tokens, lengths in _token_blocks(batches):
-                sums = _score_block(tokens, lengths, vocabulary.value, Network(shape, weights))
+                sums = _score_block(tokens, lengths, vocabulary, network)
                 yield pa.record_batch({"doc_id": rows["doc_id"], **sums})
 
         sums = "n_tokens long, n_known long, base_score double, score double, rare array<long>"
@@ -247,7 +249,7 @@ class LanguageModel:
                     "doc_id",
                     "n_tokens",
                     (F.col("n_known") + F.zeroifnull("known")).alias("n_known"),
-                    F.lit(vocabulary.value.num_tokens).cast("long").alias("train_tokens"),
+                    F.lit(shared.value["num_tokens"]).cast("long").alias("train_tokens"),
                     (F.col("base_score") + F.zeroifnull("logs")).alias("base_score"),
                     (F.col("score") + F.zeroifnull("logs")).alias("score"),
                 )

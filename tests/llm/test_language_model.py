@@ -1,6 +1,7 @@
 """The network against its definition, and the scores against counts and held-out text."""
 
 import math
+import pickle
 import zlib
 from collections import Counter
 
@@ -141,3 +142,9 @@ def test_a_model_without_training_text_still_scores(spark):
     ]
 
     check_counts(model.score(documents(spark, rows)).collect(), rows, [])
+
+
+def test_executors_need_no_package_to_read_the_vocabulary(spark):
+    model = LanguageModel.fit(documents(spark, [(1, "a b")]), Training(stages=1))
+
+    assert b"colophon" not in pickle.dumps(model.vocabulary.value)
