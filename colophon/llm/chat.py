@@ -9,10 +9,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from colophon.batches import to_lists
 from colophon.lineage import measure
+from colophon.llm.vocabularies import Vocabulary, vocabulary_loader
 from colophon.operators.skew import attach, running_sums
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
@@ -29,21 +29,15 @@ _RENDERED = (
 class _Template:
     """The chat markup. Its two markers get the ids that follow the tokenizer's own."""
 
-    def __init__(self, tokenizer_json: str) -> None:
-        self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._tokenizer.encode_special_tokens = True
-        self._start = np.array([self._tokenizer.get_vocab_size()], np.int32)
-        self._encode_label = lru_cache(2**12)(lambda label: self._encode([label])[0])
-
-    def _encode(self, texts: Sequence[str]) -> list[np.ndarray]:
-        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(each.ids, np.int32) for each in encoded]
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self._start = np.array([vocabulary.size], np.int32)
+        self._end = self._start + 1
+        self._encode = vocabulary.encode
+        self._encode_label = lru_cache(2**12)(vocabulary.encode)
 
     def perspectives(self, speakers: Sequence[str], texts: Sequence[str]) -> Iterator[dict]:
         """One rendering per participant. Each turn is tokenised once for all of them."""
-        bodies = self._encode(texts)
+        bodies = list(map(self._encode, texts))
         for assistant in sorted(set(speakers) - {SYSTEM}):
             strings, tokens, learnt = [], [], []
             for speaker, text, body in zip(speakers, texts, bodies):
@@ -52,7 +46,7 @@ class _Template:
                 header = "assistant\n" if own else f"{role}\n"
                 strings += TURN_START, header, text, TURN_END, "\n"
                 tokens += self._start, self._encode_label(header), body
-                tokens += self._start + 1, self._encode_label("\n")
+                tokens += self._end, self._encode_label("\n")
                 learnt += False, False, own, own, False
             ends = list(accumulate(map(len, strings)))
             spans = zip(ends[1::5], ends[3::5], learnt[2::5])
@@ -134,6 +128,7 @@ def rotate_perspectives(
     assistant, the others are users under their names, and ``system`` turns stay what they are.
     ``loss_spans`` are the code points of ``text``, and ``loss_mask`` the ``input_ids``, that hold
     the assistant's words and end markers. A marker that somebody typed is tokenised as plain text.
+    ``tokenizer_file`` is a ``.json`` tokenizer or a ``.tiktoken`` rank file.
 
     A conversation is cut, between turns, into a new ``part`` every ``max_chars`` characters, and
     each part is rendered for those who speak in it. No turn is cut or lost.
@@ -143,12 +138,12 @@ def rotate_perspectives(
     form one conversation. With nobody but ``system`` there is no example. Other columns are
     ignored.
     """
+    load = vocabulary_loader(Path(tokenizer_file).name)
+    content = turns.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_bytes())
     dialogues = _dialogues(turns, speaker, max_chars)
-    context = turns.sparkSession.sparkContext
-    tokenizer_json = context.broadcast(Path(tokenizer_file).read_text("utf-8"))
 
     def render(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        template = _Template(tokenizer_json.value)
+        template = _Template(load(content.value))
         for batch in batches:
             yield from _render(batch, template)
 

@@ -18,7 +18,7 @@ from colophon.operators.skew import attach
 from colophon.sources.folders import join, workspace
 from colophon.sources.tables import table_path, write_parquet
 
-TOKENIZER_FILE = "byte_bpe_50k.json"
+TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
 
 URL_RULES = (
     urls.Rule("allow", "com", "/"),

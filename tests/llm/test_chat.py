@@ -19,7 +19,7 @@ def tokenizer_file():
 
 @pytest.fixture(scope="module")
 def tokenizer(tokenizer_file):
-    tokenizer = Tokenizer.from_file(tokenizer_file)
+    tokenizer = Tokenizer.from_file(tokenizer_file.replace(".tiktoken", ".json"))
     tokenizer.add_tokens([TURN_START, TURN_END])
     return tokenizer
 
