@@ -32,6 +32,7 @@ COMMANDS: dict[str, Callable] = {
     "compact": ingestion.compact_parquet,
     "prepare": publishers.prepare_publishers,
     "profile": publishers.profile_publishers,
+    "rank-groups": publishers.rank_identifier_groups,
     "upsert": publishers.upsert_publishers,
     "embed": clusters.embed_names,
     "reduce": clusters.reduce_embeddings,
@@ -44,9 +45,13 @@ COMMANDS: dict[str, Callable] = {
     "find": duplicates.find_duplicates,
     "export-pairs": duplicates.export_accepted_pairs,
     "canonicalize": publishers.canonicalize_records,
+    "plan-merges": publishers.plan_merges,
+    "apply-merges": publishers.apply_merges,
     "sample-groups": review.sample_name_groups,
     "sample-pairs": review.draw_evaluation_splits,
     "sample-test": review.draw_test_set,
+    "queue": review.queue_reviews,
+    "audit-recall": review.audit_recall,
     "load-sheets": review.load_sheets,
     "score": review.score_sheets,
     "train": review.train_pair_classifier,

@@ -44,6 +44,14 @@ def publisher_omid(block: Column | str) -> Column:
     return F.nullif(F.regexp_extract(block, OMID, 1), F.lit(""))
 
 
+def with_omid(entry: Column | str, omid: Column | str) -> Column:
+    """The entry with ``omid`` in the place of its own; null if either is missing."""
+    block = id_block(entry)
+    old, scheme = publisher_omid(block), "omid:"
+    place = F.instr(entry, block) - 1 + F.instr(block, F.concat(F.lit(scheme), old)) + len(scheme)
+    return F.when(F.isnotnull(omid), F.overlay(entry, omid, place, F.length(old)))
+
+
 def crossref_list(block: Column | str, strict: bool = False) -> Column:
     """All the block's ``crossref:`` values as one joined string, or null.
 

@@ -11,7 +11,7 @@ from colophon.functions.identifiers import SEPARATOR, crossref_ids
 from colophon.functions.scripts import is_cjk
 from colophon.functions.text import folded
 from colophon.lineage import materialize
-from colophon.operators.skew import attach, side_by_side
+from colophon.operators.skew import attach, rank_downwards, side_by_side
 
 GROUP_KEYS = {"omid": "pub_omid", "crossref": "pub_cr", "name": "literal"}
 LARGE_GROUP = 100_000
@@ -85,6 +85,23 @@ def duplicate_group_members(publishers: DataFrame) -> DataFrame:
     return attach(_by_every_key(publishers), _group_sizes(publishers), ["shared", "shared_value"])
 
 
+def _by_identifier(publishers: DataFrame) -> DataFrame:
+    keyed = _by_every_key(publishers).where(F.col("shared") != "name")
+    return keyed.withColumnsRenamed({"shared": "id_kind", "shared_value": "identifier"})
+
+
+def rank_identifier_groups(publishers: DataFrame) -> DataFrame:
+    """The OMIDs and Crossref lists that several rows share, with a ``size_rank`` per kind."""
+    groups = _by_identifier(publishers).groupBy("id_kind", "identifier")
+    sizes = groups.agg(F.count("*").alias("num_entries")).where(F.col("num_entries") > 1)
+    return rank_downwards(materialize(sizes), "num_entries", "size_rank", "id_kind")
+
+
+def ranked_group_members(publishers: DataFrame, ranked: DataFrame) -> DataFrame:
+    """One row per member of the ``ranked`` groups of :func:`rank_identifier_groups`."""
+    return attach(_by_identifier(publishers), ranked, ["id_kind", "identifier"])
+
+
 def multi_crossref_publishers(publishers: DataFrame) -> DataFrame:
     """The publishers with a list of Crossref ids, and the ``num_ids`` distinct ones in it."""
     pieces = F.transform(F.split("pub_cr", ";"), lambda piece: F.trim(piece))

@@ -46,6 +46,18 @@ def running_sums(
     return pieces.join(offsets, [group, "_piece"]).withColumns(sums).drop("_piece")
 
 
+def rank_downwards(rows: DataFrame, value: str, name: str, *within: str) -> DataFrame:
+    """Add ``name``: one more than the rows with a greater ``value`` and equal columns ``within``.
+
+    Ranks are read off the histogram of the values, so ties cost nothing. ``rows`` is read twice.
+    """
+    histogram = rows.groupBy(*within, value).agg(F.count("*").alias("_ties"))
+    placed = histogram.withColumns({"_scope": F.struct(F.lit(0), *within), "_order": -F.col(value)})
+    summed = running_sums(placed, "_scope", "_order", {name: F.col("_ties")})
+    ranks = summed.select(*within, value, (F.col(name) - F.col("_ties") + 1).alias(name))
+    return attach(rows, ranks, [*within, value])
+
+
 def number_rows(rows: DataFrame, order: str, name: str = "id") -> DataFrame:
     """Materialize ``rows`` and number them from 0 in the order of the unique column ``order``."""
     ordered = materialize(

@@ -1,18 +1,24 @@
 """Jobs around checking by hand: draw samples, read the verdicts back and learn from them."""
 
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from colophon import schemas
-from colophon.functions.scores import TUNED_THRESHOLD
+from colophon.functions.scores import CANDIDATE_THRESHOLD, TUNED_THRESHOLD
 from colophon.lineage import materialize
-from colophon.operators import evaluation, learning, sampling
+from colophon.operators import cleaning, evaluation, learning, sampling, triage
 from colophon.operators.skew import stack
 from colophon.sources import csv_files, folders, sheets
-from colophon.sources.csv_tables import read_by_header, read_csv, write_csv, write_pairs
+from colophon.sources.csv_tables import (
+    PAIR_HEADERS,
+    read_by_header,
+    read_csv,
+    write_csv,
+    write_pairs,
+)
 from colophon.sources.folders import join
-from colophon.sources.tables import Source, as_table, declared_types, write_parquet
+from colophon.sources.tables import Source, as_table, declared_types, read_raw, write_parquet
 
 
 def _as_one_file(sample: DataFrame) -> DataFrame:
@@ -94,6 +100,51 @@ def draw_test_set(
     return _read_sample(spark, join(output_dir, "test"))
 
 
+def queue_reviews(
+    spark: SparkSession,
+    pairs_path: str,
+    reviews: Source,
+    records_path: str,
+    output_dir: str,
+    threshold: float = TUNED_THRESHOLD,
+) -> DataFrame:
+    """Write all unjudged pairs as the CSV table ``queue``, those that move most records first."""
+    queue = triage.review_queue(
+        as_table(spark, pairs_path, schemas.PAIRS),
+        as_table(spark, reviews, schemas.JUDGED_PAIRS),
+        cleaning.name_counts(read_raw(spark, records_path)),
+        threshold,
+    )
+    queue = materialize(queue)
+    sheet = queue.orderBy("queue_rank", *schemas.PAIR_KEY).select(
+        "name_from", "similarity", "name_to", "records_affected", "queue_rank"
+    )
+    headers = dict(zip(schemas.PAIR_COLUMNS, PAIR_HEADERS))
+    write_csv(sheet.withColumnsRenamed(headers), join(output_dir, "queue"))
+    return queue
+
+
+def audit_recall(
+    spark: SparkSession,
+    stored: Source,
+    labelled: Source,
+    output_dir: str,
+    threshold: float = CANDIDATE_THRESHOLD,
+) -> DataFrame:
+    """Measure the matcher's recall on names that share an OMID, and where it loses the others.
+
+    Writes each name's outcome to ``recall_audit``, and their shares as the CSV table ``outcomes``.
+    """
+    publishers = as_table(spark, stored, schemas.PUBLISHERS)
+    names = as_table(spark, labelled, schemas.LABELLED_NAMES)
+    audit = triage.recall_audit(publishers, names, threshold)
+    audit = write_parquet(audit, join(output_dir, "recall_audit"))
+    share = F.col("count") / F.sum("count").over(Window.partitionBy())  # Over eight rows at most.
+    shares = audit.groupBy("outcome").count().withColumn("share", share)
+    write_csv(shares.orderBy(F.desc("count"), "outcome"), join(output_dir, "outcomes"))
+    return audit
+
+
 def _scan_sheets(spark: SparkSession, sheets_path: str, output_dir: str) -> DataFrame:
     scan = materialize(csv_files.scan_folder(spark, sheets_path, sheets.SHEET_LAYOUT))
     write_parquet(sheets.invalid_reviews(scan).hint("rebalance"), join(output_dir, "quarantine"))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from colophon.functions.text import longest_word
 from colophon.lineage import materialize
 from colophon.operators import cleaning, matching, tfidf
-from colophon.plans import duplicates
+from colophon.plans import duplicates, review
 from colophon.queries import definitions as sql
 from colophon.queries.deliveries import land_archives
 from colophon.queries.dump import distinct_names, raw_table
@@ -75,6 +75,37 @@ FROM names LEFT JOIN picks ON literal = picks.name_from
 """
 
 
+def duplicate_recall_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For names that share an OMID, whether matching finds them or at which stage it loses them."""
+    stored, work = table_path(data_dir, "stored_publishers"), workspace(spark, "recall")
+    return review.audit_recall(spark, stored, _labelled(spark, data_dir), work)
+
+
+DUPLICATE_RECALL_AUDIT_SQL = f"""
+WITH {_IN_CLUSTERS}, {_KEPT_PICKS},
+filed AS (
+    SELECT DISTINCT s.pub_omid, literal, label
+    FROM stored_publishers s LEFT JOIN clustered_names USING (literal)
+),
+kin AS (
+    SELECT a.*, b.literal AS partner, b.label AS partner_label
+    FROM filed a JOIN filed b ON a.pub_omid = b.pub_omid AND a.literal <> b.literal
+)
+SELECT pub_omid, literal, label, CASE
+    WHEN count(kept.name_from) > 0 THEN 'found'
+    WHEN label IS NULL THEN CASE WHEN {sql.IS_CJK} THEN 'cjk' ELSE 'unlabelled' END
+    WHEN label = -1 THEN 'noise'
+    WHEN count(*) FILTER (partner_label = label) = 0 THEN 'separated'
+    WHEN coalesce(max(picks.similarity), 0) < 0.8 THEN 'low_score'
+    WHEN NOT bool_or(picks.name_to = partner) THEN 'other_pick'
+    ELSE 'name_order' END AS outcome
+FROM kin LEFT JOIN picks ON picks.name_from = literal
+LEFT JOIN kept
+ON kept.name_from = least(literal, partner) AND kept.name_to = greatest(literal, partner)
+GROUP BY pub_omid, literal, label
+"""
+
+
 def unmatchable_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names of the clusters in which no name has a usable trigram."""
     work = workspace(spark, "unmatchable")

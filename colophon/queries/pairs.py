@@ -117,3 +117,66 @@ FROM (SELECT literal, count(*) AS num_records FROM parsed WHERE literal IS NOT N
 LEFT JOIN grouped USING (literal)
 WINDOW kin AS (PARTITION BY coalesce(group_name, literal))
 """
+
+
+def omid_merge_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The OMID that each one is to be merged into, by identical names and accepted pairs."""
+    stored, pairs = (table_path(data_dir, name) for name in ("stored_publishers", "scored_pairs"))
+    return publishers.plan_merges(spark, stored, pairs, workspace(spark, "merges"))
+
+
+def _is_real(name: str) -> str:
+    placeholders = "'', 'sn', 'na', 'unknown', 'theauthor', 'universitypress'"
+    return rf"regexp_replace(lower({name}), '\PL', '', 'g') NOT IN ({placeholders})"
+
+
+_MERGE_LINKS = f"""
+SELECT 'id ' || pub_omid, 'id ' || pub_omid FROM stored_publishers WHERE pub_omid IS NOT NULL
+UNION SELECT 'id ' || pub_omid, 'name ' || literal FROM stored_publishers
+      WHERE pub_omid IS NOT NULL AND {_is_real("literal")}
+UNION SELECT 'name ' || name_from, 'name ' || name_to FROM ({_ACCEPTED_LINKS})
+      WHERE {_is_real("name_from")} AND {_is_real("name_to")}
+"""
+OMID_MERGE_MAP_SQL = f"""
+WITH RECURSIVE {sql.chains(_MERGE_LINKS)}
+SELECT literal[4:] AS pub_omid, group_name[4:] AS merged_into,
+       count(*) OVER (PARTITION BY group_name) AS group_omids
+FROM grouped WHERE starts_with(literal, 'id ')
+"""
+
+
+def apply_publisher_merges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dump's publisher strings with surviving OMIDs, and without entries that then repeat."""
+    records, work = table_path(data_dir, "dump_records"), workspace(spark, "corrected")
+    corrected = publishers.apply_merges(spark, records, omid_merge_map(spark, data_dir), work)
+    return corrected.select("id", "publisher", "num_replaced", "num_dropped")
+
+
+_OMID = rf"omid:([^\]{sql.SPACE}]+)"
+APPLY_PUBLISHER_MERGES_SQL = f"""
+WITH entries AS (
+    SELECT *, regexp_extract(entry, '{sql.ID_BLOCK}') AS id_block,
+           nullif(regexp_extract(id_block, '{_OMID}', 1), '') AS pub_omid
+    FROM (SELECT publisher, unnest(pieces) AS entry, generate_subscripts(pieces, 1) AS place
+          FROM (SELECT DISTINCT publisher, string_split(publisher, '; ') AS pieces
+                FROM dump_records))
+),
+rewritten AS (
+    SELECT publisher, place, merged_into <> pub_omid AS is_replaced,
+           regexp_replace(id_block, '{_OMID}', 'omid:' || merged_into) AS new_block,
+           if(is_replaced, regexp_replace(entry, '{sql.ID_BLOCK}', new_block), entry) AS new_entry,
+           row_number() OVER (
+               PARTITION BY publisher, pub_omid IS NULL, coalesce(merged_into, pub_omid, entry)
+               ORDER BY place
+           ) > 1 AS is_dropped
+    FROM entries LEFT JOIN ({OMID_MERGE_MAP_SQL}) USING (pub_omid)
+),
+corrected AS (
+    SELECT publisher, string_agg(new_entry, '; ' ORDER BY place) FILTER (NOT is_dropped) AS joined,
+           count(*) FILTER (is_replaced) AS replaced, count(*) FILTER (is_dropped) AS dropped
+    FROM rewritten GROUP BY publisher
+)
+SELECT id, joined AS publisher, coalesce(replaced, 0) AS num_replaced,
+       coalesce(dropped, 0) AS num_dropped
+FROM dump_records LEFT JOIN corrected USING (publisher)
+"""

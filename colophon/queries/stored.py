@@ -47,6 +47,20 @@ def duplicate_group_members(spark: SparkSession, data_dir: str) -> DataFrame:
 DUPLICATE_GROUP_MEMBERS_SQL = f"WITH {_SHARED_VALUES} SELECT * FROM shared_values"
 
 
+def rank_identifier_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The OMIDs and Crossref lists that several rows share, ranked by size within their kind."""
+    stored = table_path(data_dir, "stored_publishers")
+    return publishers.rank_identifier_groups(spark, stored, workspace(spark, "ranked"))
+
+
+RANK_IDENTIFIER_GROUPS_SQL = f"""
+WITH {_SHARED_VALUES}
+SELECT shared AS id_kind, shared_value AS identifier, count(*) AS num_entries,
+       rank() OVER (PARTITION BY shared ORDER BY count(*) DESC) AS size_rank
+FROM shared_values WHERE shared <> 'name' GROUP BY shared, shared_value
+"""
+
+
 def flag_non_latin_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored name, flagged if it uses CJK or Cyrillic script."""
     return cleaning.flag_non_latin_names(_stored(spark, data_dir))

@@ -247,3 +247,10 @@ runs AS (
 )
 SELECT similarity, num_samples, num_true, max(least_mean) AS probability FROM runs GROUP BY ALL
 """
+
+
+def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All unjudged pairs, ranked by how many of the dump's records their verdict could move."""
+    pairs, records = (table_path(data_dir, name) for name in ("scored_pairs", "dump_records"))
+    work = workspace(spark, "queue")
+    return review.queue_reviews(spark, pairs, _reviews(spark, data_dir), records, work)

@@ -16,6 +16,7 @@ DUMP_RECORDS = (
 RAW = "entry_id string, publisher string"
 PUBLISHERS = "entry_id string, literal string, pub_omid string, pub_cr string"
 LABELLED_NAMES = f"{PUBLISHERS}, label bigint"
+MERGES = "pub_omid string, merged_into string"
 VECTORS = "literal string, embedding array<float>"
 PAIRS = (
     "name_from string, similarity double, name_to string, entry_id_from string, entry_id_to string"
