@@ -84,12 +84,13 @@ def scan_stream(
     try:
         for batch in numbered():
             size, num_records = size + batch.nbytes, num_records + len(batch)
-            if size <= buffer_bytes:
+            if size <= buffer_bytes and not layout.verdict_only:
                 waiting.append(batch)
     except Rejected as rejection:
         yield verdict(layout, origin, *rejection.args)
         return
-    yield from waiting if size <= buffer_bytes else numbered()
+    if not layout.verdict_only:
+        yield from waiting if size <= buffer_bytes else numbered()
     yield verdict(layout, origin, OK, num_records=num_records)
 
 

@@ -29,11 +29,15 @@ _RETURN_MASK = "\ud800"
 
 @dataclass(frozen=True)
 class Layout:
-    """The headers to read from a kind of file, and those that it must have."""
+    """The headers to read from a kind of file, and those that it must have.
+
+    With ``verdict_only`` a file is judged and counted, but its records are not handed on.
+    """
 
     headers: tuple[str, ...]
     required: tuple[str, ...]
     allow_surplus_fields: bool = False
+    verdict_only: bool = False
 
 
 class Rejected(Exception):

@@ -1,7 +1,9 @@
 """Archives, loose CSV files and review sheets. The damaged files are made up for the tests."""
 
+import bz2
 import gzip
 import io
+import lzma
 import tarfile
 from collections import Counter
 from unittest.mock import patch
@@ -119,6 +121,25 @@ def test_a_damaged_archive_gives_one_verdict_and_no_member(spark, tmp_path):
     }
 
 
+def test_bzip2_and_xz_archives_are_read_only_on_request(spark, tmp_path):
+    folder, output = tmp_path / "archives", str(tmp_path / "out")
+    folder.mkdir()
+    for codec in (bz2, lzma):
+        packed = codec.compress(ARCHIVE)
+        for number, content in enumerate([packed, packed[:-9], packed[:30] + bytes(300)]):
+            (folder / f"{codec.__name__}{number}").write_bytes(content)
+
+    def ingest(**options):
+        raw = ingestion.ingest_archives(spark, str(folder), output, 5, **options)
+        skipped = spark.read.parquet(f"{output}/skipped")
+        return bag(raw), skipped.where("status = 'bad_archive'").count()
+
+    assert ingest() == ({}, 6)
+    assert ingest(codecs="gzip,bzip2,xz") == (Counter(RAW * 2), 4)
+    with pytest.raises(ValueError, match="zip7"):
+        ingest(codecs="zip7")
+
+
 def test_one_archive_is_read_by_several_tasks(spark, tmp_path):
     (tmp_path / "one.tar").write_bytes(tar_bytes([(f"{n}.csv", GOOD) for n in range(100)]))
 
