@@ -58,7 +58,7 @@ def _walk(forest: DataFrame, loads: DataFrame) -> DataFrame:
     # After coming in by one of a node's links, the walk leaves by the following one.
     is_last = F.col("id") == F.col("last")
     following = F.when(~is_last, F.col("id") + 1).when(F.isnull("component"), F.col("first"))
-    carried = [F.zeroifnull(F.when(is_last, F.col(name))).alias(name) for name in ("weight", "mark")]
+    carried = [F.zeroifnull(F.when(is_last, F.col(key))).alias(key) for key in ("weight", "mark")]
     arrivals = attach(steps, nodes, ["node"]).select("id", "link", following.alias("by"), *carried)
     turns = steps.groupBy("link").agg(F.min("id").alias("one"), F.max("id").alias("other"))
     opposites = turns.select(F.stack(F.lit(2), "one", "other", "other", "one").alias("by", "next"))

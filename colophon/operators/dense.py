@@ -51,13 +51,24 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.maximum(squares, 0, out=squares)
 
 
-def exact_distances(matrix: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def manhattan_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """From each row of ``left`` to each of ``right``, summed axis by axis to bound the memory."""
+    sums = np.zeros((len(left), len(right)), left.dtype)
+    gaps = np.empty_like(sums)
+    for ones, others in zip(left.T.copy(), right.T.copy()):
+        sums += np.abs(np.subtract(ones[:, None], others, out=gaps), out=gaps)
+    return sums
+
+
+def exact_distances(
+    matrix: np.ndarray, left: np.ndarray, right: np.ndarray, manhattan: bool = False
+) -> np.ndarray:
     """The distance of each pair of rows; the same to the last bit wherever it is computed."""
-    squares = np.empty(len(left))
+    sums, term = np.empty(len(left)), np.abs if manhattan else np.square
     step = max(_VALUES_PER_STEP // matrix.shape[1], 1)
     for start in range(0, len(left), step):
         part = slice(start, start + step)
         gaps = matrix.take(left[part], axis=0).astype(np.float64)
         gaps -= matrix.take(right[part], axis=0)
-        squares[part] = np.square(gaps, out=gaps).sum(axis=1)
-    return np.sqrt(squares)
+        sums[part] = term(gaps, out=gaps).sum(axis=1)
+    return sums if manhattan else np.sqrt(sums)
