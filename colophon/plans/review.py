@@ -145,10 +145,14 @@ def audit_recall(
     return audit
 
 
-def _scan_sheets(spark: SparkSession, sheets_path: str, output_dir: str) -> DataFrame:
+def _scan_sheets(
+    spark: SparkSession, sheets_path: str, output_dir: str
+) -> tuple[DataFrame, DataFrame]:
+    """Write the quarantine; return the valid reviews and the verdict on each sheet."""
     scan = materialize(csv_files.scan_folder(spark, sheets_path, sheets.SHEET_LAYOUT))
-    write_parquet(sheets.invalid_reviews(scan).hint("rebalance"), join(output_dir, "quarantine"))
-    return scan
+    reviews, faults = sheets.split_reviews(scan)
+    write_parquet(faults.hint("rebalance"), join(output_dir, "quarantine"))
+    return reviews, csv_files.verdicts_of(scan)
 
 
 def load_sheets(
@@ -158,7 +162,7 @@ def load_sheets(
 
     To tune or train on the reviews, name their ``split``: validation or test.
     """
-    reviews = sheets.valid_reviews(_scan_sheets(spark, sheets_path, output_dir))
+    reviews, _ = _scan_sheets(spark, sheets_path, output_dir)
     if split:
         reviews = reviews.withColumn("split", F.lit(split))
     return write_parquet(reviews, join(output_dir, "reviews"))
@@ -166,9 +170,9 @@ def load_sheets(
 
 def score_sheets(spark: SparkSession, sheets_path: str, output_dir: str) -> DataFrame:
     """Write precision and F1 per labelled sheet and similarity band as the CSV table ``report``."""
-    scan = _scan_sheets(spark, sheets_path, output_dir)
-    every_sheet = csv_files.verdicts_of(scan).select("path")
-    report = evaluation.band_report(sheets.valid_reviews(scan), every_sheet).drop("num_true")
+    reviews, verdicts = _scan_sheets(spark, sheets_path, output_dir)
+    every_sheet = verdicts.select("path")
+    report = evaluation.band_report(reviews, every_sheet).drop("num_true")
     report = materialize(report)
     write_csv(report.orderBy("path", "similarity_range"), join(output_dir, "report"))
     return report

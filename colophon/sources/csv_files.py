@@ -1,9 +1,11 @@
 """Scan CSV files from outside senders: each is accepted or rejected whole.
 
-A *scan* is a table with one row per record of an accepted file, and one verdict row per file.
+A *scan* is a table with one row per record and one verdict row per file. A file is parsed once and
+its records leave as they come, so those of a file that turns out bad are taken out afterwards.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import partial
 from typing import BinaryIO
 
 import numpy as np
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from colophon.batches import rebatch
+from colophon.lineage import measure
 from colophon.sources.csv_parsing import Layout, Rejected, read_records
 from colophon.sources.files import Listing, create_file, open_file
 from colophon.sources.folders import join
@@ -63,35 +66,37 @@ def verdict(
     return _scan_rows(layout, 1, values)
 
 
+def _held_back(
+    read: Callable[[], Iterator[pa.RecordBatch]], buffer_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """The batches of ``read``, once it has come to its end. Beyond the buffer it runs again."""
+    waiting, size = [], 0
+    for batch in read():
+        size += batch.nbytes
+        if size <= buffer_bytes:
+            waiting.append(batch)
+    yield from waiting if size <= buffer_bytes else read()
+
+
 def scan_stream(
     stream: BinaryIO, layout: Layout, origin: Mapping, buffer_bytes: int = BUFFER_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """The scan rows of one seekable file.
+    """The scan rows of one seekable file, with the verdict last.
 
-    No record may leave before the whole file is known to be sound. Records wait in memory up to
-    ``buffer_bytes``; a larger file is judged first and then read again.
+    Records that are released only ``if_sound`` wait in memory up to ``buffer_bytes``.
     """
-
-    def numbered() -> Iterator[pa.RecordBatch]:
-        done = 0
-        for records in read_records(stream, layout):
-            numbers = pa.array(np.arange(done + 1, done + len(records) + 1, dtype=np.int32))
-            values = dict(zip(records.column_names, records.columns), record_no=numbers)
-            yield _scan_rows(layout, len(records), {**origin, "member_name": None, **values})
-            done += len(records)
-
-    waiting, size, num_records = [], 0, 0
+    read, done = partial(read_records, stream, layout), 0
     try:
-        for batch in numbered():
-            size, num_records = size + batch.nbytes, num_records + len(batch)
-            if size <= buffer_bytes and not layout.verdict_only:
-                waiting.append(batch)
+        for records in _held_back(read, buffer_bytes) if layout.release == "if_sound" else read():
+            if layout.release != "never":
+                numbers = pa.array(np.arange(done + 1, done + len(records) + 1, dtype=np.int32))
+                values = dict(zip(records.column_names, records.columns), record_no=numbers)
+                yield _scan_rows(layout, len(records), {**origin, "member_name": None, **values})
+            done += len(records)
     except Rejected as rejection:
         yield verdict(layout, origin, *rejection.args)
-        return
-    if not layout.verdict_only:
-        yield from waiting if size <= buffer_bytes else numbered()
-    yield verdict(layout, origin, OK, num_records=num_records)
+    else:
+        yield verdict(layout, origin, OK, num_records=done)
 
 
 def _set_rejections_aside(scan: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
@@ -142,10 +147,29 @@ def scan_folder(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
 
 
 def records_of(scan: DataFrame) -> DataFrame:
-    """The records of a scan: ``path``, ``member_no``, ``record_no`` and the layout's columns."""
+    """All released records: ``path``, ``member_no``, ``record_no`` and the layout's columns."""
     return scan.where(F.isnull("status")).drop("member_name", "status", "reason", "num_records")
 
 
+def accepted_records(scan: DataFrame) -> DataFrame:
+    """The records of the sound files. Store the scan first, for it is read twice.
+
+    Only a malformed file can have released records. Their list is measured, so that the records
+    need no shuffle unless it is too long to broadcast.
+    """
+    file = F.struct("path", F.zeroifnull("member_no").alias("member_no"))
+    malformed, _ = measure(scan.where(F.col("status") == "malformed").select(file.alias("file")))
+    return records_of(scan).join(malformed, file == F.col("file"), "anti")
+
+
+def records_or_error(scan: DataFrame) -> DataFrame:
+    """The records of a scan, in one pass. A malformed file or a missing column fails the job."""
+    fault = F.raise_error(F.concat_ws(": ", "path", "reason"))
+    is_faulty = F.col("status").isin("malformed", "missing_column")
+    records = scan.where(F.when(is_faulty, fault).otherwise(F.isnull("status")))
+    return records.select(records_of(scan).columns)
+
+
 def verdicts_of(scan: DataFrame) -> DataFrame:
     """One row per file of a scan, saying whether it was loaded and if not, why."""
     return scan.where(F.isnotnull("status")).select(VERDICT.names)

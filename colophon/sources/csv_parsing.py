@@ -13,7 +13,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from io import BytesIO
 from itertools import batched, chain
-from typing import BinaryIO
+from typing import BinaryIO, Literal
 
 import pyarrow as pa
 import pyarrow.csv as arrow_csv
@@ -31,13 +31,14 @@ _RETURN_MASK = "\ud800"
 class Layout:
     """The headers to read from a kind of file, and those that it must have.
 
-    With ``verdict_only`` a file is judged and counted, but its records are not handed on.
+    ``release`` says when a file's records are handed on: ``at_once`` as they are parsed,
+    ``if_sound`` after the whole file has been judged, or ``never``.
     """
 
     headers: tuple[str, ...]
     required: tuple[str, ...]
     allow_surplus_fields: bool = False
-    verdict_only: bool = False
+    release: Literal["at_once", "if_sound", "never"] = "at_once"
 
 
 class Rejected(Exception):
@@ -143,6 +144,7 @@ def read_records(stream: BinaryIO, layout: Layout) -> Iterator[pa.RecordBatch]:
         plain, is_empty = unpacked(stream), True
         header = next(_split_fields(plain, at_start=True), [])
         places = {name: header.index(name) for name in layout.headers if name in header}
+        missing = [name for name in layout.required if name not in header]
         while block := _next_block(plain):
             if (table := _read_regular(block, len(header), places)) is not None:
                 batches = table.to_batches(CHUNK_RECORDS)
@@ -150,10 +152,11 @@ def read_records(stream: BinaryIO, layout: Layout) -> Iterator[pa.RecordBatch]:
                 batches = _read_stepwise(chain(BytesIO(block), plain), len(header), places, layout)
             for batch in filter(len, batches):
                 is_empty = False
-                yield batch
+                if not missing:
+                    yield batch
         if is_empty:
             raise Rejected("empty", "the file holds no record")
-        if missing := [name for name in layout.required if name not in header]:
+        if missing:
             raise Rejected("missing_column", f"the header lacks {', '.join(missing)}")
     except UnicodeDecodeError as error:
         raise Rejected("malformed", "the text is not UTF-8") from error

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from colophon import schemas
 from colophon.sources import files, folders
-from colophon.sources.csv_files import scan_folder
+from colophon.sources.csv_files import records_or_error, scan_folder
 from colophon.sources.csv_parsing import Layout
 
 # Headers of a pair file, in the order of schemas.PAIR_COLUMNS.
@@ -87,8 +87,5 @@ def read_by_header(spark: SparkSession, path: str, schema: str) -> DataFrame:
     headers = [renamed.get(name, name) for name in fields.names]
     stored = tuple(header for header in headers if header != "record_no")
     layout = Layout(stored, tuple(header for header in stored if header not in _OPTIONAL))
-    fault = F.raise_error(F.concat_ws(": ", "path", "reason"))
-    is_faulty = F.col("status").isin("malformed", "missing_column")
-    is_record = F.when(is_faulty, fault).otherwise(F.isnull("status"))
     columns = [F.col(header).cast(field.dataType) for header, field in zip(headers, fields)]
-    return scan_folder(spark, path, layout).where(is_record).select(columns).toDF(*fields.names)
+    return records_or_error(scan_folder(spark, path, layout)).select(columns).toDF(*fields.names)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from colophon.sources.csv_files import records_of, rejections_of
+from colophon.sources.csv_files import accepted_records, rejections_of
 from colophon.sources.csv_parsing import Layout
 from colophon.sources.csv_tables import PAIR_HEADERS
 
@@ -23,31 +23,26 @@ def _checked_records(scan: DataFrame) -> DataFrame:
         "bad_verdict": F.trim("is_duplicated").isin("0", "1"),
     }
     faults = [F.when(~F.coalesce(passed, F.lit(False)), name) for name, passed in checks.items()]
-    return records_of(scan).withColumn("reason", F.coalesce(*faults))
-
-
-def valid_reviews(scan: DataFrame) -> DataFrame:
-    """The typed records of a scan of sheets that have both names, a score and a verdict."""
-    return (
-        _checked_records(scan)
-        .where(F.isnull("reason"))
-        .select(
-            "path",
-            "record_no",
-            F.col("From").alias("name_from"),
-            F.col("Similarity").try_cast("double").alias("similarity"),
-            F.col("To").alias("name_to"),
-            F.nullif("entry_id_from", F.lit("")).alias("entry_id_from"),
-            F.nullif("entry_id_to", F.lit("")).alias("entry_id_to"),
-            F.col("is_duplicated").try_cast("int").alias("is_duplicated"),
-        )
+    return accepted_records(scan).withColumn("reason", F.coalesce(*faults))
+
+
+def split_reviews(scan: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The reviews in a stored scan of sheets, and the faults.
+
+    Reviews are the typed records that have both names, a score and a verdict. Faults are the other
+    records as they were typed, and the unusable sheets, each with its reason.
+    """
+    records = _checked_records(scan)
+    reviews = records.where(F.isnull("reason")).select(
+        "path",
+        "record_no",
+        F.col("From").alias("name_from"),
+        F.col("Similarity").try_cast("double").alias("similarity"),
+        F.col("To").alias("name_to"),
+        F.nullif("entry_id_from", F.lit("")).alias("entry_id_from"),
+        F.nullif("entry_id_to", F.lit("")).alias("entry_id_to"),
+        F.col("is_duplicated").try_cast("int").alias("is_duplicated"),
     )
-
-
-def invalid_reviews(scan: DataFrame) -> DataFrame:
-    """The unusable records as they were typed, and the unusable sheets, each with its reason."""
-    records = _checked_records(scan).where(F.isnotnull("reason")).drop("member_no")
+    invalid = records.where(F.isnotnull("reason")).withColumn("status", F.lit("invalid_record"))
     sheets = rejections_of(scan).select("path", "status", "reason")
-    return sheets.unionByName(
-        records.withColumn("status", F.lit("invalid_record")), allowMissingColumns=True
-    )
+    return reviews, sheets.unionByName(invalid.drop("member_no"), allowMissingColumns=True)

@@ -48,7 +48,7 @@ class IngestFiles(StreamJob):
 
     def _load(self, files: DataFrame, batch_id: int) -> None:
         scan = materialize(csv_files.scan_files(files, csv_files.RAW_LAYOUT))
-        raw = extract_entry_ids(csv_files.records_of(scan), "path", "record_no")
+        raw = extract_entry_ids(csv_files.accepted_records(scan), "path", "record_no")
         self.append_batch(raw.hint("rebalance"), "raw", batch_id)
         self.append_batch(csv_files.rejections_of(scan), "quarantine", batch_id)
 

@@ -6,6 +6,7 @@ import io
 import lzma
 import tarfile
 from collections import Counter
+from dataclasses import replace
 from unittest.mock import patch
 
 import pytest
@@ -17,10 +18,12 @@ from colophon.queries import deliveries, streams, verdicts
 from colophon.sources import csv_files, csv_parsing
 from colophon.sources.archives import scan_archives
 from colophon.sources.files import Listing
+from colophon.sources.tables import staged
 from tests import brute_force
 from tests.helpers import bag, stored_rows, tar_bytes
 
 GOOD = b"id,publisher\nomid:br/1,Acme\n"
+MANY_BLOCKS = GOOD + (b"1," + b"x" * 997 + b"\n") * 3000
 MEMBERS = [
     ("good.csv", GOOD, "ok"),
     ("good.csv", gzip.compress(GOOD), "ok"),
@@ -48,8 +51,8 @@ ARCHIVE = tar_bytes([("deep", None), *[member[:2] for member in MEMBERS]])
 
 
 def scan(content, **options):
-    stream = io.BytesIO(content)
-    batches = csv_files.scan_stream(stream, csv_files.RAW_LAYOUT, {"path": "x"}, **options)
+    layout = replace(csv_files.RAW_LAYOUT, release="if_sound")
+    batches = csv_files.scan_stream(io.BytesIO(content), layout, {"path": "x"}, **options)
     *records, verdict = (row for batch in batches for row in batch.to_pylist())
     assert [row["record_no"] for row in records] == list(range(1, verdict["num_records"] + 1))
     return verdict["status"], [(row["id"], row["publisher"]) for row in records]
@@ -88,6 +91,41 @@ def test_a_file_beyond_the_buffers_is_still_all_or_nothing(monkeypatch):
     assert scan(content + b",4", buffer_bytes=100) == ("malformed", [])
 
 
+def test_records_leave_while_the_file_is_still_being_read():
+    stream = io.BytesIO(MANY_BLOCKS)
+
+    batches = csv_files.scan_stream(stream, csv_files.RAW_LAYOUT, {"path": "x"})
+    places = [stream.tell() for _ in batches]
+
+    assert places == sorted(places) and places[0] < places[-1] == len(MANY_BLOCKS)
+
+
+def test_a_late_fault_takes_back_the_records_of_that_file_alone(spark, tmp_path):
+    members = [("good.csv", GOOD), ("late.csv", MANY_BLOCKS + b"1,2,3\n"), ("next.csv", GOOD)]
+    (tmp_path / "all.tar").write_bytes(tar_bytes(members))
+    (tmp_path / "loose").mkdir()
+    for name, content in members:
+        (tmp_path / "loose" / name).write_bytes(content)
+
+    loaded = [
+        ingestion.load_csv_folder(spark, str(tmp_path / "loose"), str(tmp_path / "a")),
+        ingestion.load_archives(spark, str(tmp_path / "all.tar"), str(tmp_path / "b")),
+        ingestion.ingest_archives(spark, str(tmp_path / "all.tar"), str(tmp_path / "c")),
+    ]
+
+    assert [bag(rows.select("publisher")) for rows in loaded] == [{("Acme",): 2}] * 3
+
+
+def test_taking_back_records_shuffles_none(spark, tmp_path):
+    (tmp_path / "late.csv").write_bytes(MANY_BLOCKS + b'1,"cut')
+
+    with staged(csv_files.scan_folder(spark, str(tmp_path), csv_files.RAW_LAYOUT)) as rows:
+        accepted = csv_files.accepted_records(rows)
+
+        assert csv_files.records_of(rows).count() > 0 and accepted.count() == 0
+        assert "hashpartitioning" not in accepted._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("batch_size", [1, 5, 1000])
 def test_ingest_keeps_sound_members_and_records_the_rest(spark, tmp_path, batch_size):
     folder = tmp_path / "odd name 100%"
