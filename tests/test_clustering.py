@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from colophon.lineage import materialize
-from colophon.operators import clustering, spanning
+from colophon.operators import clustering, embedding, spanning
 from colophon.operators.cells import Search
 from colophon.operators.clustering import Clustering, NameSpace
 from colophon.operators.hierarchy import SELECTIONS, Hierarchy
@@ -134,6 +134,22 @@ def test_too_few_names_for_two_clusters_are_noise(spark, count):
     assert bag(labels.select("label")) == {(-1,): count}
 
 
+def test_listed_names_are_encoded_once_and_those_without_a_vector_are_noise(spark):
+    points, encoded = blobs(), spark.sparkContext.accumulator(0)
+    known = vector_frame(spark, points).select("literal")
+    names = known.where("literal >= '00020'").union(frame(spark, [("new",)] * 2, "literal string"))
+
+    def encoder(literals):
+        encoded.add(len(literals))
+        return points[list(map(int, literals))]
+
+    rows = clustering.label_names(names, embedding.embed_names(known, encoder), Clustering(None))
+
+    alone = clustering.cluster_vectors(vector_frame(spark, points[20:]), Clustering(None))
+    assert list(by_name(rows, "label")) == [*by_name(alone, "label"), -1, -1]
+    assert encoded.value == len(points)
+
+
 def test_a_cluster_is_summarized_across_chunks(spark, many_tasks):
     points = vector_frame(spark, blobs())
     distances = np.linalg.norm(blobs() - blobs().mean(axis=0), axis=1)
