@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from colophon import schemas
-from colophon.lineage import materialize
 from colophon.operators.cleaning import extract_entry_ids
 from colophon.session import overridden
 from colophon.sources import csv_files
 from colophon.sources.files import Listing
+from colophon.sources.tables import staged
 from colophon.streaming.job import StreamJob
 
 _EMPTY_FILES_BATCH = -1
@@ -47,10 +47,10 @@ class IngestFiles(StreamJob):
         return self.read_batches("raw", f"path string, record_no int, {schemas.RAW}")
 
     def _load(self, files: DataFrame, batch_id: int) -> None:
-        scan = materialize(csv_files.scan_files(files, csv_files.RAW_LAYOUT))
-        raw = extract_entry_ids(csv_files.accepted_records(scan), "path", "record_no")
-        self.append_batch(raw.hint("rebalance"), "raw", batch_id)
-        self.append_batch(csv_files.rejections_of(scan), "quarantine", batch_id)
+        with staged(csv_files.scan_files(files, csv_files.RAW_LAYOUT)) as scan:
+            raw = extract_entry_ids(csv_files.accepted_records(scan), "path", "record_no")
+            self.append_batch(raw.hint("rebalance"), "raw", batch_id)
+            self.append_batch(csv_files.rejections_of(scan), "quarantine", batch_id)
 
     def _quarantine_empty_files(self) -> None:
         """Spark's file source gives no row for a file of length zero, so they are listed apart."""
