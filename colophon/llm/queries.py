@@ -6,6 +6,7 @@ The folder holds the Parquet tables ``documents`` (doc_id, text, lang, source, n
 """
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,8 @@ URL_RULES = (
     urls.Rule("block", "net", "/fr/"),
 )
 
+_LOWER_TEXT = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one table of a corpus folder, with all the columns that it has."""
@@ -70,6 +73,21 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", refers_to)
 
 
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,
+           sha1(coalesce(html, '')) AS payload_digest,
+           max(page_id) OVER (PARTITION BY html) AS last_page
+    FROM pages
+)
+SELECT page_id, payload_bytes, payload_digest,
+       CASE WHEN payload_bytes >= 1000 AND page_id IS DISTINCT FROM last_page
+            THEN 'revisit' ELSE 'response' END AS record_type,
+       CASE WHEN record_type = 'revisit' THEN last_page END AS refers_to
+FROM payloads
+"""
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page, by :data:`URL_RULES` and else by the reputation of its host.
 
@@ -108,6 +126,33 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
 
 
+NEAR_DUPLICATE_GROUPS_SQL = rf"""
+WITH RECURSIVE docs AS (
+    SELECT doc_id, regexp_extract_all({_LOWER_TEXT}, '[^\x20\x09-\x0D]+') AS words FROM documents
+),
+sets AS (
+    SELECT doc_id, list_distinct([
+        array_to_string(words[i + 1:i + 5], ' ')
+        FOR i IN range(greatest(len(words) - 4, least(len(words), 1)))
+    ]) AS shingles
+    FROM docs
+),
+postings AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
+links AS MATERIALIZED (
+    SELECT a.doc_id AS src, b.doc_id AS dst
+    FROM postings a JOIN postings b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size
+    HAVING 100 * count(*) >= 75 * (a.size + b.size - count(*))
+),
+reached AS (
+    SELECT doc_id, doc_id AS other FROM docs
+    UNION SELECT doc_id, dst FROM reached JOIN links ON other = src
+)
+SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id = component_id AS kept
+FROM sets JOIN (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY 1) USING (doc_id)
+"""
+
+
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the passages that an earlier one has, and how much went."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -130,9 +175,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-_TOKENS = r"""regexp_extract_all(
-    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
-    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
+_TOKENS = rf"regexp_extract_all({_LOWER_TEXT}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 
 BENCHMARK_CONTAMINATION_SQL = f"""
 WITH docs AS (SELECT doc_id, {_TOKENS} AS words FROM documents),

@@ -3,6 +3,9 @@
 import random
 import re
 import string
+from collections import Counter
+
+import duckdb
 
 from tests.helpers import frame
 
@@ -12,6 +15,14 @@ _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 CLASHING = ("version", "doc", "kept", "copies", "cuts", "spans", "lines", "size", "copy", "a.b")
 
 
+def sql_rows(statement, data_dir, *tables):
+    """The result of a statement in DuckDB, as a multiset of tuples."""
+    database = duckdb.connect()
+    for table in tables:
+        database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+    return Counter(database.execute(statement).fetchall())
+
+
 def ascii_lower(text):
     return (text or "").translate(_LOWER)
 

@@ -3,12 +3,11 @@
 import re
 from collections import Counter
 
-import duckdb
 import pytest
 
 from colophon.llm import decontamination, queries
 from tests.helpers import bag, frame
-from tests.llm.corpora import Writer, ascii_lower, documents, texts_by_id
+from tests.llm.corpora import Writer, ascii_lower, documents, sql_rows, texts_by_id
 
 ITEMS = "item_id long, text string, phrase int"
 
@@ -33,12 +32,9 @@ def expected_row(doc_id, text, items):
 
 
 def test_sample_corpus_agrees_with_sql(spark, sample_dir):
-    database = duckdb.connect()
-    for table in ("documents", "benchmark"):
-        database.execute(f"CREATE VIEW {table} AS FROM '{sample_dir}/{table}.parquet'")
-    expected = database.execute(queries.BENCHMARK_CONTAMINATION_SQL).fetchall()
+    expected = sql_rows(queries.BENCHMARK_CONTAMINATION_SQL, sample_dir, "documents", "benchmark")
 
-    assert bag(queries.benchmark_contamination(spark, sample_dir)) == Counter(expected)
+    assert bag(queries.benchmark_contamination(spark, sample_dir)) == expected
     assert any(row[-1] for row in expected)
 
 

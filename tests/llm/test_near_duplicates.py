@@ -12,7 +12,7 @@ from colophon.llm.hashing import ShingleSets
 from colophon.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from colophon.llm.staging import staging
 from tests.helpers import bag, frame, stored_rows
-from tests.llm.corpora import Writer, components, documents, shingles, texts_by_id
+from tests.llm.corpora import Writer, components, documents, shingles, sql_rows, texts_by_id
 
 
 def expected_groups(rows):
@@ -39,7 +39,10 @@ def test_hashed_shingles_overlap_like_the_words(texts):
 def test_sample_corpus(spark, sample_dir):
     rows = [(row["doc_id"], row["text"]) for row in stored_rows(sample_dir, "documents")]
 
-    assert bag(queries.near_duplicate_groups(spark, sample_dir)) == expected_groups(rows)
+    found = bag(queries.near_duplicate_groups(spark, sample_dir))
+
+    assert found == expected_groups(rows)
+    assert found == sql_rows(queries.NEAR_DUPLICATE_GROUPS_SQL, sample_dir, "documents")
 
 
 def test_families_chains_boilerplate_and_odd_rows(spark, many_tasks):

@@ -9,6 +9,7 @@ import pytest
 
 from colophon.llm import queries, warc
 from tests.helpers import bag, frame, stored_rows
+from tests.llm.corpora import sql_rows
 
 
 def record(number, block):
@@ -16,6 +17,12 @@ def record(number, block):
     return f"{header}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
 
 
+def test_sample_pages_agree_with_sql(spark, sample_dir):
+    expected = sql_rows(queries.ARCHIVED_PAGES_SQL, sample_dir, "pages")
+
+    assert bag(queries.archived_pages(spark, sample_dir)) == expected
+
+
 def test_pages_come_back_with_their_revisits(spark, sample_dir, tmp_path):
     rows = [tuple(row.values()) for row in stored_rows(sample_dir, "pages")]
     payloads = ["é" * 500] * 40 + ["x" * 999] * 2 + [
