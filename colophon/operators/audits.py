@@ -1,12 +1,11 @@
 """Size up a dump and measure its defects before anything is deduplicated."""
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colophon.functions import identifiers
 from colophon.functions.scripts import LETTERS
+from colophon.lineage import materialize
 from colophon.operators import cleaning
 from colophon.operators.skew import attach
 from colophon.schemas import PUBLISHER_KEY
@@ -144,26 +143,11 @@ def approx_distinct_profile(records: DataFrame) -> DataFrame:
     )
 
 
-def approx_frequent_names(raw: DataFrame, min_share: float = 0.001) -> DataFrame:
-    """Every ``literal`` with ``min_share`` of the records, and none with less than half of that.
+def frequent_names(raw: DataFrame, min_share: float = 0.001) -> DataFrame:
+    """Every ``literal`` with at least ``min_share`` of the records, and its ``num_records``.
 
-    A frequent-items sketch of ``10 / min_share`` counters errs by under a quarter of the share,
-    so the cut is made at three quarters. Only sketches are shuffled, and they merge in two steps.
+    Counting equal strings first spares parsing each record, which a frequent-items sketch needs.
     """
-    counters = math.ceil(10 / min_share)
-    merged = F.expr(f"approx_top_k_combine(sketch, {counters})")
-    fan_in = raw.sparkSession.sparkContext.defaultParallelism
-    return (
-        cleaning.parse_publishers(cleaning.drop_missing_publishers(raw))
-        .withColumn("branch", F.pmod(F.spark_partition_id(), fan_in))
-        .groupBy("branch")
-        .agg(
-            F.expr(f"approx_top_k_accumulate(literal, {counters})").alias("sketch"),
-            F.count("*").alias("total"),
-        )
-        .groupBy(F.lit("all"))  # Without a key, an empty task would merge no sketches and fail.
-        .agg(merged.alias("sketch"), F.sum("total").alias("total"))
-        .select("total", F.inline(F.expr(f"approx_top_k_estimate(sketch, {counters})")))
-        .where(F.col("count") >= 0.75 * min_share * F.col("total"))
-        .select(F.col("item").alias("literal"), F.col("count").alias("approx_records"))
-    )
+    counts = materialize(cleaning.name_counts(raw))
+    (total,) = counts.agg(F.zeroifnull(F.sum("num_records"))).first()
+    return counts.where(F.try_divide("num_records", F.lit(total)) >= min_share)

@@ -143,8 +143,19 @@ def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_publishers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The names behind at least a thousandth of the records, whose duplicates matter most."""
-    return audits.approx_frequent_names(raw_table(spark, data_dir))
+    """The names behind at least a thousandth of the records, whose duplicates matter most.
+
+    An estimate would do for ``approx_records``, but the exact count is the cheaper one to get.
+    """
+    frequent = audits.frequent_names(raw_table(spark, data_dir))
+    return frequent.withColumnRenamed("num_records", "approx_records")
+
+
+APPROX_FREQUENT_PUBLISHERS_SQL = f"""
+WITH {sql.PARSED_RECORDS}
+SELECT literal, count(*) AS approx_records FROM parsed WHERE publisher IS NOT NULL
+GROUP BY literal QUALIFY 1000 * count(*) >= sum(count(*)) OVER ()
+"""
 
 
 def upsert_publishers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,14 +103,12 @@ def test_distinct_estimates_are_close(spark, request, catalogue):
 
 
 @pytest.mark.parametrize("share", [0.001, 0.02])
-def test_frequent_names_stay_within_the_error_bound(spark, large_sample_dir, share):
+def test_frequent_names_are_counted_exactly(spark, large_sample_dir, share):
     publishers = [row["publisher"] for row in stored_rows(large_sample_dir, "dump_records")]
     exact = Counter(brute_force.parse_publisher(each)[0] for each in publishers if each is not None)
     bound = share * exact.total()
 
     raw = dump.raw_table(spark, large_sample_dir).repartition(9)
-    found = dict(audits.approx_frequent_names(raw, share).collect())
+    found = dict(audits.frequent_names(raw, share).collect())
 
-    assert {name for name, count in exact.items() if count >= bound} <= found.keys()
-    assert all(exact[name] >= bound / 2 for name in found)
-    assert all(abs(count - exact[name]) <= bound / 2 for name, count in found.items())
+    assert found == {name: count for name, count in exact.items() if count >= bound}
