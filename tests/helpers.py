@@ -2,6 +2,7 @@
 
 import io
 import tarfile
+import uuid
 from collections import Counter
 
 import numpy as np
@@ -73,3 +74,23 @@ def fail_once(monkeypatch, owner, name, after=False, skip=0):
         raise RuntimeError("stopped on purpose")
 
     monkeypatch.setattr(owner, name, stop)
+
+
+def cost_of(spark, job):
+    """What ``job`` returns, the bytes that it shuffles, and the most tasks in one of its stages."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    numbers = filter(tracker.getStageInfo, {number for each in jobs for number in each.stageIds})
+    stages = [store.lastStageAttempt(number) for number in numbers]
+    return (
+        result,
+        sum(stage.shuffleWriteBytes() for stage in stages),
+        max(stage.numTasks() for stage in stages),
+    )
