@@ -72,3 +72,11 @@ def test_a_layout_does_not_take_a_task_for_each_cell(spark, matrix):
 
     assert sorted(row.id for row in rows) == list(range(600))
     assert num_tasks < graph.cells.num_cells
+
+
+def test_measuring_recall_moves_the_vectors_only_once_more(spark, matrix):
+    (row,), copies = copies_moved(
+        spark, matrix, lambda vectors: neighbours.neighbour_recall(vectors, 15, SEARCH)
+    )
+
+    assert row.num_neighbours == 15 * 600 and row.recall >= 0.99 and copies < 6
