@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from colophon.operators import dense, layout, neighbours
+from colophon.operators import clustering, dense, layout, neighbours
 from colophon.operators.cells import Search
 from colophon.operators.codes import Coding
 from tests import brute_force
@@ -80,3 +80,16 @@ def test_measuring_recall_moves_the_vectors_only_once_more(spark, matrix):
     )
 
     assert row.num_neighbours == 15 * 600 and row.recall >= 0.99 and copies < 6
+
+
+def test_a_tree_over_coded_vectors_has_true_reaches_and_moves_few_copies(spark, matrix):
+    settings, table = clustering.Clustering(None, search=SEARCH), brute_force.distances(matrix)
+    cores = np.sort(table, axis=1)[:, 4]
+
+    edges, copies = copies_moved(
+        spark, matrix, lambda v: clustering.NameSpace(v, v).spanning_tree(settings)
+    )
+
+    assert len(edges) == 599 and copies < 8
+    for one, other, weight in ((int(a), int(b), weight) for a, b, weight in edges):
+        assert weight == pytest.approx(max(table[one, other], cores[one], cores[other]), abs=1e-9)
