@@ -93,3 +93,14 @@ def test_a_tree_over_coded_vectors_has_true_reaches_and_moves_few_copies(spark,
     assert len(edges) == 599 and copies < 8
     for one, other, weight in ((int(a), int(b), weight) for a, b, weight in edges):
         assert weight == pytest.approx(max(table[one, other], cores[one], cores[other]), abs=1e-9)
+
+
+def test_close_pairs_stay_exact_while_codes_make_the_visits(spark, matrix):
+    close = np.argwhere(np.triu(brute_force.distances(matrix) <= 0.8))
+
+    rows, copies = copies_moved(
+        spark, matrix, lambda vectors: neighbours.close_pairs(vectors, 0.8, Search(cell_points=60))
+    )
+
+    assert sorted([int(row.name_from), int(row.name_to)] for row in rows) == close.tolist()
+    assert copies < 3.5
