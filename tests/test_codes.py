@@ -7,7 +7,7 @@ from colophon.operators import clustering, dense, layout, neighbours
 from colophon.operators.cells import Search
 from colophon.operators.codes import Coding
 from tests import brute_force
-from tests.helpers import cost_of, vector_frame
+from tests.helpers import cost_of, frame, vector_frame
 from tests.test_neighbours import check_lists
 
 SEARCH = Search(cell_points=80, tolerance=0.5)
@@ -104,3 +104,14 @@ def test_close_pairs_stay_exact_while_codes_make_the_visits(spark, matrix):
 
     assert sorted([int(row.name_from), int(row.name_to)] for row in rows) == close.tolist()
     assert copies < 3.5
+
+
+def test_assigning_names_moves_few_copies(spark, matrix):
+    labels = {name: int(name) // 20 for name in NAMES}
+    saved = frame(spark, list(labels.items())[::2], "literal string, label bigint")
+
+    rows, copies = copies_moved(
+        spark, matrix, lambda vectors: clustering.assign_to_clusters(vectors, saved, search=SEARCH)
+    )
+
+    assert dict(rows) == dict(list(labels.items())[1::2]) and copies < 4.5
