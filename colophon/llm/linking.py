@@ -203,7 +203,8 @@ def linked_items(
     )
 
     def merged(labels: DataFrame, links: DataFrame) -> DataFrame:
-        roots = connected_components(stage(links)).toDF("component", "root")
+        links = stage(links)
+        roots = connected_components(links, num_edges=links.count()).toDF("component", "root")
         labels = attach(labels, roots, ["component"], "left")
         return stage(labels.select("item", F.coalesce("root", "component").alias("component")))
 

@@ -6,7 +6,7 @@ import pytest
 
 from colophon.operators.components import connected_components
 from tests import brute_force
-from tests.helpers import frame
+from tests.helpers import cost_of, frame
 
 DICE = random.Random(5)
 GRAPHS = {
@@ -31,3 +31,14 @@ def test_components_equal_those_of_union_find(spark, many_tasks, shape):
     assert set(map(frozenset, groups.values())) == brute_force.components(edges)
     assert len(rows) == sum(map(len, groups.values()))
     assert all(component in nodes for component, nodes in groups.items())
+
+
+def test_a_small_graph_takes_few_tasks_in_a_wide_session(spark, many_tasks, configure):
+    configure({"spark.sql.shuffle.partitions": "50"})
+    graph = frame(spark, GRAPHS["sorted chain"], "src bigint, dst bigint")
+
+    found, _, num_tasks = cost_of(spark, lambda: connected_components(graph, num_edges=3000))
+
+    components = dict(found.collect())
+    assert len(components) == 3001 and len(set(components.values())) == 1
+    assert num_tasks <= spark.sparkContext.defaultParallelism
