@@ -90,7 +90,10 @@ def train_classifier(reviews: DataFrame) -> LogisticRegressionModel:
     learner = LogisticRegression(
         family="binomial", regParam=PENALTY, standardization=False, maxIter=25, tol=1e-4
     )
-    return learner.fit(examples)
+    model = learner.fit(examples)
+    # The training summary holds the session, which tasks cannot be sent once it has observed a job.
+    model._java_obj.setSummary(reviews.sparkSession._jvm.scala.Option.empty())
+    return model
 
 
 def classify_pairs(model: LogisticRegressionModel, pairs: DataFrame) -> DataFrame:

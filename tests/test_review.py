@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from colophon import schemas
@@ -133,6 +134,15 @@ def test_the_classifier_beats_similarity_on_held_out_verdicts(spark, large_sampl
     assert {row.ranked_by: float(row.area_under_roc) for row in quality} == pytest.approx(areas)
 
 
+def test_a_classifier_works_in_a_session_that_has_observed_a_job(spark):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    reviews = judged(spark, [("validation", 0.9, 5, 5)])
+
+    scored = learning.classify_pairs(learning.train_classifier(reviews), reviews).collect()
+
+    assert len(scored) == 10 and all(0 < row.probability < 1 for row in scored)
+
+
 def test_neither_test_verdicts_nor_the_order_of_names_matter(spark, sample_dir):
     def chances(reviews):
         scored = learning.classify_pairs(learning.train_classifier(reviews), reviews)
