@@ -136,7 +136,7 @@ def test_the_classifier_beats_similarity_on_held_out_verdicts(spark, large_sampl
 
 def test_a_classifier_works_in_a_session_that_has_observed_a_job(spark):
     spark.range(1).observe(Observation(), F.count("*")).collect()
-    reviews = judged(spark, [("validation", 0.9, 5, 5)])
+    reviews = judged(spark, [("validation", 0.9, 10, 5)])
 
     scored = learning.classify_pairs(learning.train_classifier(reviews), reviews).collect()
 
