@@ -3,17 +3,19 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from colophon.functions.scores import similarity_of
-from colophon.operators import matching, tfidf
+from colophon.operators import cosine, matching, tfidf
 from colophon.operators.matching import Sizing
+from colophon.operators.tiles import Tile
 from colophon.plans import duplicates
 from colophon.queries import dump, matches
 from tests import brute_force
 from tests.catalogues import NAMES
-from tests.helpers import bag, frame
+from tests.helpers import bag, cost_of, frame
 
 SCHEMA = "literal string, label bigint, entry_id string"
 SIZINGS = pytest.mark.parametrize(
@@ -138,3 +140,43 @@ def test_the_job_sets_aside_hopeless_blocks_and_may_find_nothing(spark, tmp_path
     assert spark.read.parquet(str(tmp_path / "unmatchable")).count() == 2
     with_noise = duplicates.match_names(spark, names, str(tmp_path), include_noise=True)
     assert bag(with_noise) == {("Acme", 1.0, "Acme.", "br/2", None): 1}
+
+
+def long_names(count):
+    dice = random.Random(5)
+    return ["".join(dice.choices("abdeiklmnorstu", k=1000)) for _ in range(count)]
+
+
+def test_long_strangers_are_ruled_out_without_being_scored(spark, monkeypatch):
+    texts = long_names(40)
+    texts.append(texts[0][:-30])
+    vectors = tfidf.vectorize(tfidf.enrol(frame(spark, zip(texts), "literal string")))
+    (rows,) = vectors.withColumn("floor", F.lit(0.8)).toArrow().combine_chunks().to_batches()
+    everyone, scored, exact = np.arange(len(texts)), [], cosine._SparseRows.cosines
+
+    def counted(self, left, right):
+        scored.extend(left)
+        return exact(self, left, right)
+
+    def in_one_tile(_rows, _bucket, _key, compare, *_):
+        return compare(Tile(rows, np.zeros_like(everyone), everyone, everyone))
+
+    monkeypatch.setattr(cosine._SparseRows, "cosines", counted)
+    monkeypatch.setattr(cosine, "compare_in_tiles", in_one_tile)
+    signed = vectors.withColumns({"floor": F.lit(0.8), "signature": F.lit(0)})
+    (found,) = cosine.all_candidates(signed, Sizing.tile_rows)
+
+    assert found["name"].to_pylist() == [texts[-1]] and found["partner"].to_pylist() == [texts[0]]
+    assert len(scored) == 1
+
+
+def test_long_new_names_are_not_posted_under_every_pair_of_grams(spark):
+    known = [name[:300] for name in long_names(12)]
+    new = [name[:-10] for name in known[:6]]
+    sides = [frame(spark, zip(texts), "literal string") for texts in (new, known)]
+    sizing = Sizing(small_block=0, common_gram=2)
+
+    found, shuffled, _ = cost_of(spark, lambda: bag(matching.match_new_names(*sides, 0.8, sizing)))
+
+    picks = brute_force.best_picks(new, known)
+    assert found == Counter((name, *picks[name]) for name in new) and shuffled < 150_000
