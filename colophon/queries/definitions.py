@@ -29,7 +29,9 @@ def crossref_list(block: str, also_ends_at: str = "") -> str:
 
 def _decompositions() -> str:
     """DuckDB has no NFKD, so it gets each character that changes, followed by what it becomes."""
-    characters = filter(unicodedata.decomposition, map(chr, range(0x30000)))
+    # The SQL works out Hangul syllables itself; only some Python releases would list them here.
+    points = [*range(0xAC00), *range(0xD7A4, 0x30000)]
+    characters = filter(unicodedata.decomposition, map(chr, points))
     items = (each + unicodedata.normalize("NFKD", each) for each in characters)
     return "\t".join(items).replace("'", "''")
 
