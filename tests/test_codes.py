@@ -3,9 +3,10 @@
 import numpy as np
 import pytest
 
-from colophon.operators import clustering, dense, layout, neighbours
+from colophon.operators import clustering, dense, layout, neighbours, spanning
 from colophon.operators.cells import Search
 from colophon.operators.codes import Coding
+from colophon.operators.components import smallest_connected
 from tests import brute_force
 from tests.helpers import cost_of, frame, vector_frame
 from tests.test_neighbours import check_lists
@@ -120,3 +121,14 @@ def test_assigning_names_moves_few_copies(spark, matrix):
     )
 
     assert dict(rows) == dict(list(labels.items())[1::2]) and copies < 4.5
+
+
+def test_bridging_cells_moves_only_the_vectors_that_visit(spark, matrix):
+    points = neighbours.numbered_points(vector_frame(spark, matrix))
+    graph = neighbours.NeighbourGraph.build(points, 15, SEARCH)
+
+    edges, shuffled, _ = cost_of(spark, lambda: spanning.reach_graph(graph, 5).collect())
+
+    ends = np.array([edge[:2] for edge in edges]).T
+    assert not smallest_connected(*ends, len(matrix)).any()
+    assert shuffled / (4 * matrix.size) < 1.3
